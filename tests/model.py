@@ -182,3 +182,118 @@ __all__ = [
     "defaultdict",
     "timedelta",
 ]
+
+
+# -- reports over the unified rows and bronze history ---------------------------------
+
+
+def _nn(vals):
+    return [v for v in vals if v is not None]
+
+
+def observation_duplicates(u):
+    g = defaultdict(list)
+    for d, v, i, f, _, _ in u:
+        if d is not None:
+            g[(f, i, d)].append(v)
+    out = []
+    for (f, i, d), vs in g.items():
+        if len(vs) > 1:
+            nn = _nn(vs)
+            out.append((f, i, d, len(vs), len(set(nn)), min(nn) if nn else None, max(nn) if nn else None))
+    return out
+
+
+def silver_partition_counts(u):
+    g = defaultdict(list)
+    for d, v, i, f, a, m in u:
+        g[(a, m)].append((v, i))
+    return [(a, m, len(r), sum(1 for v, _ in r if v is None), len(set(_nn(i for _, i in r))))
+            for (a, m), r in g.items()]
+
+
+def observation_quality_report(u):
+    g = defaultdict(list)
+    for d, v, i, f, _, _ in u:
+        g[(f, i)].append((d, v))
+    out = []
+    for (f, i), r in g.items():
+        ds = _nn(d for d, _ in r)
+        out.append((f, i, len(r), sum(1 for d, _ in r if d is None), sum(1 for _, v in r if v is None),
+                    len(set(ds)), min(ds) if ds else None, max(ds) if ds else None))
+    return out
+
+
+def catalog_unmatched(u, catalog):
+    keys = {(c["fonte"], c["indicador"]) for c in catalog}
+    c = Counter((f, i) for _, _, i, f, _, _ in u if f is None or i is None or (f, i) not in keys)
+    return [(f, i, n) for (f, i), n in c.items()]
+
+
+def coverage_gaps(u, catalog):
+    out = []
+    for c in catalog:
+        ds = {d for d, _, i, f, _, _ in u if d is not None and f == c["fonte"] and i == c["indicador"]}
+        if not ds:
+            continue
+        day = min(ds)
+        while day <= max(ds):
+            wd = day.weekday()
+            want = {"D": wd < 5, "W": wd == 4, "M": day.day == 1}.get(c["frequency"], False)
+            if want and day not in ds:
+                out.append((c["series_id"], day))
+            day += timedelta(days=1)
+    return out
+
+
+def first_seen(vers):
+    g = defaultdict(list)
+    for f, i, d, v, ing in vers:
+        if d is not None and ing is not None:
+            g[(f, i, d)].append(ing)
+    out = []
+    for (f, i, d), ings in g.items():
+        first = min(ings)
+        lag = (date.fromisoformat(first[:10]) - d).days
+        out.append((f, i, d, first, lag, len(ings)))
+    return out
+
+
+def _vkey(v):
+    return (v is not None, v if v is not None else 0.0)
+
+
+def latest(vers):
+    best = {}
+    out = []
+    for f, i, d, v, ing in vers:
+        if d is None:
+            out.append((f, i, d, v, ing, None, None))
+            continue
+        k = (f, i, d)
+        cand = ((ing is not None, ing or ""), _vkey(v), v, ing)
+        if k not in best or cand[:2] > best[k][:2]:
+            best[k] = cand
+    for (f, i, d), (_, _, v, ing) in best.items():
+        out.append((f, i, d, v, ing, d.year, d.month))
+    return out
+
+
+def value_history(vers):
+    g = defaultdict(list)
+    for f, i, d, v, ing in vers:
+        if d is not None and ing is not None:
+            g[(f, i, d)].append((ing, v))
+    out = []
+    for (f, i, d), rows in g.items():
+        rows.sort(key=lambda r: (r[0], _vkey(r[1])))
+        vs = []
+        for ing, v in rows:
+            if vs and vs[-1][0] == v:
+                vs[-1][2] += 1
+            else:
+                vs.append([v, ing, 1])
+        for n, (v, start, cnt) in enumerate(vs):
+            nxt = vs[n + 1][1] if n + 1 < len(vs) else None
+            out.append((f, i, d, v, start, nxt, cnt))
+    return out
