@@ -16,20 +16,30 @@ Two ways to read JSON text live here:
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORDS_SCHEMA = "array<map<string,string>>"
 
+FIELD_TYPE = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
 MEMBER_TYPE = T.StructType(
     [
         T.StructField("pos", T.IntegerType()),
         T.StructField("key", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("text", T.StringType()),
+        T.StructField("fields", T.ArrayType(FIELD_TYPE)),
     ]
 )
 NODE_TYPE = T.StructType(
@@ -39,6 +49,11 @@ NODE_TYPE = T.StructType(
     ]
 )
 
+# Kind given to text that is null or not valid JSON.
+INVALID = "invalid"
+# Path step meaning "the first element when the value is an array, else the value itself".
+FIRST_IF_ARRAY = "*first-if-array*"
+
 
 def map_has(m: Column, key: str) -> Column:
     """True when the map holds ``key`` (even with a null value)."""
@@ -71,10 +86,14 @@ def _reject_constant(name: str):
     raise ValueError(name)
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
 _WS = " \t\n\r"
 
 
+def _decoder() -> json.JSONDecoder:
+    """A strict decoder (NaN and Infinity are not JSON); built per call so UDFs stay picklable."""
+    return json.JSONDecoder(parse_constant=_reject_constant)
+
+
 def _skip(s: str, i: int) -> int:
     n = len(s)
     while i < n and s[i] in _WS:
@@ -96,7 +115,7 @@ def _kind_and_text(s: str, start: int, end: int, value) -> tuple[str, str | None
     return "object", s[start:end]
 
 
-def split_members(s: str | None):
+def split_members(s: str | None, validate: bool = True, decoder: json.JSONDecoder | None = None):
     """Split one JSON document into (kind, members), or None when it is not valid JSON.
 
     Array members carry their 0-based position; object members carry their key,
@@ -105,10 +124,12 @@ def split_members(s: str | None):
     """
     if s is None:
         return None
-    try:
-        _DECODER.decode(s)
-    except (ValueError, RecursionError):
-        return None
+    dec = decoder or _decoder()
+    if validate:
+        try:
+            dec.decode(s)
+        except (ValueError, RecursionError):
+            return None
     i = _skip(s, 0)
     head = s[i]
     members: list[dict] = []
@@ -117,9 +138,9 @@ def split_members(s: str | None):
         pos = 0
         if s[i] != "]":
             while True:
-                value, end = _DECODER.raw_decode(s, i)
+                value, end = dec.raw_decode(s, i)
                 kind, text = _kind_and_text(s, i, end, value)
-                members.append({"pos": pos, "key": None, "kind": kind, "text": text})
+                members.append({"pos": pos, "key": None, "kind": kind, "text": text, "fields": None})
                 pos += 1
                 i = _skip(s, end)
                 if s[i] == ",":
@@ -132,52 +153,117 @@ def split_members(s: str | None):
         index: dict[str, int] = {}
         if s[i] != "}":
             while True:
-                key, end = _DECODER.raw_decode(s, i)
+                key, end = dec.raw_decode(s, i)
                 i = _skip(s, end)
                 i = _skip(s, i + 1)  # the colon
-                value, end = _DECODER.raw_decode(s, i)
+                value, end = dec.raw_decode(s, i)
                 kind, text = _kind_and_text(s, i, end, value)
-                member = {"pos": 0, "key": key, "kind": kind, "text": text}
+                entry = {"pos": 0, "key": key, "kind": kind, "text": text, "fields": None}
                 if key in index:
-                    member["pos"] = members[index[key]]["pos"]
-                    members[index[key]] = member
+                    entry["pos"] = members[index[key]]["pos"]
+                    members[index[key]] = entry
                 else:
-                    member["pos"] = len(members)
+                    entry["pos"] = len(members)
                     index[key] = len(members)
-                    members.append(member)
+                    members.append(entry)
                 i = _skip(s, end)
                 if s[i] == ",":
                     i = _skip(s, i + 1)
                     continue
                 break
         return "object", members
-    value, end = _DECODER.raw_decode(s, i)
+    value, end = dec.raw_decode(s, i)
     kind, _ = _kind_and_text(s, i, end, value)
     return kind, []
 
 
-def _split_series(docs: pd.Series) -> pd.Series:
-    out = []
-    for d in docs:
-        r = split_members(d)
-        out.append(None if r is None else {"kind": r[0], "members": r[1]})
-    return pd.Series(out, dtype=object)
-
-
-_json_members_udf = F.pandas_udf(_split_series, NODE_TYPE)
-
+def _step(kind: str, members: list[dict], text: str, step):
+    """(kind, text) of the value one path step below a container, or None."""
+    if step == FIRST_IF_ARRAY:
+        if kind != "array":
+            return kind, text
+        step = 0
+    if isinstance(step, int):
+        if kind != "array" or step >= len(members):
+            return None
+        m = members[step]
+    else:
+        if kind != "object":
+            return None
+        hits = [m for m in members if m["key"] == step]
+        if not hits:
+            return None
+        m = hits[0]
+    return m["kind"], m["text"]
+
+
+def node_at(s: str | None, path: tuple = (), expand: bool = False):
+    """Kind and members of the value at ``path`` inside a JSON document.
+
+    Returns kind ``invalid`` when the text is null or not valid JSON, and kind
+    None (no members) when a step of the path is missing or of another type. With
+    ``expand``, object members also carry their own fields.
+    """
+    dec = _decoder()
+    top = split_members(s, decoder=dec)
+    if top is None:
+        return {"kind": INVALID, "members": None}
+    kind, members = top
+    text = s
+    for step in path:
+        if kind not in ("array", "object"):
+            return {"kind": None, "members": []}
+        nxt = _step(kind, members, text, step)
+        if nxt is None:
+            return {"kind": None, "members": []}
+        kind, text = nxt
+        if kind in ("array", "object"):
+            kind, members = split_members(text, validate=False, decoder=dec)
+        else:
+            members = []
+    if expand:
+        for m in members:
+            if m["kind"] == "object":
+                m["fields"] = [
+                    {"key": f["key"], "kind": f["kind"], "text": f["text"]}
+                    for f in split_members(m["text"], validate=False, decoder=dec)[1]
+                ]
+    return {"kind": kind, "members": members}
+
+
+# Ship this module's code inside the pickled UDFs, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_UDFS: dict = {}
+
+
+def json_members(text: Column | str, path: tuple = (), expand: bool = False) -> Column:
+    """``struct<kind, members>`` of the JSON value at ``path``.
+
+    ``kind`` is object, array, string, number, boolean or null; ``invalid``
+    when the text is null or not valid JSON; None when the path is missing. Each member has ``pos`` (array index or key order),
+    ``key`` (objects only), ``kind`` and ``text``: a string's content, a
+    number's text as written, "true"/"false", null for JSON null, and the exact
+    source text of a nested object or array. ``fields`` lists an object
+    member's own keys the same way when ``expand`` is set.
+    """
+    key = (tuple(path), expand)
+    if key not in _UDFS:
 
-def json_members(text: Column | str) -> Column:
-    """``struct<kind, members>`` of a JSON document; null when not valid JSON.
+        def run(docs: pd.Series) -> pd.DataFrame:
+            nodes = [node_at(d, key[0], key[1]) for d in docs]
+            return pd.DataFrame({"kind": [n["kind"] for n in nodes], "members": [n["members"] for n in nodes]})
 
-    ``kind`` is object, array, string, number, boolean or null. Each member has
-    ``pos`` (array index or key order), ``key`` (objects only), ``kind`` and
-    ``text``: a string's content, a number's text as written, "true"/"false",
-    null for JSON null, and the exact source text of a nested object or array.
-    """
-    return _json_members_udf(F.col(text) if isinstance(text, str) else text)
+        _UDFS[key] = F.pandas_udf(run, NODE_TYPE)
+    return _UDFS[key](F.col(text) if isinstance(text, str) else text)
 
 
 def member(node: Column, key: str) -> Column:
     """The member of an object node with the given key, or null."""
     return F.try_element_at(F.filter(node["members"], lambda m: m["key"] == F.lit(key)), F.lit(1))
+
+
+def field(fields: Column, key: str) -> Column:
+    """The field of an expanded object member with the given key, or null."""
+    return F.try_element_at(F.filter(fields, lambda f: f["key"] == F.lit(key)), F.lit(1))

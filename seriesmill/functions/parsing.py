@@ -39,10 +39,15 @@ def parse_decimal_comma(text: Column | str) -> Column:
     return parse_plain_decimal(F.translate(_col(text), ",", "."))
 
 
+def parse_int_text(text: Column | str) -> Column:
+    """Text read as an integer (optional sign, surrounding white space ignored); else null."""
+    t = strip_spaces(text)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+
+
 def parse_int_prefix(text: Column | str, pos: int, length: int) -> Column:
-    """Integer made of characters ``pos..pos+length-1`` (1-based); null unless all digits."""
-    part = F.substring(_col(text), pos, length)
-    return F.when(part.rlike(r"^[0-9]+$") & (F.length(part) == length), part.try_cast("int"))
+    """Integer made of characters ``pos..pos+length-1`` (1-based) of a text; null unless they read as one."""
+    return parse_int_text(F.substring(_col(text), pos, length))
 
 
 def parse_dmy_date(text: Column | str) -> Column:

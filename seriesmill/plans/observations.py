@@ -74,6 +74,18 @@ def bronze_eia(spark: SparkSession, tables: str) -> DataFrame:
     return _bronze_table(spark, tables, "eia")
 
 
+# DuckDB statement of raw_files: latest landing of every .json name directly in its folder.
+LATEST_LANDING_PER_FILE_SQL = """
+SELECT folder, file_name, snapshot_id, written_at, content = '' AS is_empty
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY folder, file_name ORDER BY written_at DESC, snapshot_id DESC) AS rn
+  FROM raw_snapshots
+  WHERE suffix(file_name, '.json') AND position('/' IN file_name) = 0
+)
+WHERE rn = 1
+"""
+
+
 def raw_files(spark: SparkSession, tables: str) -> DataFrame:
     return raw_file_discovery(landings(spark, tables)).select(
         "folder", "file_name", "snapshot_id", "written_at", "is_empty"
@@ -153,3 +165,8 @@ def latest_observations(spark: SparkSession, tables: str) -> DataFrame:
     latest = reports.latest_observations(versions(spark, tables))
     latest.hint("rebalance", "ano", "mes").write.partitionBy("ano", "mes").parquet(folder)
     return spark.read.schema(latest.schema).parquet(folder).select(*latest.columns)
+
+
+def bronze_rows(spark: SparkSession, tables: str, fonte: str) -> DataFrame:
+    """One provider's bronze rows as a lazy plan (no table written)."""
+    return bronze(records(spark, tables), fonte)

@@ -21,7 +21,8 @@ from seriesmill.operators.bronze import bronze
 from seriesmill.operators.observations import unified_from_bronze
 from seriesmill.operators.records import explode_records
 from seriesmill.sources.landings import listed_landings
-from seriesmill.specs import BRONZE_DDL, PROVIDERS, SILVER_COLUMNS, SILVER_DDL
+from seriesmill.functions.parsing import parse_int_prefix
+from seriesmill.specs import BRONZE_DDL, PROVIDER_BY_FONTE, PROVIDERS, SILVER_COLUMNS, SILVER_DDL
 
 
 @dataclass
@@ -125,3 +126,32 @@ def unified_lazy(landings: DataFrame, on_invalid: str = "fail") -> DataFrame:
 def bronze_lazy(landings: DataFrame, fonte: str) -> DataFrame:
     records = explode_records(listed_landings(landings), on_invalid="fail")
     return bronze(records, fonte)
+
+
+def _record_from_long_form(fonte: str):
+    """The raw-record map a long-form ingested row lands as, in its provider's shape."""
+    common = [F.lit("indicador"), F.col("indicador"), F.lit("fonte"), F.col("fonte"),
+              F.lit("data_ingestao"), F.col("data_ingestao")]
+    if fonte == "bcb":
+        return F.create_map(F.lit("data"), F.col("data_text"), F.lit("valor"), F.col("valor_text"), *common)
+    valor = F.col("valor").cast("string")
+    if fonte == "ibge":
+        return F.create_map(
+            F.lit("ano"), parse_int_prefix(F.col("data_text"), 1, 4).cast("string"),
+            F.lit("mes"), parse_int_prefix(F.col("data_text"), 5, 2).cast("string"),
+            F.lit("periodo"), F.col("data_text"), F.lit("valor"), valor, *common,
+        )
+    return F.create_map(F.lit("data_ref"), F.col("data_text"), F.lit("valor"), valor, *common)
+
+
+def unified_from_ingested(rows: DataFrame) -> DataFrame:
+    """Unified rows of freshly ingested long-form rows, typed exactly as landed raw records are."""
+    parts = []
+    for fonte, p in PROVIDER_BY_FONTE.items():
+        parts.append(
+            rows.where(F.col("fonte") == fonte).select(
+                F.lit(p.folder).alias("folder"), _record_from_long_form(fonte).alias("record")
+            )
+        )
+    records = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return unified_from_bronze(bronze(records, "bcb"), bronze(records, "ibge"), bronze(records, "eia"))
