@@ -8,9 +8,8 @@ Two ways to read JSON text live here:
   ("0.50" as "0.5"), which is harmless once they are parsed as numbers.
 * :func:`json_members`, an Arrow-batched helper for the audit and source
   reports that must show a value's type and its text exactly as sent. It uses
-  Python's C JSON decoder to split one container into its direct members; a
-  nested member is returned as its exact source text, so callers can descend
-  level by level with Spark expressions.
+  Python's C JSON decoder, whose number hooks receive each number's source
+  text, and returns the direct members of the value at a fixed path.
 """
 
 from __future__ import annotations
@@ -55,15 +54,28 @@ INVALID = "invalid"
 FIRST_IF_ARRAY = "*first-if-array*"
 
 
+def dedup_last(m: Column) -> Column:
+    """The map with every repeated key reduced to its last entry.
+
+    Maps parsed from JSON keep every entry of a repeated key; JSON readers
+    conventionally let the last one win. The check for repeats is a cheap
+    size comparison, so the costlier rebuild runs only for maps that need it.
+    """
+    entries = F.map_entries(m)
+    n = F.size(entries)
+    later = lambda e, i: F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(0)))  # entries after position i
+    keep = F.filter(entries, lambda e, i: ~F.exists(later(e, i), lambda x: x["key"] == e["key"]))
+    return F.when(F.size(F.array_distinct(F.map_keys(m))) == n, m).otherwise(F.map_from_entries(keep))
+
+
 def map_has(m: Column, key: str) -> Column:
     """True when the map holds ``key`` (even with a null value)."""
-    return F.exists(F.map_keys(m), lambda k: k == F.lit(key))
+    return F.map_contains_key(m, F.lit(key))
 
 
 def map_last(m: Column, key: str) -> Column:
-    """Value of the last entry for ``key``; a repeated key counts by its last entry."""
-    hits = F.filter(F.map_entries(m), lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(hits, F.lit(-1))["value"]
+    """Value for ``key``, null when absent; ``m`` must have no repeated keys (see :func:`dedup_last`)."""
+    return F.try_element_at(m, F.lit(key))
 
 
 def is_valid_json(text: Column) -> Column:
@@ -82,152 +94,102 @@ def json_kind_native(text: Column) -> Column:
     )
 
 
+class Num(str):
+    """A JSON number, kept as the exact text it was written as."""
+
+
 def _reject_constant(name: str):
     raise ValueError(name)
 
 
-_WS = " \t\n\r"
+def _load(s: str):
+    """Parse JSON with numbers kept as their source text (NaN and Infinity are not JSON)."""
+    return json.loads(s, parse_float=Num, parse_int=Num, parse_constant=_reject_constant)
 
 
-def _decoder() -> json.JSONDecoder:
-    """A strict decoder (NaN and Infinity are not JSON); built per call so UDFs stay picklable."""
-    return json.JSONDecoder(parse_constant=_reject_constant)
+def _kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, Num):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
 
 
-def _skip(s: str, i: int) -> int:
-    n = len(s)
-    while i < n and s[i] in _WS:
-        i += 1
-    return i
+def _dump(v) -> str:
+    """Compact JSON text of a parsed value, numbers written as they were sent."""
+    if isinstance(v, Num):
+        return str(v)
+    if isinstance(v, list):
+        return "[" + ",".join(_dump(x) for x in v) + "]"
+    if isinstance(v, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(x) for k, x in v.items()) + "}"
+    return json.dumps(v, ensure_ascii=False)
 
 
-def _kind_and_text(s: str, start: int, end: int, value) -> tuple[str, str | None]:
-    if value is None:
-        return "null", None
-    if isinstance(value, bool):
-        return "boolean", "true" if value else "false"
-    if isinstance(value, str):
-        return "string", value
-    if isinstance(value, (int, float)):
-        return "number", s[start:end]
-    if isinstance(value, list):
-        return "array", s[start:end]
-    return "object", s[start:end]
-
+def _text(v) -> str | None:
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, str):
+        return str(v)
+    return _dump(v)
 
-def split_members(s: str | None, validate: bool = True, decoder: json.JSONDecoder | None = None):
-    """Split one JSON document into (kind, members), or None when it is not valid JSON.
 
-    Array members carry their 0-based position; object members carry their key,
-    and a repeated key keeps its last value at its first position. Scalars have
-    no members.
-    """
-    if s is None:
+def _fields(v) -> list[dict] | None:
+    if not isinstance(v, dict):
         return None
-    dec = decoder or _decoder()
-    if validate:
-        try:
-            dec.decode(s)
-        except (ValueError, RecursionError):
-            return None
-    i = _skip(s, 0)
-    head = s[i]
-    members: list[dict] = []
-    if head == "[":
-        i = _skip(s, i + 1)
-        pos = 0
-        if s[i] != "]":
-            while True:
-                value, end = dec.raw_decode(s, i)
-                kind, text = _kind_and_text(s, i, end, value)
-                members.append({"pos": pos, "key": None, "kind": kind, "text": text, "fields": None})
-                pos += 1
-                i = _skip(s, end)
-                if s[i] == ",":
-                    i = _skip(s, i + 1)
-                    continue
-                break
-        return "array", members
-    if head == "{":
-        i = _skip(s, i + 1)
-        index: dict[str, int] = {}
-        if s[i] != "}":
-            while True:
-                key, end = dec.raw_decode(s, i)
-                i = _skip(s, end)
-                i = _skip(s, i + 1)  # the colon
-                value, end = dec.raw_decode(s, i)
-                kind, text = _kind_and_text(s, i, end, value)
-                entry = {"pos": 0, "key": key, "kind": kind, "text": text, "fields": None}
-                if key in index:
-                    entry["pos"] = members[index[key]]["pos"]
-                    members[index[key]] = entry
-                else:
-                    entry["pos"] = len(members)
-                    index[key] = len(members)
-                    members.append(entry)
-                i = _skip(s, end)
-                if s[i] == ",":
-                    i = _skip(s, i + 1)
-                    continue
-                break
-        return "object", members
-    value, end = dec.raw_decode(s, i)
-    kind, _ = _kind_and_text(s, i, end, value)
-    return kind, []
-
-
-def _step(kind: str, members: list[dict], text: str, step):
-    """(kind, text) of the value one path step below a container, or None."""
-    if step == FIRST_IF_ARRAY:
-        if kind != "array":
-            return kind, text
-        step = 0
-    if isinstance(step, int):
-        if kind != "array" or step >= len(members):
-            return None
-        m = members[step]
-    else:
-        if kind != "object":
-            return None
-        hits = [m for m in members if m["key"] == step]
-        if not hits:
-            return None
-        m = hits[0]
-    return m["kind"], m["text"]
+    return [{"key": k, "kind": _kind(x), "text": _text(x)} for k, x in v.items()]
 
 
-def node_at(s: str | None, path: tuple = (), expand: bool = False):
-    """Kind and members of the value at ``path`` inside a JSON document.
+def node_at(s: str | None, path: tuple = (), expand: bool = False) -> dict:
+    """Kind and direct members of the value at ``path`` inside a JSON document.
 
-    Returns kind ``invalid`` when the text is null or not valid JSON, and kind
-    None (no members) when a step of the path is missing or of another type. With
-    ``expand``, object members also carry their own fields.
+    Kind ``invalid`` when the text is null or not valid JSON; kind None (no
+    members) when a step of the path is missing or of another type. Array
+    members carry their 0-based position; object members their key, a
+    repeated key keeping its last value at its first position. With
+    ``expand``, object members also list their own fields.
     """
-    dec = _decoder()
-    top = split_members(s, decoder=dec)
-    if top is None:
+    if s is None:
+        return {"kind": INVALID, "members": None}
+    try:
+        v = _load(s)
+    except (ValueError, RecursionError):
         return {"kind": INVALID, "members": None}
-    kind, members = top
-    text = s
     for step in path:
-        if kind not in ("array", "object"):
-            return {"kind": None, "members": []}
-        nxt = _step(kind, members, text, step)
-        if nxt is None:
-            return {"kind": None, "members": []}
-        kind, text = nxt
-        if kind in ("array", "object"):
-            kind, members = split_members(text, validate=False, decoder=dec)
+        if step == FIRST_IF_ARRAY:
+            if isinstance(v, list):
+                if not v:
+                    return {"kind": None, "members": []}
+                v = v[0]
+        elif isinstance(step, int):
+            if not isinstance(v, list) or step >= len(v):
+                return {"kind": None, "members": []}
+            v = v[step]
         else:
-            members = []
+            if not isinstance(v, dict) or step not in v:
+                return {"kind": None, "members": []}
+            v = v[step]
+    kind = _kind(v)
+    if isinstance(v, list):
+        items = [(i, None, x) for i, x in enumerate(v)]
+    elif isinstance(v, dict):
+        items = [(i, k, x) for i, (k, x) in enumerate(v.items())]
+    else:
+        items = []
     if expand:
-        for m in members:
-            if m["kind"] == "object":
-                m["fields"] = [
-                    {"key": f["key"], "kind": f["kind"], "text": f["text"]}
-                    for f in split_members(m["text"], validate=False, decoder=dec)[1]
-                ]
+        # Object members are described by their fields; their own text is not rebuilt.
+        members = [
+            {"pos": i, "key": k, "kind": _kind(x), "text": None if isinstance(x, dict) else _text(x), "fields": _fields(x)}
+            for i, k, x in items
+        ]
+    else:
+        members = [{"pos": i, "key": k, "kind": _kind(x), "text": _text(x), "fields": None} for i, k, x in items]
     return {"kind": kind, "members": members}
 
 
@@ -244,9 +206,10 @@ def json_members(text: Column | str, path: tuple = (), expand: bool = False) ->
     ``kind`` is object, array, string, number, boolean or null; ``invalid``
     when the text is null or not valid JSON; None when the path is missing. Each member has ``pos`` (array index or key order),
     ``key`` (objects only), ``kind`` and ``text``: a string's content, a
-    number's text as written, "true"/"false", null for JSON null, and the exact
-    source text of a nested object or array. ``fields`` lists an object
-    member's own keys the same way when ``expand`` is set.
+    number's text as written, "true"/"false", null for JSON null, and compact
+    JSON text of a nested array (and of a nested object unless ``expand``).
+    ``fields`` lists an object member's own keys the same way when ``expand``
+    is set.
     """
     key = (tuple(path), expand)
     if key not in _UDFS:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.jsontext import (
     FIRST_IF_ARRAY,
+    dedup_last,
     field,
     is_valid_json,
     json_kind_native,
@@ -152,10 +153,18 @@ def _object_elements(array_text: Column) -> Column:
     return F.filter(maps, lambda m: m.isNotNull())
 
 
+def object_elements_indexed(array_text: Column) -> Column:
+    """Object elements of a JSON array text as (pos, map), keeping each element's array index."""
+    elems = F.from_json(array_text, "array<string>")
+    pairs = F.transform(elems, lambda e, i: F.struct(i.alias("pos"), F.from_json(e, "map<string,string>").alias("m")))
+    return F.filter(pairs, lambda p: p["m"].isNotNull())
+
+
 def flatten_bcb(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
     """Records of every landable bcb run: one per object element of each array body."""
     ok = _landable(distinct, "bcb", run_gate).where(json_kind_native(F.col("body")) == "array")
     rows = ok.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(F.col("body"))).alias("m"))
+    rows = rows.withColumn("m", dedup_last(F.col("m")))
     out = rows.select(
         "run_id",
         *carry,
@@ -168,13 +177,8 @@ def flatten_bcb(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, car
 
 
 def _last_entries(m: Column) -> Column:
-    """Entries of a map whose key does not occur again later (a repeated key counts by its last entry)."""
-    entries = F.map_entries(m)
-    n = F.size(entries)
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda x: x["key"] == e["key"]),
-    )
+    """Entries of a map, a repeated key counting by its last entry."""
+    return F.map_entries(dedup_last(m))
 
 
 def flatten_ibge(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
@@ -202,6 +206,7 @@ def flatten_eia(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, car
     """Records of every landable eia run; elements without a period key or a usable value are dropped."""
     ok = _landable(distinct, "eia", run_gate)
     rows = ok.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(eia_data_text(F.col("body")))).alias("m"))
+    rows = rows.withColumn("m", dedup_last(F.col("m")))
     m = F.col("m")
     out = rows.select(
         "run_id",
@@ -242,6 +247,21 @@ def bcb_elements(distinct: DataFrame) -> DataFrame:
     )
 
 
+def bcb_elements_typed(distinct: DataFrame) -> DataFrame:
+    """Native view of bcb elements for consumers that only read them as date and number.
+
+    Same rows as :func:`bcb_elements`; a JSON-number value comes back in the
+    JSON library's rendering, which reads as the same number.
+    """
+    ok = _fetched(distinct, "bcb").where(body_valid(distinct) & (json_kind_native(F.col("body")) == "array"))
+    el = ok.select("response_id", "series_id", "requested_at", F.explode(object_elements_indexed(F.col("body"))).alias("e"))
+    m = dedup_last(F.col("e.m"))
+    return el.select(
+        "response_id", "series_id", "requested_at", F.col("e.pos").alias("item_index"),
+        map_last(m, "data").alias("data"), map_last(m, "valor").alias("valor"),
+    )
+
+
 def ibge_entries(distinct: DataFrame) -> DataFrame:
     """One row per key of the first result's first series of each ibge body (last entry of a repeated key)."""
     node = json_members(F.col("body"), IBGE_SERIE_PATH)

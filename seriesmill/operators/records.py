@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.jsontext import RECORDS_SCHEMA
+from seriesmill.functions.jsontext import RECORDS_SCHEMA, dedup_last
 
 RECORD_COLUMNS = ["snapshot_id", "folder", "file_name", "written_at", "item_index", "record"]
 
@@ -34,6 +34,8 @@ def parsed_records(landings: DataFrame) -> DataFrame:
 def explode_records(landings: DataFrame, on_invalid: str = "fail") -> DataFrame:
     """One row per record of each landing, with ``item_index`` (0-based) and the ``record`` map.
 
+    A key repeated inside a record keeps its last value.
+
     ``on_invalid`` is ``"fail"`` (a file that is not a JSON array stops the job
     with an error naming it) or ``"skip"`` (such a file gives no rows).
     A null array element gives no row.
@@ -52,5 +54,6 @@ def explode_records(landings: DataFrame, on_invalid: str = "fail") -> DataFrame:
     return (
         p.select("snapshot_id", "folder", "file_name", "written_at", F.posexplode(records).alias("item_index", "record"))
         .where(F.col("record").isNotNull())
+        .withColumn("record", dedup_last(F.col("record")))
         .select(*RECORD_COLUMNS)
     )

@@ -196,7 +196,7 @@ def eia_record_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def _readable_bcb(spark: SparkSession, tables: str) -> DataFrame:
     """bcb elements with a strict day-first date and a plain decimal value."""
-    el = payloads.bcb_elements(distinct_responses(spark, tables))
+    el = payloads.bcb_elements_typed(distinct_responses(spark, tables))
     return el.select(
         "response_id",
         "series_id",
