@@ -71,10 +71,11 @@ def write_snapshots(
         .otherwise(F.concat("base", F.lit("_"), F.col("run_id").cast("string"), F.lit(".json")))
         .alias("snapshot"),
     )
-    names = lake.checkpointed(names, lake.new_run_folder(spark, "snapshot-names"))
     lines = todo.join(names, "run_id").select("snapshot", F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
     target = f"{raw_root.rstrip('/')}/{p.folder}"
-    lines.write.mode("append").partitionBy("snapshot").text(target)
+    # One writer per snapshot (adaptive execution splits an oversized one), so
+    # each snapshot folder holds few files.
+    lines.hint("rebalance", "snapshot").write.mode("append").partitionBy("snapshot").text(target)
     names.select("run_id", F.lit(fonte).alias("fonte"), "snapshot").write.mode("append").parquet(manifest_path(raw_root))
     return names
 
