@@ -84,13 +84,26 @@ def discovery(landings: list[dict]) -> list[dict]:
     return list(best.values())
 
 
-def records(landings: list[dict]):
-    """(landing, item_index, record) for every record of every listed file."""
+def counted(landings: list[dict]) -> list[dict]:
+    """Every landing a stream counts: .json names directly in a provider folder (replaced ones too)."""
+    return [
+        r for r in landings
+        if r["file_name"].endswith(".json") and "/" not in r["file_name"] and r["folder"] in FOLDERS.values()
+    ]
+
+
+def records(landings: list[dict], listed: bool = True):
+    """(landing, item_index, record) for every record of every listed (or every given) file."""
     out = []
-    for r in discovery(landings):
+    for r in discovery(landings) if listed else landings:
         if r["content"] == "":
             continue
-        arr = json.loads(r["content"])
+        try:
+            arr = json.loads(r["content"])
+        except ValueError:
+            if listed:
+                raise
+            continue
         for i, rec in enumerate(arr):
             if rec is not None:
                 out.append((r, i, rec))
@@ -106,9 +119,9 @@ def _prov(rec, key, fonte):
     return rec.get("indicador", d)
 
 
-def bronze(landings: list[dict], fonte: str) -> list[tuple]:
+def bronze(landings: list[dict], fonte: str, listed: bool = True) -> list[tuple]:
     out = []
-    for land, _, rec in records(landings):
+    for land, _, rec in records(landings, listed):
         if land["folder"] != FOLDERS[fonte]:
             continue
         if fonte == "bcb":
@@ -132,25 +145,25 @@ def bronze(landings: list[dict], fonte: str) -> list[tuple]:
     return out
 
 
-def unified(landings: list[dict]) -> list[tuple]:
+def unified(landings: list[dict], listed: bool = True) -> list[tuple]:
     out = []
-    for v, ind, f, _, d, num in bronze(landings, "bcb"):
+    for v, ind, f, _, d, num in bronze(landings, "bcb", listed):
         out.append((d, num, ind, f))
-    for _, _, _, val, ind, f, _, d in bronze(landings, "ibge"):
+    for _, _, _, val, ind, f, _, d in bronze(landings, "ibge", listed):
         out.append((d, val, ind, f))
-    for d, val, ind, f, _ in bronze(landings, "eia"):
+    for d, val, ind, f, _ in bronze(landings, "eia", listed):
         out.append((d, val, ind, f))
     return [(d, v, i, f, d.year if d else None, d.month if d else None) for d, v, i, f in out]
 
 
-def versions(landings: list[dict]) -> list[tuple]:
+def versions(landings: list[dict], listed: bool = True) -> list[tuple]:
     """(fonte, indicador, data_ref, valor, data_ingestao) of every bronze row."""
     out = []
-    for v, ind, f, ing, d, num in bronze(landings, "bcb"):
+    for v, ind, f, ing, d, num in bronze(landings, "bcb", listed):
         out.append((f, ind, d, num, ing))
-    for _, _, _, val, ind, f, ing, d in bronze(landings, "ibge"):
+    for _, _, _, val, ind, f, ing, d in bronze(landings, "ibge", listed):
         out.append((f, ind, d, val, ing))
-    for d, val, ind, f, ing in bronze(landings, "eia"):
+    for d, val, ind, f, ing in bronze(landings, "eia", listed):
         out.append((f, ind, d, val, ing))
     return out
 
