@@ -6,50 +6,22 @@ Two ways to read JSON text live here:
   pipeline. A map keeps an absent key apart from an explicit null, which a
   struct schema would merge. Numbers come back re-rendered by the JSON library
   ("0.50" as "0.5"), which is harmless once they are parsed as numbers.
-* :func:`json_members`, an Arrow-batched helper for the audit and source
-  reports that must show a value's type and its text exactly as sent. It uses
-  Python's C JSON decoder, whose number hooks receive each number's source
-  text, and returns the direct members of the value at a fixed path.
+* :func:`load_json`, :func:`value_kind` and :func:`value_text`, used by the
+  Arrow-batched scans in ``seriesmill.operators.jsonscan`` for the audit and
+  source reports that must show a value's type and its text exactly as sent.
+  Python's C JSON decoder hands each number's source text to a hook, so
+  numbers keep their text.
 """
 
 from __future__ import annotations
 
 import json
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 RECORDS_SCHEMA = "array<map<string,string>>"
 
-FIELD_TYPE = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
-MEMBER_TYPE = T.StructType(
-    [
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("fields", T.ArrayType(FIELD_TYPE)),
-    ]
-)
-NODE_TYPE = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("members", T.ArrayType(MEMBER_TYPE)),
-    ]
-)
-
-# Kind given to text that is null or not valid JSON.
-INVALID = "invalid"
 # Path step meaning "the first element when the value is an array, else the value itself".
 FIRST_IF_ARRAY = "*first-if-array*"
 
@@ -102,12 +74,12 @@ def _reject_constant(name: str):
     raise ValueError(name)
 
 
-def _load(s: str):
+def load_json(s: str):
     """Parse JSON with numbers kept as their source text (NaN and Infinity are not JSON)."""
     return json.loads(s, parse_float=Num, parse_int=Num, parse_constant=_reject_constant)
 
 
-def _kind(v) -> str:
+def value_kind(v) -> str:
     if v is None:
         return "null"
     if isinstance(v, bool):
@@ -130,7 +102,7 @@ def _dump(v) -> str:
     return json.dumps(v, ensure_ascii=False)
 
 
-def _text(v) -> str | None:
+def value_text(v) -> str | None:
     if v is None:
         return None
     if isinstance(v, bool):
@@ -138,95 +110,3 @@ def _text(v) -> str | None:
     if isinstance(v, str):
         return str(v)
     return _dump(v)
-
-
-def _fields(v) -> list[dict] | None:
-    if not isinstance(v, dict):
-        return None
-    return [{"key": k, "kind": _kind(x), "text": _text(x)} for k, x in v.items()]
-
-
-def node_at(s: str | None, path: tuple = (), expand: bool = False) -> dict:
-    """Kind and direct members of the value at ``path`` inside a JSON document.
-
-    Kind ``invalid`` when the text is null or not valid JSON; kind None (no
-    members) when a step of the path is missing or of another type. Array
-    members carry their 0-based position; object members their key, a
-    repeated key keeping its last value at its first position. With
-    ``expand``, object members also list their own fields.
-    """
-    if s is None:
-        return {"kind": INVALID, "members": None}
-    try:
-        v = _load(s)
-    except (ValueError, RecursionError):
-        return {"kind": INVALID, "members": None}
-    for step in path:
-        if step == FIRST_IF_ARRAY:
-            if isinstance(v, list):
-                if not v:
-                    return {"kind": None, "members": []}
-                v = v[0]
-        elif isinstance(step, int):
-            if not isinstance(v, list) or step >= len(v):
-                return {"kind": None, "members": []}
-            v = v[step]
-        else:
-            if not isinstance(v, dict) or step not in v:
-                return {"kind": None, "members": []}
-            v = v[step]
-    kind = _kind(v)
-    if isinstance(v, list):
-        items = [(i, None, x) for i, x in enumerate(v)]
-    elif isinstance(v, dict):
-        items = [(i, k, x) for i, (k, x) in enumerate(v.items())]
-    else:
-        items = []
-    if expand:
-        # Object members are described by their fields; their own text is not rebuilt.
-        members = [
-            {"pos": i, "key": k, "kind": _kind(x), "text": None if isinstance(x, dict) else _text(x), "fields": _fields(x)}
-            for i, k, x in items
-        ]
-    else:
-        members = [{"pos": i, "key": k, "kind": _kind(x), "text": _text(x), "fields": None} for i, k, x in items]
-    return {"kind": kind, "members": members}
-
-
-# Ship this module's code inside the pickled UDFs, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_UDFS: dict = {}
-
-
-def json_members(text: Column | str, path: tuple = (), expand: bool = False) -> Column:
-    """``struct<kind, members>`` of the JSON value at ``path``.
-
-    ``kind`` is object, array, string, number, boolean or null; ``invalid``
-    when the text is null or not valid JSON; None when the path is missing. Each member has ``pos`` (array index or key order),
-    ``key`` (objects only), ``kind`` and ``text``: a string's content, a
-    number's text as written, "true"/"false", null for JSON null, and compact
-    JSON text of a nested array (and of a nested object unless ``expand``).
-    ``fields`` lists an object member's own keys the same way when ``expand``
-    is set.
-    """
-    key = (tuple(path), expand)
-    if key not in _UDFS:
-
-        def run(docs: pd.Series) -> pd.DataFrame:
-            nodes = [node_at(d, key[0], key[1]) for d in docs]
-            return pd.DataFrame({"kind": [n["kind"] for n in nodes], "members": [n["members"] for n in nodes]})
-
-        _UDFS[key] = F.pandas_udf(run, NODE_TYPE)
-    return _UDFS[key](F.col(text) if isinstance(text, str) else text)
-
-
-def member(node: Column, key: str) -> Column:
-    """The member of an object node with the given key, or null."""
-    return F.try_element_at(F.filter(node["members"], lambda m: m["key"] == F.lit(key)), F.lit(1))
-
-
-def field(fields: Column, key: str) -> Column:
-    """The field of an expanded object member with the given key, or null."""
-    return F.try_element_at(F.filter(fields, lambda f: f["key"] == F.lit(key)), F.lit(1))

@@ -14,7 +14,8 @@ Payload shapes:
 * ``eia``: an object with ``response.data[]`` of ``{"period", "value"}``.
 
 Flattening for landing uses native JSON functions; the source and reject
-reports, which must show values exactly as sent, use ``json_members``.
+reports, which must show values exactly as sent, use the Arrow-batched scans
+of ``seriesmill.operators.jsonscan``.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ from pyspark.sql import functions as F
 from seriesmill.functions.jsontext import (
     FIRST_IF_ARRAY,
     dedup_last,
-    field,
     is_valid_json,
     json_kind_native,
-    json_members,
     map_has,
     map_last,
 )
@@ -41,26 +40,26 @@ from seriesmill.functions.parsing import (
     parse_plain_decimal,
 )
 from seriesmill.functions.timefmt import ingestion_stamp
+from seriesmill.operators import jsonscan
 
 IBGE_SERIE_PATH = (FIRST_IF_ARRAY, "resultados", 0, "series", 0, "serie")
 EIA_DATA_PATH = ("response", "data")
 
 
-def distinct_responses(responses: DataFrame, catalog: DataFrame, parallelism: int) -> DataFrame:
+def distinct_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per ``response_id``, tagged with the catalog's ``cat_fonte`` and ``cat_indicador``.
 
-    ``dropDuplicates`` first drops copies map-side, then shuffles once on
-    ``response_id`` into ``parallelism`` partitions. The catalog is a fixed,
-    small configuration table and is broadcast.
+    ``dropDuplicates`` drops copies map-side before its one shuffle on
+    ``response_id``, so even a response copied into a third of the log
+    reaches the reducer as at most one row per map task. The output stays
+    hash-partitioned on ``response_id``, which spreads the payload parsing
+    that follows. The catalog is a fixed, small configuration table and is
+    broadcast.
     """
     keys = catalog.select(
         "series_id", F.col("fonte").alias("cat_fonte"), F.col("indicador").alias("cat_indicador")
     )
-    return (
-        responses.repartition(parallelism, "response_id")
-        .dropDuplicates(["response_id"])
-        .join(F.broadcast(keys), "series_id", "left")
-    )
+    return responses.dropDuplicates(["response_id"]).join(F.broadcast(keys), "series_id", "left")
 
 
 def _starts(text: Column, ch: str) -> Column:
@@ -229,21 +228,17 @@ def _fetched(distinct: DataFrame, fonte: str) -> DataFrame:
 
 def bcb_elements(distinct: DataFrame) -> DataFrame:
     """One row per object element of each bcb array body, texts exactly as sent."""
-    node = json_members(F.col("body"), (), expand=True)
-    rows = _fetched(distinct, "bcb").select(
-        "response_id", "series_id", "requested_at", node.alias("node")
-    ).where(F.col("node.kind") == "array")
-    el = rows.select("response_id", "series_id", "requested_at", F.explode("node.members").alias("m")).where(
-        F.col("m.kind") == "object"
+    el = jsonscan.array_elements(
+        _fetched(distinct, "bcb"), "body", (), ("data", "valor"), carry=("response_id", "series_id", "requested_at")
     )
-    return el.select(
+    return el.where(F.col("element_kind") == "object").select(
         "response_id",
         "series_id",
         "requested_at",
-        F.col("m.pos").alias("item_index"),
-        field(F.col("m.fields"), "data")["text"].alias("data"),
-        field(F.col("m.fields"), "valor")["text"].alias("valor"),
-        F.size("m.fields").alias("n_keys"),
+        "item_index",
+        F.col("data_text").alias("data"),
+        F.col("valor_text").alias("valor"),
+        "n_keys",
     )
 
 
@@ -264,37 +259,29 @@ def bcb_elements_typed(distinct: DataFrame) -> DataFrame:
 
 def ibge_entries(distinct: DataFrame) -> DataFrame:
     """One row per key of the first result's first series of each ibge body (last entry of a repeated key)."""
-    node = json_members(F.col("body"), IBGE_SERIE_PATH)
-    rows = _fetched(distinct, "ibge").select("response_id", "series_id", node.alias("node")).where(
-        F.col("node.kind") == "object"
-    )
-    el = rows.select("response_id", "series_id", F.explode("node.members").alias("m"))
-    return el.select(
+    m = jsonscan.object_members(_fetched(distinct, "ibge"), "body", IBGE_SERIE_PATH, carry=("response_id", "series_id"))
+    return m.select(
         "response_id",
         "series_id",
-        F.col("m.key").alias("periodo"),
-        F.col("m.text").alias("value_text"),
-        F.col("m.kind").alias("value_kind"),
+        F.col("key").alias("periodo"),
+        F.col("text").alias("value_text"),
+        F.col("kind").alias("value_kind"),
     )
 
 
 def eia_elements(distinct: DataFrame) -> DataFrame:
     """One row per element of ``response.data`` of each eia object body."""
-    node = json_members(F.col("body"), EIA_DATA_PATH, expand=True)
-    rows = _fetched(distinct, "eia").select("response_id", "series_id", node.alias("node")).where(
-        F.col("node.kind") == "array"
+    el = jsonscan.array_elements(
+        _fetched(distinct, "eia"), "body", EIA_DATA_PATH, ("period", "value"), carry=("response_id", "series_id")
     )
-    el = rows.select("response_id", "series_id", F.explode("node.members").alias("m"))
-    fields = F.coalesce(F.col("m.fields"), F.array().cast("array<struct<key:string,kind:string,text:string>>"))
-    period, value = field(fields, "period"), field(fields, "value")
     return el.select(
         "response_id",
         "series_id",
-        F.col("m.pos").alias("item_index"),
-        period.isNotNull().alias("has_period"),
-        period["text"].alias("period"),
-        value["text"].alias("value_text"),
-        value["kind"].alias("value_kind"),
+        "item_index",
+        F.col("period_present").alias("has_period"),
+        F.col("period_text").alias("period"),
+        F.col("value_text").alias("value_text"),
+        F.col("value_kind").alias("value_kind"),
     )
 
 

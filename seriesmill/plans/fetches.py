@@ -15,7 +15,6 @@ from seriesmill.functions.timefmt import utc_date
 from seriesmill.operators import observation_reports as reports
 from seriesmill.operators import payloads
 from seriesmill.plans import observations as obs
-from seriesmill.sources.landings import default_parallelism
 
 
 def responses(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,9 +26,7 @@ def runs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def distinct_responses(spark: SparkSession, tables: str) -> DataFrame:
-    return payloads.distinct_responses(
-        responses(spark, tables), obs.catalog(spark, tables), default_parallelism(spark)
-    )
+    return payloads.distinct_responses(responses(spark, tables), obs.catalog(spark, tables))
 
 
 def outcomes(spark: SparkSession, tables: str) -> DataFrame:

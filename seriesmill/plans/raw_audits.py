@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import lake
-from seriesmill.functions.jsontext import RECORDS_SCHEMA, json_members, map_has, map_last
+from seriesmill.functions.jsontext import RECORDS_SCHEMA, map_has, map_last
 from seriesmill.functions.timefmt import utc_instant_from_digits
+from seriesmill.operators import jsonscan
 from seriesmill.operators.records import explode_records
 from seriesmill.plans import observations as obs
 from seriesmill.sources.landings import candidate_name, default_parallelism, listed_landings, raw_file_discovery
@@ -91,28 +92,26 @@ def late_snapshots(spark: SparkSession, tables: str, threshold_seconds: int = LA
     )
 
 
-def _record_members(spark: SparkSession, tables: str) -> DataFrame:
-    """Listed landings with their array elements, keys and value kinds exactly as written."""
-    listed = listed_landings(obs.landings(spark, tables))
-    node = json_members(F.col("content"), (), expand=True)
-    return listed.where(F.length("content") > 0).select(
-        "snapshot_id", "folder", "file_name", "written_at", node.alias("node")
-    )
+def _listed_nonempty(spark: SparkSession, tables: str) -> DataFrame:
+    """Listed landings with content, spread by ``snapshot_id`` for parsing."""
+    return listed_landings(obs.landings(spark, tables)).where(F.length("content") > 0)
 
 
 def raw_key_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per folder and key: records having it, and how many of those hold null, a string or a number."""
-    members = _record_members(spark, tables).where(F.col("node.kind") == "array")
-    recs = members.select("folder", F.explode("node.members").alias("m"))
-    totals = recs.groupBy("folder").agg(F.count(F.lit(1)).alias("n_records"))
-    keys = recs.select("folder", F.explode(F.coalesce("m.fields", F.array())).alias("f"))
+    keys = jsonscan.element_keys(_listed_nonempty(spark, tables), "content", carry=("snapshot_id", "folder"))
+    totals = keys.groupBy("folder").agg(F.count_distinct("snapshot_id", "item_index").alias("n_records"))
 
     def kind(k):
-        return F.count(F.when(F.col("f.kind") == k, F.lit(1)))
-
-    per_key = keys.groupBy("folder", F.col("f.key").alias("key_name")).agg(
-        F.count(F.lit(1)).alias("n_with_key"), kind("null").alias("n_null"), kind("string").alias("n_string"),
-        kind("number").alias("n_number"),
+        return F.count(F.when(F.col("kind") == k, F.lit(1)))
+
+    per_key = (
+        keys.where(F.col("key").isNotNull())
+        .groupBy("folder", F.col("key").alias("key_name"))
+        .agg(
+            F.count(F.lit(1)).alias("n_with_key"), kind("null").alias("n_null"), kind("string").alias("n_string"),
+            kind("number").alias("n_number"),
+        )
     )
     return per_key.join(totals, "folder").select(
         "folder", "key_name", "n_records", "n_with_key", "n_null", "n_string", "n_number"
@@ -157,13 +156,9 @@ def duplicate_snapshot_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_records(spark: SparkSession, tables: str) -> DataFrame:
     """One row per array element of each listed file, with the element as a key -> text map."""
-    members = _record_members(spark, tables).where(F.col("node.kind") == "array")
-    el = members.select("snapshot_id", "folder", "file_name", "written_at", F.explode("node.members").alias("m"))
-    fields = F.coalesce(F.col("m.fields"), F.array().cast("array<struct<key:string,kind:string,text:string>>"))
-    record = F.map_from_entries(F.transform(fields, lambda f: F.struct(f["key"], f["text"])))
-    return el.select(
-        "snapshot_id", "folder", "file_name", "written_at", F.col("m.pos").alias("item_index"), record.alias("record")
-    )
+    return jsonscan.element_records(
+        _listed_nonempty(spark, tables), "content", carry=("snapshot_id", "folder", "file_name", "written_at")
+    ).select("snapshot_id", "folder", "file_name", "written_at", "item_index", "record")
 
 
 def raw_records_compaction(spark: SparkSession, tables: str) -> DataFrame:
@@ -176,6 +171,5 @@ def raw_records_compaction(spark: SparkSession, tables: str) -> DataFrame:
 
 def skipped_invalid_files(spark: SparkSession, tables: str) -> DataFrame:
     """Listed non-empty files that compaction skips because they are not a JSON array."""
-    return _record_members(spark, tables).where(F.coalesce(F.col("node.kind"), F.lit("")) != "array").select(
-        "snapshot_id", "folder", "file_name"
-    )
+    parsed = F.from_json("content", "array<string>")
+    return _listed_nonempty(spark, tables).where(parsed.isNull()).select("snapshot_id", "folder", "file_name")
