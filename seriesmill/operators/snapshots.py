@@ -3,9 +3,11 @@
 A snapshot is one run's records for one provider, named
 ``<dataset>_<yyyyMMddHHmmss>.json`` from the run clock in UTC. A JSON array
 file cannot be written in parallel, so the sink writes each snapshot as a
-folder of JSON Lines parts, ``<raw>/<fonte>/<dataset>/snapshot=<name>/``, all
-snapshots of a batch in one Spark job. Records are rendered with ``to_json``:
-UTF-8, non-ASCII unescaped, explicit nulls kept.
+folder of JSON Lines parts,
+``<raw>/<fonte>/<dataset>/_snapshots/snapshot=<name>/``, all snapshots of a
+batch in one Spark job. The ``_snapshots`` folder is hidden from readers of
+the array files next to it. Records are rendered with ``to_json``: UTF-8,
+non-ASCII unescaped, explicit nulls kept.
 
 Names are never reused. A run whose name is already taken (by an earlier
 landing or by another run of the batch in the same second) gets
@@ -38,10 +40,16 @@ def read_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.schema(MANIFEST_DDL).parquet(path)
 
 
+def snapshots_path(raw_root: str, fonte: str) -> str:
+    return f"{raw_root.rstrip('/')}/{PROVIDER_BY_FONTE[fonte].folder}/_snapshots"
+
+
 def existing_names(spark: SparkSession, raw_root: str, fonte: str) -> list[str]:
+    """Snapshot names taken in a provider folder: array files and sink snapshots alike."""
     p = PROVIDER_BY_FONTE[fonte]
-    names = lake.list_children(spark, f"{raw_root.rstrip('/')}/{p.folder}")
-    return [n.split("=", 1)[1] for n in names if n.startswith("snapshot=")] + [n for n in names if "=" not in n]
+    files = lake.list_children(spark, f"{raw_root.rstrip('/')}/{p.folder}")
+    sink = lake.list_children(spark, snapshots_path(raw_root, fonte))
+    return [n for n in files if not n.startswith("_")] + [n.split("=", 1)[1] for n in sink if n.startswith("snapshot=")]
 
 
 def write_snapshots(
@@ -72,7 +80,7 @@ def write_snapshots(
         .alias("snapshot"),
     )
     lines = todo.join(names, "run_id").select("snapshot", F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
-    target = f"{raw_root.rstrip('/')}/{p.folder}"
+    target = snapshots_path(raw_root, fonte)
     # One writer per snapshot (adaptive execution splits an oversized one), so
     # each snapshot folder holds few files.
     lines.hint("rebalance", "snapshot").write.mode("append").partitionBy("snapshot").text(target)
@@ -81,11 +89,44 @@ def write_snapshots(
 
 
 def read_snapshots(spark: SparkSession, raw_root: str, fonte: str) -> DataFrame:
-    """Lines of every snapshot folder of a provider as (snapshot, line)."""
-    p = PROVIDER_BY_FONTE[fonte]
-    target = f"{raw_root.rstrip('/')}/{p.folder}"
+    """Lines of every snapshot folder of a provider as (snapshot, line, written_at)."""
+    target = snapshots_path(raw_root, fonte)
     if not lake.path_exists(spark, target):
-        return spark.createDataFrame([], "snapshot string, line string")
-    return spark.read.schema("value string, snapshot string").text(target).select(
-        "snapshot", F.col("value").alias("line")
+        return spark.createDataFrame([], "snapshot string, line string, written_at timestamp")
+    # The snapshot name is the snapshot=<name> folder of each part file (names
+    # use only letters, digits, '_' and '.', so no path escaping applies).
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(target)
+        .select(
+            F.regexp_extract(F.col("_metadata.file_path"), r"/snapshot=([^/]+)/[^/]+$", 1).alias("snapshot"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("written_at"),
+        )
     )
+
+
+def read_snapshot_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Records of every sink snapshot, shaped like the refinement's parsed raw records.
+
+    Columns as ``explode_records`` gives them: ``snapshot_id`` (a hash of the
+    provider folder and snapshot name), ``folder``, ``file_name`` (the snapshot
+    name), ``written_at``, ``item_index`` (null: lines carry no order) and
+    ``record``, the line's JSON object as a map with repeated keys collapsed.
+    """
+    from seriesmill.functions.jsontext import dedup_last
+
+    frames = []
+    for fonte, p in PROVIDER_BY_FONTE.items():
+        lines = read_snapshots(spark, raw_root, fonte)
+        frames.append(
+            lines.select(
+                F.xxhash64(F.lit(p.folder), "snapshot").alias("snapshot_id"),
+                F.lit(p.folder).alias("folder"),
+                F.col("snapshot").alias("file_name"),
+                "written_at",
+                F.lit(None).cast("int").alias("item_index"),
+                dedup_last(F.from_json("line", "map<string,string>")).alias("record"),
+            ).where(F.col("record").isNotNull())
+        )
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])

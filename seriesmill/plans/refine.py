@@ -37,13 +37,17 @@ class RefineResult:
         return lake.silver_path(self.lake_root)
 
 
-def stage_records(landings: DataFrame, staging_folder: str) -> DataFrame:
+def stage_records(landings: DataFrame, staging_folder: str, extra_records: DataFrame | None = None) -> DataFrame:
     """Parse the listed raw files into one record table written at ``staging_folder``.
 
     Fails, before anything else is written, if a listed file is not a valid
-    JSON array. Returns the staged table read back (lineage cut).
+    JSON array. ``extra_records`` (already parsed, such as the records of the
+    sink's JSON Lines snapshots) are staged with them. Returns the staged
+    table read back (lineage cut).
     """
     records = explode_records(listed_landings(landings), on_invalid="fail")
+    if extra_records is not None:
+        records = records.unionByName(extra_records.select(*records.columns))
     return lake.checkpointed(records, staging_folder)
 
 
@@ -89,10 +93,11 @@ def refine(
     lake_root: str,
     sources: tuple[str, ...] = ("bcb", "ibge", "eia"),
     write_unified: bool = True,
+    extra_records: DataFrame | None = None,
 ) -> RefineResult:
-    """Run raw -> bronze -> unified over ``landings`` into ``lake_root``."""
+    """Run raw -> bronze -> unified over ``landings`` (and ``extra_records``) into ``lake_root``."""
     staging = lake.new_run_folder(spark, "refine-staging")
-    records = stage_records(landings, staging)
+    records = stage_records(landings, staging, extra_records)
     counts = {r["fonte"]: int(r["n_rows"]) for r in source_row_counts(records).collect()}
     result = RefineResult(lake_root=lake_root, counts=counts)
     written: dict[str, DataFrame] = {}
@@ -117,6 +122,14 @@ def read_bronze(spark: SparkSession, lake_root: str, fonte: str) -> DataFrame:
     return spark.read.schema(BRONZE_DDL[fonte]).parquet(path)
 
 
+def refine_raw_root(spark: SparkSession, raw_root: str, lake_root: str) -> RefineResult:
+    """Refine everything in a raw folder: array files and the sink's JSON Lines snapshots."""
+    from seriesmill.operators.snapshots import read_snapshot_records
+    from seriesmill.sources.landings import read_raw_folder
+
+    return refine(spark, read_raw_folder(spark, raw_root), lake_root, extra_records=read_snapshot_records(spark, raw_root))
+
+
 def unified_lazy(landings: DataFrame, on_invalid: str = "fail") -> DataFrame:
     """The unified rows of ``landings`` as a lazy plan, without writing tables."""
     records = explode_records(listed_landings(landings), on_invalid=on_invalid)

@@ -119,7 +119,37 @@ def test_sink_keeps_nulls_and_non_ascii_and_never_reuses_names(spark, scratch):
     raw = f"{scratch}/raw"
     names = {r["run_id"]: r["snapshot"] for r in write_snapshots(spark, rows, runs, raw, "bcb", ingest.raw_record("bcb")).collect()}
     assert names[1] == "cambio_20240301080000.json" and names[2] != names[1]
-    text = "".join(r["value"] for r in spark.read.text(f"{raw}/bcb/cambio").collect())
+    text = "".join(r["value"] for r in spark.read.text(f"{raw}/bcb/cambio/_snapshots").collect())
     assert "câmbio_teste" in text and '"valor":null' in text
     assert model.spark_rows(ingest.read_landed_rows(spark, raw)) == model.spark_rows(rows)
     assert lake.path_exists(spark, f"{raw}/_landed")
+
+
+def test_landed_snapshots_refine_into_the_unified_table(spark, scratch):
+    from seriesmill.plans.refine import read_silver, refine_raw_root, unified_from_ingested
+
+    folder = data_dir("sf0.001")
+    raw = f"{scratch}/lake/raw"
+    staged = ingest.land_all(spark, folder, raw)
+    result = refine_raw_root(spark, raw, f"{scratch}/lake")
+    assert model.spark_rows(read_silver(spark, result.silver_path)) == model.spark_rows(unified_from_ingested(staged))
+
+
+def test_raw_folder_of_array_files_refines(spark, scratch):
+    import json
+    import os
+
+    from seriesmill.plans.refine import read_silver, refine_raw_root
+
+    raw = f"{scratch}/raw"
+    os.makedirs(f"{raw}/eia/petroleo/sub")
+    # Invented raw files: one listed, one ignored by name, one in a subfolder.
+    rec = [{"data_ref": "2024-01-05", "valor": 80.5, "fonte": None}]
+    for name in ("petroleo_20240301080000.json", "x.txt", "sub/y.json"):
+        with open(f"{raw}/eia/petroleo/{name}", "w", encoding="utf-8") as fh:
+            json.dump(rec, fh)
+    result = refine_raw_root(spark, raw, f"{scratch}/lake")
+    rows = read_silver(spark, result.silver_path).collect()
+    assert [(r["data_ref"].isoformat(), r["valor"], r["indicador"], r["fonte"]) for r in rows] == [
+        ("2024-01-05", 80.5, "brent_spot_usd_bbl", None)
+    ]
