@@ -23,10 +23,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from seriesmill.functions import jsontext
 from seriesmill.functions.jsontext import FIRST_IF_ARRAY, load_json, value_kind, value_text
 
-# Ship this module's code inside the pickled functions, so executors need no
-# installed copy of the package.
+# Ship this module's code, and the JSON helpers it calls, inside the pickled
+# functions, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(jsontext)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MISSING = object()

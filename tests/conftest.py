@@ -29,7 +29,14 @@ def spark():
         # A zone with daylight saving time: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
     )
-    session = builder.getOrCreate()
+    # Start Spark from an empty folder: executors' Python workers then cannot
+    # import this checkout by accident, as on a real cluster.
+    here = os.getcwd()
+    os.chdir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        session = builder.getOrCreate()
+    finally:
+        os.chdir(here)
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
