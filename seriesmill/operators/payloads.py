@@ -159,11 +159,23 @@ def object_elements_indexed(array_text: Column) -> Column:
     return F.filter(pairs, lambda p: p["m"].isNotNull())
 
 
-def flatten_bcb(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
-    """Records of every landable bcb run: one per object element of each array body."""
+# Keys the landing step sets on every record, replacing what a payload sent.
+TAG_KEYS = ("indicador", "fonte", "data_ingestao")
+
+
+def flatten_bcb(
+    distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = (), keep_extras: bool = False
+) -> DataFrame:
+    """Records of every landable bcb run: one per object element of each array body.
+
+    With ``keep_extras`` an ``extras`` map holds the element's other keys
+    (neither data, valor nor a tag key), so a landed snapshot keeps them.
+    """
     ok = _landable(distinct, "bcb", run_gate).where(json_kind_native(F.col("body")) == "array")
     rows = ok.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(F.col("body"))).alias("m"))
     rows = rows.withColumn("m", dedup_last(F.col("m")))
+    skip = ["data", "valor", *TAG_KEYS]
+    extras = [F.map_filter("m", lambda k, v: ~k.isin(*skip)).alias("extras")] if keep_extras else []
     out = rows.select(
         "run_id",
         *carry,
@@ -171,8 +183,11 @@ def flatten_bcb(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, car
         map_last(F.col("m"), "data").alias("data"),
         map_last(F.col("m"), "valor").alias("valor"),
         F.lit("bcb").alias("fonte"),
+        *extras,
+    )
+    return _with_stamp(out, runs).select(
+        "run_id", *carry, "indicador", "data", "valor", "fonte", "data_ingestao", *(["extras"] if keep_extras else [])
     )
-    return _with_stamp(out, runs).select("run_id", *carry, "indicador", "data", "valor", "fonte", "data_ingestao")
 
 
 def _last_entries(m: Column) -> Column:
@@ -311,28 +326,40 @@ def eia_rejects(elements: DataFrame) -> DataFrame:
 FLATTEN.update({"bcb": flatten_bcb, "ibge": flatten_ibge, "eia": flatten_eia})
 
 
-def long_form(rows: DataFrame, fonte: str, carry: tuple = ()) -> DataFrame:
+def long_form(rows: DataFrame, fonte: str, carry: tuple = (), keep_extras: bool = False) -> DataFrame:
     """One provider's flattened rows in the shared long form.
 
     ``data_text`` is bcb's "data", ibge's periodo or eia's period text;
     ``valor_text`` is bcb's value text (null otherwise); ``valor`` is the
-    number for ibge and eia (null for bcb).
+    number for ibge and eia (null for bcb). With ``keep_extras``, ``extras``
+    holds a bcb element's other keys (null for the other providers).
     """
+    extras = []
+    if keep_extras:
+        extras = [F.col("extras") if fonte == "bcb" else F.lit(None).cast("map<string,string>").alias("extras")]
     if fonte == "bcb":
         return rows.select(
             "run_id", *carry, "fonte", "indicador", F.col("data").alias("data_text"), F.col("valor").alias("valor_text"),
-            F.lit(None).cast("double").alias("valor"), "data_ingestao",
+            F.lit(None).cast("double").alias("valor"), "data_ingestao", *extras,
         )
     data = "periodo" if fonte == "ibge" else "data_ref"
     return rows.select(
         "run_id", *carry, "fonte", "indicador", F.col(data).alias("data_text"),
-        F.lit(None).cast("string").alias("valor_text"), "valor", "data_ingestao",
+        F.lit(None).cast("string").alias("valor_text"), "valor", "data_ingestao", *extras,
     )
 
 
-def flatten_all(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
+def flatten_all(
+    distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = (), keep_extras: bool = False
+) -> DataFrame:
     """Every provider's flattened rows in long form, each by its own rules."""
-    parts = [long_form(FLATTEN[f](distinct, runs, run_gate, carry), f, carry) for f in ("bcb", "ibge", "eia")]
+    parts = []
+    for f in ("bcb", "ibge", "eia"):
+        if f == "bcb":
+            rows = flatten_bcb(distinct, runs, run_gate, carry, keep_extras=keep_extras)
+        else:
+            rows = FLATTEN[f](distinct, runs, run_gate, carry)
+        parts.append(long_form(rows, f, carry, keep_extras))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -58,7 +58,7 @@ def write_snapshots(
     """Land ``records`` (rows with ``run_id``) as one snapshot per run of ``fonte``.
 
     ``runs`` gives each run's clock (``run_id``, ``started_at``); ``record`` is
-    the column rendered as each line's JSON object. Runs already in the
+    the JSON text written as each line. Runs already in the
     manifest are skipped. Returns the (run_id, snapshot) pairs written.
     """
     p = PROVIDER_BY_FONTE[fonte]
@@ -79,7 +79,7 @@ def write_snapshots(
         .otherwise(F.concat("base", F.lit("_"), F.col("run_id").cast("string"), F.lit(".json")))
         .alias("snapshot"),
     )
-    lines = todo.join(names, "run_id").select("snapshot", F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
+    lines = todo.join(names, "run_id").select("snapshot", record.alias("value"))
     target = snapshots_path(raw_root, fonte)
     # One writer per snapshot (adaptive execution splits an oversized one), so
     # each snapshot folder holds few files.

@@ -112,16 +112,21 @@ def test_snapshot_sink_round_trip_and_no_relanding(spark, scratch):
 def test_sink_keeps_nulls_and_non_ascii_and_never_reuses_names(spark, scratch):
     clock = datetime(2024, 3, 1, 8, 0, 0, 500, tzinfo=timezone.utc)
     runs = spark.createDataFrame([(1, clock), (2, clock)], "run_id bigint, started_at timestamp")
+    # Made-up landed rows; the first carries an extra key with non-ASCII text.
     rows = spark.createDataFrame(
-        [(1, "bcb", "câmbio_teste", "02/01/2024", None, None, "x"), (2, "bcb", "b", "03/01/2024", "5,1", None, "y")],
-        "run_id bigint, fonte string, indicador string, data_text string, valor_text string, valor double, data_ingestao string",
+        [
+            (1, "bcb", "câmbio_teste", "02/01/2024", None, None, "x", {"nota": "revisão"}),
+            (2, "bcb", "b", "03/01/2024", "5,1", None, "y", None),
+        ],
+        "run_id bigint, fonte string, indicador string, data_text string, valor_text string, valor double, "
+        "data_ingestao string, extras map<string,string>",
     )
     raw = f"{scratch}/raw"
     names = {r["run_id"]: r["snapshot"] for r in write_snapshots(spark, rows, runs, raw, "bcb", ingest.raw_record("bcb")).collect()}
     assert names[1] == "cambio_20240301080000.json" and names[2] != names[1]
     text = "".join(r["value"] for r in spark.read.text(f"{raw}/bcb/cambio/_snapshots").collect())
-    assert "câmbio_teste" in text and '"valor":null' in text
-    assert model.spark_rows(ingest.read_landed_rows(spark, raw)) == model.spark_rows(rows)
+    assert "câmbio_teste" in text and '"valor":null' in text and '"nota":"revisão"' in text
+    assert model.spark_rows(ingest.read_landed_rows(spark, raw)) == model.spark_rows(rows.drop("extras"))
     assert lake.path_exists(spark, f"{raw}/_landed")
 
 
