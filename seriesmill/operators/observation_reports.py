@@ -208,33 +208,47 @@ def latest_observations(versions: DataFrame) -> DataFrame:
     )
 
 
-def observation_value_history(versions: DataFrame) -> DataFrame:
-    """Value versions of each observation with validity intervals.
-
-    Rows of one (fonte, indicador, data_ref) are ordered by ``data_ingestao``,
-    ties by ``valor`` (null first); a version starts at the first row and
-    wherever the value changes (null equals null). Repeats of one
-    (stamp, value) are first folded into counted rows by an aggregation, so the
-    ordered window only sees one row per distinct landing of a value.
-    """
-    folded = _dated_versions(versions).groupBy(*OBS_KEY, "data_ingestao", "valor").agg(
+def fold_versions(versions: DataFrame) -> DataFrame:
+    """Dated, stamped bronze rows folded to (fonte, indicador, data_ref, data_ingestao, valor, n)."""
+    return _dated_versions(versions).groupBy(*OBS_KEY, "data_ingestao", "valor").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def value_versions(folded: DataFrame) -> DataFrame:
+    """Value versions with validity intervals from folded rows (see :func:`fold_versions`).
+
+    Rows of one observation are ordered by ``data_ingestao``, ties by
+    ``valor`` (null first); a version starts at the first row and wherever
+    the value changes (null equals null). Folded rows may repeat a (stamp,
+    value) pair, as they do when merged in batches; the repeat simply
+    continues its version.
+    """
     w = Window.partitionBy(*OBS_KEY).orderBy(F.col("data_ingestao").asc(), F.col("valor").asc_nulls_first())
     prev = F.lag("valor").over(w)
     starts = folded.withColumn(
         "is_start", (F.row_number().over(w) == 1) | ~F.col("valor").eqNullSafe(prev)
     ).withColumn("version", F.sum(F.col("is_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions_ = starts.groupBy(*OBS_KEY, "version").agg(
+    grouped = starts.groupBy(*OBS_KEY, "version").agg(
         F.max("valor").alias("valor"),  # every row of a version holds the same value
         F.min("data_ingestao").alias("valid_from"),
         F.sum("n").alias("n_rows"),
     )
     wv = Window.partitionBy(*OBS_KEY).orderBy("version")
-    return versions_.select(
+    return grouped.select(
         *OBS_KEY,
         "valor",
         "valid_from",
         F.lead("valid_from").over(wv).alias("valid_to"),
         F.col("n_rows").cast("bigint").alias("n_rows"),
     )
+
+
+def observation_value_history(versions: DataFrame) -> DataFrame:
+    """Value versions of each observation with validity intervals.
+
+    Repeats of one (stamp, value) are first folded into counted rows by an
+    aggregation, so the ordered window only sees one row per distinct landing
+    of a value.
+    """
+    return value_versions(fold_versions(versions))

@@ -158,3 +158,22 @@ def test_raw_folder_of_array_files_refines(spark, scratch):
     assert [(r["data_ref"].isoformat(), r["valor"], r["indicador"], r["fonte"]) for r in rows] == [
         ("2024-01-05", 80.5, "brent_spot_usd_bbl", None)
     ]
+
+
+def test_value_history_merged_in_batches_equals_batch_history(spark, scratch):
+    from seriesmill.streaming.history_merge import ValueHistory, run_history_stream
+
+    early, late = split_landings(spark, scratch)
+    src = f"{scratch}/src"
+    early.coalesce(1).write.parquet(src)
+    late.coalesce(1).write.mode("append").parquet(src)
+    root = f"{scratch}/history"
+    run_history_stream(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    rows = model.counted(model.table(data_dir("odd"), "raw_snapshots"))
+    want = model.multiset(model.value_history(model.versions(rows, listed=False)))
+    history = ValueHistory(spark, root)
+    assert model.spark_rows(history.versions()) == want
+    stored = history.folded().count()
+    history.merge(early.unionByName(late), batch_id=99)  # the same landings again: nothing is added
+    assert history.folded().count() == stored
+    assert model.spark_rows(history.versions()) == want
