@@ -198,8 +198,13 @@ def _last_entries(m: Column) -> Column:
 def flatten_ibge(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
     """Monthly records of every landable ibge run; unparseable periods and values are dropped."""
     ok = _landable(distinct, "ibge", run_gate)
-    serie = F.from_json(ibge_serie_text(F.col("body")), "map<string,string>")
-    rows = ok.select("run_id", *carry, "cat_indicador", F.explode(_last_entries(serie)).alias("e"))
+    # Parse the serie map into a column first: the repeated-key check reads it
+    # several times, and a column is parsed once where an inline expression
+    # would be re-evaluated at every reference.
+    parsed = ok.select(
+        "run_id", *carry, "cat_indicador", F.from_json(ibge_serie_text(F.col("body")), "map<string,string>").alias("serie")
+    )
+    rows = parsed.select("run_id", *carry, "cat_indicador", F.explode(_last_entries(F.col("serie"))).alias("e"))
     key, value = F.col("e.key"), F.col("e.value")
     out = rows.select(
         "run_id",

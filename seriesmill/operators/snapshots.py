@@ -44,48 +44,58 @@ def snapshots_path(raw_root: str, fonte: str) -> str:
     return f"{raw_root.rstrip('/')}/{PROVIDER_BY_FONTE[fonte].folder}/_snapshots"
 
 
-def existing_names(spark: SparkSession, raw_root: str, fonte: str) -> list[str]:
-    """Snapshot names taken in a provider folder: array files and sink snapshots alike."""
+def array_file_names(spark: SparkSession, raw_root: str, fonte: str) -> list[str]:
+    """Names of the array files directly in a provider folder (landed by other writers)."""
     p = PROVIDER_BY_FONTE[fonte]
-    files = lake.list_children(spark, f"{raw_root.rstrip('/')}/{p.folder}")
-    sink = lake.list_children(spark, snapshots_path(raw_root, fonte))
-    return [n for n in files if not n.startswith("_")] + [n.split("=", 1)[1] for n in sink if n.startswith("snapshot=")]
+    return [n for n in lake.list_children(spark, f"{raw_root.rstrip('/')}/{p.folder}") if not n.startswith("_")]
 
 
-def write_snapshots(
-    spark: SparkSession, records: DataFrame, runs: DataFrame, raw_root: str, fonte: str, record: Column
-) -> DataFrame:
-    """Land ``records`` (rows with ``run_id``) as one snapshot per run of ``fonte``.
+def snapshot_names(spark: SparkSession, runs: DataFrame, raw_root: str, fonte: str) -> DataFrame:
+    """(run_id, snapshot) for every run in ``runs``: its clock's name, unless that is taken.
 
-    ``runs`` gives each run's clock (``run_id``, ``started_at``); ``record`` is
-    the JSON text written as each line. Runs already in the
-    manifest are skipped. Returns the (run_id, snapshot) pairs written.
+    A name is taken by an array file in the folder, by a snapshot in the
+    manifest, or by an earlier run (smaller ``run_id``) with the same name in
+    this batch; such a run gets ``<dataset>_<stamp>_<run_id>.json``.
     """
     p = PROVIDER_BY_FONTE[fonte]
-    landed = read_manifest(spark, raw_root).where(F.col("fonte") == fonte).select("run_id")
-    todo = records.join(landed, "run_id", "left_anti")
-    run_ids = todo.select("run_id").distinct()
     base = F.concat(F.lit(p.dataset + "_"), snapshot_stamp("started_at"))
-    named = runs.join(run_ids, "run_id", "left_semi").select("run_id", base.alias("base"))
-    taken = spark.createDataFrame([(n,) for n in existing_names(spark, raw_root, fonte)], "name string")
+    named = runs.select("run_id", base.alias("base"))
+    files = spark.createDataFrame([(n,) for n in array_file_names(spark, raw_root, fonte)], "name string")
+    landed = read_manifest(spark, raw_root).where(F.col("fonte") == fonte).select(F.col("snapshot").alias("name"))
+    taken = files.unionByName(landed).distinct().withColumn("taken", F.lit(True))
     rank = F.row_number().over(Window.partitionBy("base").orderBy("run_id"))
-    named = named.withColumn("rank", rank).join(
-        taken.withColumnRenamed("name", "base_json"), F.concat(F.col("base"), F.lit(".json")) == F.col("base_json"), "left"
-    )
-    unique = (F.col("rank") == 1) & F.col("base_json").isNull()
-    names = named.select(
+    named = named.withColumn("rank", rank).withColumn("name", F.concat("base", F.lit(".json"))).join(taken, "name", "left")
+    unique = (F.col("rank") == 1) & F.col("taken").isNull()
+    return named.select(
         "run_id",
-        F.when(unique, F.concat("base", F.lit(".json")))
+        F.when(unique, F.col("name"))
         .otherwise(F.concat("base", F.lit("_"), F.col("run_id").cast("string"), F.lit(".json")))
         .alias("snapshot"),
     )
-    lines = todo.join(names, "run_id").select("snapshot", record.alias("value"))
-    target = snapshots_path(raw_root, fonte)
-    # One writer per snapshot (adaptive execution splits an oversized one), so
-    # each snapshot folder holds few files.
-    lines.hint("rebalance", "snapshot").write.mode("append").partitionBy("snapshot").text(target)
-    names.select("run_id", F.lit(fonte).alias("fonte"), "snapshot").write.mode("append").parquet(manifest_path(raw_root))
-    return names
+
+
+def write_snapshots(
+    spark: SparkSession, records: DataFrame, runs: DataFrame, raw_root: str, fonte: str, record: Column
+) -> DataFrame:
+    """Land ``records`` (rows with ``run_id``) as one snapshot per run of ``fonte``.
+
+    ``runs`` gives the provider's run clocks (``run_id``, ``started_at``);
+    ``record`` is the JSON text written as each line. Runs already in the
+    manifest are skipped. Returns the (run_id, snapshot) pairs of the runs
+    that landed rows. ``records`` should be staged (read from files), as it
+    is read twice.
+    """
+    landed_runs = read_manifest(spark, raw_root).where(F.col("fonte") == fonte).select("run_id")
+    names = lake.checkpointed(
+        snapshot_names(spark, runs.join(landed_runs, "run_id", "left_anti"), raw_root, fonte),
+        lake.new_run_folder(spark, "snapshot-names"),
+    )
+    lines = records.join(names, "run_id").select("snapshot", record.alias("value"))
+    # One task per snapshot, so each snapshot folder holds one file.
+    lines.repartition("snapshot").write.mode("append").partitionBy("snapshot").text(snapshots_path(raw_root, fonte))
+    written = names.join(records.select("run_id").distinct(), "run_id", "left_semi")
+    written.select("run_id", F.lit(fonte).alias("fonte"), "snapshot").write.mode("append").parquet(manifest_path(raw_root))
+    return written
 
 
 def read_snapshots(spark: SparkSession, raw_root: str, fonte: str) -> DataFrame:
