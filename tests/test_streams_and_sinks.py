@@ -96,7 +96,11 @@ def test_responses_stream_dedup_across_restart(spark, scratch):
     resp.coalesce(1).write.mode("append").parquet(src)
     path = run()
     got = spark.read.parquet(path)
-    assert got.count() == got.select("response_id").distinct().count() == resp.select("response_id").distinct().count()
+    want = {}
+    for r in model.table(data_dir("odd"), "api_responses"):
+        body = r.pop("body")
+        want.setdefault(r["response_id"], (*r.values(), None if body is None else len(body)))
+    assert model.spark_rows(got) == model.multiset(want.values())
 
 
 def test_snapshot_sink_round_trip_and_no_relanding(spark, scratch):
