@@ -91,8 +91,9 @@ def write_snapshots(
         lake.new_run_folder(spark, "snapshot-names"),
     )
     lines = records.join(names, "run_id").select("snapshot", record.alias("value"))
-    # One task per snapshot, so each snapshot folder holds one file.
-    lines.repartition("snapshot").write.mode("append").partitionBy("snapshot").text(snapshots_path(raw_root, fonte))
+    # About one writer per snapshot, so snapshot folders hold few files;
+    # adaptive execution splits a snapshot too large for one task.
+    lines.hint("rebalance", "snapshot").write.mode("append").partitionBy("snapshot").text(snapshots_path(raw_root, fonte))
     written = names.join(records.select("run_id").distinct(), "run_id", "left_semi")
     written.select("run_id", F.lit(fonte).alias("fonte"), "snapshot").write.mode("append").parquet(manifest_path(raw_root))
     return written

@@ -55,7 +55,12 @@ def source_row_counts(records: DataFrame) -> DataFrame:
     """Rows per provider folder as ``(fonte, n_rows)``, zero for a provider without rows."""
     spark = records.sparkSession
     folders = spark.createDataFrame([(p.fonte, p.folder) for p in PROVIDERS], "fonte string, folder string")
-    counts = records.groupBy("folder").agg(F.count(F.lit(1)).alias("n"))
+    # At most one row per provider folder, so broadcasting it is bounded.
+    counts = (
+        records.where(F.col("folder").isin([p.folder for p in PROVIDERS]))
+        .groupBy("folder")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return folders.join(F.broadcast(counts), "folder", "left").select(
         "fonte", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows")
     )

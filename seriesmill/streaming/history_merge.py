@@ -1,11 +1,12 @@
 """An incrementally merged value-history table.
 
 The stored table is append-only: each merge adds the batch's landings folded
-to (fonte, indicador, data_ref, data_ingestao, valor, n), partitioned by year
-and month of ``data_ref``. Value versions with validity intervals are derived
+to (fonte, indicador, data_ref, data_ingestao, valor, n) as its own
+``batch_id`` partition. Value versions with validity intervals are derived
 from it when read (:meth:`ValueHistory.versions`), so merging never rewrites
-a closed version, or any stored row. A log of merged landing ids makes
-merging the same landings again a no-op.
+a closed version, or any other batch's rows. A log of merged landing ids
+makes merging the same landings again a no-op, and a retried batch (same
+``batch_id``, after a failure at any point) replaces only its own partition.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from seriesmill.operators.observations import observation_versions
 from seriesmill.operators.records import explode_records
 from seriesmill.streaming.landings_stream import counted_landings, read_landing_stream
 
-FOLDED_DDL = "fonte string, indicador string, data_ref date, data_ingestao string, valor double, n bigint, ano int, mes int"
+FOLDED_DDL = "fonte string, indicador string, data_ref date, data_ingestao string, valor double, n bigint, batch_id bigint"
 MERGE_LOG_DDL = "snapshot_id bigint, batch_id bigint"
 
 
@@ -48,22 +49,27 @@ class ValueHistory:
         return self.spark.read.schema(MERGE_LOG_DDL).parquet(self.merge_log)
 
     def merge(self, landings: DataFrame, batch_id: int) -> None:
-        """Append one batch of landings (those not merged before)."""
-        fresh = counted_landings(landings).join(self.merged().select("snapshot_id"), "snapshot_id", "left_anti")
+        """Add one batch of landings (those no other batch merged) as partition ``batch_id``."""
+        earlier = self.merged().where(F.col("batch_id") != batch_id).select("snapshot_id")
+        fresh = counted_landings(landings).join(earlier, "snapshot_id", "left_anti")
         fresh = lake.checkpointed(fresh, lake.new_run_folder(self.spark, "history-merge-batch"))
         records = explode_records(fresh, on_invalid="skip")
         rows = observation_versions(bronze(records, "bcb"), bronze(records, "ibge"), bronze(records, "eia"))
-        folded = fold_versions(rows).withColumn("ano", F.year("data_ref")).withColumn("mes", F.month("data_ref"))
-        folded.select(*[c.split()[0] for c in FOLDED_DDL.split(", ")]).hint("rebalance", "ano", "mes").write.mode(
-            "append"
-        ).partitionBy("ano", "mes").parquet(self.table)
+        folded = fold_versions(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (
+            folded.select(*[c.split()[0] for c in FOLDED_DDL.split(", ")])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.table)
+        )
         fresh.select("snapshot_id", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
             self.merge_log
         )
 
     def versions(self) -> DataFrame:
         """Value versions of every observation merged so far."""
-        return value_versions(self.folded().drop("ano", "mes"))
+        return value_versions(self.folded().drop("batch_id"))
 
 
 def run_history_stream(

@@ -3,8 +3,8 @@
 Each micro-batch of landings is merged into the table instead of rebuilding
 it from all history:
 
-1. landings already merged (by ``snapshot_id``, from the merge log) are
-   dropped, so merging a batch twice changes nothing;
+1. landings already merged by another batch (by ``snapshot_id``, from the
+   merge log) are dropped, so merging a batch twice changes nothing;
 2. the batch's records become (fonte, indicador, data_ref, valor,
    data_ingestao) rows;
 3. the (ano, mes) partitions the batch touches are read, unioned with the
@@ -13,7 +13,11 @@ it from all history:
 4. those partitions alone are replaced (dynamic partition overwrite) from a
    staged copy, and the batch's landings are added to the merge log.
 
-Rows outside the touched partitions are never rewritten.
+Rows outside the touched partitions are never rewritten. Dated rows are
+idempotent (the latest of a set does not change when the set is merged
+again), and undated rows keep the landing id and position they came from
+(internal columns), so a batch replayed after a failure at any point adds
+nothing twice.
 """
 
 from __future__ import annotations
@@ -24,12 +28,12 @@ from pyspark.sql import functions as F
 from seriesmill import lake
 from seriesmill.operators.bronze import bronze
 from seriesmill.operators.observation_reports import latest_observations
-from seriesmill.operators.observations import observation_versions
 from seriesmill.operators.records import explode_records
 from seriesmill.streaming.landings_stream import counted_landings, read_landing_stream
 
 LATEST_DDL = (
-    "fonte string, indicador string, data_ref date, valor double, data_ingestao string, ano int, mes int"
+    "fonte string, indicador string, data_ref date, valor double, data_ingestao string, "
+    "snapshot_id bigint, item_index int, ano int, mes int"
 )
 LATEST_COLUMNS = ["fonte", "indicador", "data_ref", "valor", "data_ingestao", "ano", "mes"]
 MERGE_LOG_DDL = "snapshot_id bigint, batch_id bigint"
@@ -48,10 +52,14 @@ class LatestTable:
     def merge_log(self) -> str:
         return f"{self.root}/_merged_landings"
 
-    def read(self) -> DataFrame:
+    def stored(self) -> DataFrame:
+        """The table with its internal provenance columns."""
         if not lake.path_exists(self.spark, self.table):
             return self.spark.createDataFrame([], LATEST_DDL)
-        return self.spark.read.schema(LATEST_DDL).parquet(self.table).select(*LATEST_COLUMNS)
+        return self.spark.read.schema(LATEST_DDL).parquet(self.table)
+
+    def read(self) -> DataFrame:
+        return self.stored().select(*LATEST_COLUMNS)
 
     def merged(self) -> DataFrame:
         if not lake.path_exists(self.spark, self.merge_log):
@@ -59,24 +67,28 @@ class LatestTable:
         return self.spark.read.schema(MERGE_LOG_DDL).parquet(self.merge_log)
 
     def merge(self, landings: DataFrame, batch_id: int) -> None:
-        """Merge one batch of landings into the table (idempotent)."""
+        """Merge one batch of landings into the table (idempotent, safe to replay)."""
         spark = self.spark
-        fresh = counted_landings(landings).join(self.merged().select("snapshot_id"), "snapshot_id", "left_anti")
+        earlier = self.merged().where(F.col("batch_id") != batch_id).select("snapshot_id")
+        fresh = counted_landings(landings).join(earlier, "snapshot_id", "left_anti")
         fresh = lake.checkpointed(fresh, lake.new_run_folder(spark, "latest-merge-batch"))
         records = explode_records(fresh, on_invalid="skip")
-        rows = observation_versions(bronze(records, "bcb"), bronze(records, "ibge"), bronze(records, "eia"))
-        rows = rows.withColumn("ano", F.year("data_ref")).withColumn("mes", F.month("data_ref"))
+        rows = self._rows(records)
         touched = rows.select("ano", "mes").distinct()
-        current = self.read().join(touched, ["ano", "mes"], "left_semi") if lake.path_exists(spark, self.table) else None
+        current = self.stored()
+        undated_touched = rows.where(F.col("ano").isNull()).limit(1).count() > 0
         # Null partition values never match in a join, so the undated partition is added explicitly.
-        if current is not None:
-            undated = self.read().where(F.col("ano").isNull())
-            has_undated = rows.where(F.col("ano").isNull()).limit(1).count() > 0
-            current = current.unionByName(undated) if has_undated else current
-            both = current.unionByName(rows.select(*LATEST_COLUMNS))
-        else:
-            both = rows.select(*LATEST_COLUMNS)
-        merged = latest_observations(both.drop("ano", "mes")).select(*LATEST_COLUMNS)
+        current = current.join(touched, ["ano", "mes"], "left_semi")
+        if undated_touched:
+            current = current.unionByName(self.stored().where(F.col("ano").isNull()))
+        both = current.unionByName(rows)
+        dated = latest_observations(both.where(F.col("data_ref").isNotNull()).select(*LATEST_COLUMNS[:5])).select(
+            *LATEST_COLUMNS[:5], F.lit(None).cast("bigint").alias("snapshot_id"), F.lit(None).cast("int").alias("item_index")
+        )
+        undated = both.where(F.col("data_ref").isNull()).dropDuplicates(["snapshot_id", "item_index"])
+        merged = dated.unionByName(undated.drop("ano", "mes")).withColumn("ano", F.year("data_ref")).withColumn(
+            "mes", F.month("data_ref")
+        )
         staged = lake.checkpointed(merged, lake.new_run_folder(spark, "latest-merge-staged"))
         (
             staged.write.mode("overwrite")
@@ -88,6 +100,16 @@ class LatestTable:
             self.merge_log
         )
 
+    @staticmethod
+    def _rows(records: DataFrame) -> DataFrame:
+        """Bronze rows of a batch as table rows, with the landing id and position they came from."""
+        extra = ("snapshot_id", "item_index")
+        cols = ["fonte", "indicador", "data_ref", "valor", "data_ingestao", *extra]
+        bcb = bronze(records, "bcb", *extra).withColumn("valor", F.col("valor_num"))
+        parts = [bcb.select(*cols), bronze(records, "ibge", *extra).select(*cols), bronze(records, "eia", *extra).select(*cols)]
+        out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        return out.withColumn("ano", F.year("data_ref")).withColumn("mes", F.month("data_ref"))
+
 
 def run_merge_stream(
     spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None

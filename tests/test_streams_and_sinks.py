@@ -181,3 +181,19 @@ def test_value_history_merged_in_batches_equals_batch_history(spark, scratch):
     history.merge(early.unionByName(late), batch_id=99)  # the same landings again: nothing is added
     assert history.folded().count() == stored
     assert model.spark_rows(history.versions()) == want
+
+
+def test_replayed_merge_batches_add_nothing_twice(spark, scratch):
+    from seriesmill.streaming.history_merge import ValueHistory
+
+    early, late = split_landings(spark, scratch)
+    latest = LatestTable(spark, f"{scratch}/latest")
+    history = ValueHistory(spark, f"{scratch}/history")
+    for table in (latest, history):
+        table.merge(early, batch_id=0)
+        table.merge(late, batch_id=1)
+        table.merge(late, batch_id=1)  # the same batch replayed after a failure
+    rows = model.counted(model.table(data_dir("odd"), "raw_snapshots"))
+    vers = model.versions(rows, listed=False)
+    assert model.spark_rows(latest.read()) == model.multiset(model.latest(vers))
+    assert model.spark_rows(history.versions()) == model.multiset(model.value_history(vers))
