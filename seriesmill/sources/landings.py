@@ -104,14 +104,26 @@ def raw_file_discovery(landings: DataFrame) -> DataFrame:
 def listed_landings(landings: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Landings (with content) of the files :func:`raw_file_discovery` lists.
 
-    The result is hash-partitioned on ``snapshot_id`` into ``parallelism``
-    partitions, so the costly JSON parse that follows runs file by file across
-    the cluster even when the landing log arrives in few partitions.
+    The listing holds one id per file; the planner joins it by broadcast when
+    it is small and by a shuffle on ``snapshot_id`` otherwise. The costly JSON
+    parse that follows then runs file by file across the cluster (see
+    :func:`spread`).
     """
     listing = raw_file_discovery(landings).select("snapshot_id")
-    spark = landings.sparkSession
-    n = parallelism or default_parallelism(spark)
-    return landings.join(listing, "snapshot_id", "left_semi").repartition(n, "snapshot_id")
+    return spread(landings, "snapshot_id", parallelism).join(listing, "snapshot_id", "left_semi")
+
+
+def spread(df: DataFrame, key: str, parallelism: int | None = None) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` when it arrives in fewer partitions than the cluster has cores.
+
+    A large table already comes in many file splits and is left as it is, so
+    its content is not shuffled just for balance; a small one (a few row
+    groups) is spread so that per-row work does not run in one task.
+    """
+    n = parallelism or default_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, key)
 
 
 def default_parallelism(spark: SparkSession) -> int:
