@@ -10,10 +10,6 @@ from seriesmill.functions.jsontext import RECORDS_SCHEMA, dedup_last
 RECORD_COLUMNS = ["snapshot_id", "folder", "file_name", "written_at", "item_index", "record"]
 
 
-class InvalidRawFile(RuntimeError):
-    """A listed raw file holds text that is neither empty nor a JSON array of records."""
-
-
 def parsed_records(landings: DataFrame) -> DataFrame:
     """Landings with ``records`` (the parsed array of record maps) and ``is_valid``.
 

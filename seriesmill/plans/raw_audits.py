@@ -161,11 +161,16 @@ def compact_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_records_compaction(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the compacted record table as Parquet and return it read back."""
+    """Write the compacted record table as Parquet and return it read back.
+
+    Listed files that are not a JSON array are skipped; they are written, with
+    their count, to ``_skipped`` beside the table.
+    """
     folder = lake.new_run_folder(spark, "raw_records_compaction")
     df = compact_records(spark, tables)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    df.write.parquet(f"{folder}/records")
+    skipped_invalid_files(spark, tables).write.parquet(f"{folder}/_skipped")
+    return spark.read.schema(df.schema).parquet(f"{folder}/records")
 
 
 def skipped_invalid_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -135,17 +135,6 @@ def refine_raw_root(spark: SparkSession, raw_root: str, lake_root: str) -> Refin
     return refine(spark, read_raw_folder(spark, raw_root), lake_root, extra_records=read_snapshot_records(spark, raw_root))
 
 
-def unified_lazy(landings: DataFrame, on_invalid: str = "fail") -> DataFrame:
-    """The unified rows of ``landings`` as a lazy plan, without writing tables."""
-    records = explode_records(listed_landings(landings), on_invalid=on_invalid)
-    return unified_from_bronze(bronze(records, "bcb"), bronze(records, "ibge"), bronze(records, "eia"))
-
-
-def bronze_lazy(landings: DataFrame, fonte: str) -> DataFrame:
-    records = explode_records(listed_landings(landings), on_invalid="fail")
-    return bronze(records, fonte)
-
-
 def _record_from_long_form(fonte: str):
     """The raw-record map a long-form ingested row lands as, in its provider's shape."""
     common = [F.lit("indicador"), F.col("indicador"), F.lit("fonte"), F.col("fonte"),
