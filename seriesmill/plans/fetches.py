@@ -33,6 +33,47 @@ def outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return payloads.envelope_outcomes(distinct_responses(spark, tables))
 
 
+# DuckDB statement of envelope_guard: each distinct response's outcome.
+RESPONSE_OUTCOMES_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (a.response_id) a.response_id, c.fonte, a.http_status, a.body, a.requested_at, a.logged_at
+  FROM api_responses a LEFT JOIN series_catalog c USING (series_id)
+),
+k AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) END AS kind FROM r
+)
+SELECT response_id, fonte,
+  CASE
+    WHEN http_status IS NULL OR http_status <> 200 THEN 'fetch_error'
+    WHEN kind IS NULL THEN 'invalid_json'
+    WHEN fonte = 'bcb' AND kind = 'ARRAY' THEN 'accepted'
+    WHEN fonte = 'ibge' AND coalesce(json_type(json_extract(body,
+           CASE WHEN kind = 'ARRAY' THEN '$[0].resultados[0].series[0].serie'
+                ELSE '$.resultados[0].series[0].serie' END)) = 'OBJECT', false) THEN 'accepted'
+    WHEN fonte = 'eia' AND kind = 'OBJECT'
+         AND coalesce(json_type(json_extract(body, '$.response.data')) = 'ARRAY', false) THEN 'accepted'
+    ELSE 'rejected'
+  END AS outcome
+FROM k
+"""
+
+# DuckDB statement of fetch_failures, over the outcomes above.
+DAILY_FETCH_OUTCOMES_SQL = (
+    "WITH o AS ("
+    + RESPONSE_OUTCOMES_SQL.replace("SELECT response_id, fonte,", "SELECT response_id, fonte, requested_at, logged_at,", 1)
+    + """)
+SELECT fonte, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_day,
+       count(*) AS n_responses,
+       count(*) FILTER (WHERE outcome = 'fetch_error') AS n_fetch_error,
+       count(*) FILTER (WHERE outcome = 'invalid_json') AS n_invalid_json,
+       count(*) FILTER (WHERE outcome = 'rejected') AS n_rejected,
+       count(*) FILTER (WHERE outcome = 'accepted') AS n_accepted,
+       count(*) FILTER (WHERE logged_at > requested_at + INTERVAL 1 HOUR) AS n_late
+FROM o GROUP BY 1, 2
+"""
+)
+
+
 def envelope_guard(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes(spark, tables).select("response_id", F.col("cat_fonte").alias("fonte"), "outcome")
 

@@ -46,6 +46,61 @@ def raw_file_integrity(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+LISTED_FILES_CTE = """
+listed AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY folder, file_name ORDER BY written_at DESC, snapshot_id DESC) AS rn
+    FROM raw_snapshots
+    WHERE suffix(file_name, '.json') AND position('/' IN file_name) = 0
+  ) WHERE rn = 1
+)"""
+
+# DuckDB statement of absent_key_defaults: absent versus explicitly null provenance keys per folder.
+PROVENANCE_KEYS_SQL = (
+    "WITH"
+    + LISTED_FILES_CTE
+    + """,
+folders AS (SELECT DISTINCT folder FROM listed),
+recs AS (
+  SELECT folder, unnest(json_extract(content, '$[*]')) AS r FROM listed WHERE content <> ''
+),
+c AS (
+  SELECT folder, count(*) AS n_records,
+    count(*) FILTER (WHERE json_extract(r, '$.fonte') IS NULL) AS n_fonte_absent,
+    count(*) FILTER (WHERE json_type(json_extract(r, '$.fonte')) = 'NULL') AS n_fonte_null,
+    count(*) FILTER (WHERE json_extract(r, '$.indicador') IS NULL) AS n_indicador_absent,
+    count(*) FILTER (WHERE json_type(json_extract(r, '$.indicador')) = 'NULL') AS n_indicador_null
+  FROM recs GROUP BY folder
+)
+SELECT folder, coalesce(n_records, 0) AS n_records, coalesce(n_fonte_absent, 0) AS n_fonte_absent,
+       coalesce(n_fonte_null, 0) AS n_fonte_null, coalesce(n_indicador_absent, 0) AS n_indicador_absent,
+       coalesce(n_indicador_null, 0) AS n_indicador_null
+FROM folders LEFT JOIN c USING (folder)
+"""
+)
+
+# DuckDB statement of late_snapshots with the default threshold of 3600 seconds.
+LATE_LANDINGS_SQL = (
+    "WITH"
+    + LISTED_FILES_CTE
+    + """,
+n AS (
+  SELECT *, regexp_extract(file_name, '^(.*)_([0-9]{14})\\.json$', 1) AS prefix,
+            regexp_extract(file_name, '^(.*)_([0-9]{14})\\.json$', 2) AS digits
+  FROM listed
+),
+t AS (
+  SELECT *, try_strptime(digits || '+0000', '%Y%m%d%H%M%S%z') AS name_time
+  FROM n WHERE digits <> '' AND prefix = split_part(folder, '/', 2)
+)
+SELECT snapshot_id, folder, file_name, name_time, written_at,
+       CAST(floor((epoch_us(written_at) - epoch_us(name_time)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM t
+WHERE name_time IS NOT NULL AND floor((epoch_us(written_at) - epoch_us(name_time)) / 1000000.0) > 3600
+"""
+)
+
+
 def absent_key_defaults(spark: SparkSession, tables: str) -> DataFrame:
     """Per folder with listed files: records whose fonte / indicador keys are absent versus explicitly null."""
     land = obs.landings(spark, tables)

@@ -28,10 +28,14 @@ CASES = [
     (ingest.request_plan, ingest.REQUEST_URLS_SQL),
     (raw_audits.duplicate_snapshot_files, raw_audits.DUPLICATE_CONTENT_FILES_SQL),
     (fetches.refetch_amplification, fetches.REQUESTED_VS_COVERED_DAYS_SQL),
+    (fetches.envelope_guard, fetches.RESPONSE_OUTCOMES_SQL),
+    (fetches.fetch_failures, fetches.DAILY_FETCH_OUTCOMES_SQL),
+    (raw_audits.absent_key_defaults, raw_audits.PROVENANCE_KEYS_SQL),
+    (raw_audits.late_snapshots, raw_audits.LATE_LANDINGS_SQL),
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, scale, query, sql):
     folder = data_dir(scale)
