@@ -252,3 +252,30 @@ def observation_value_history(versions: DataFrame) -> DataFrame:
     of a value.
     """
     return value_versions(fold_versions(versions))
+
+
+def monthly_indicator_summary(latest: DataFrame) -> DataFrame:
+    """Every series on one monthly grain, from the latest value of each observation.
+
+    Per (fonte, indicador, ano, mes) of dated rows with a value: number of
+    observations, mean, least and greatest value, and the month's last
+    observation (greatest date) with its value. Daily and weekly series are
+    thereby comparable with monthly ones. Partial aggregation keeps a hot
+    series from landing in one task.
+    """
+    last = F.max(F.struct("data_ref", "valor"))
+    return (
+        latest.where(F.col("data_ref").isNotNull() & F.col("valor").isNotNull())
+        .groupBy("fonte", "indicador", "ano", "mes")
+        .agg(
+            F.count(F.lit(1)).alias("n_obs"),
+            F.avg("valor").alias("avg_valor"),
+            F.min("valor").alias("min_valor"),
+            F.max("valor").alias("max_valor"),
+            last.alias("last"),
+        )
+        .select(
+            "fonte", "indicador", "ano", "mes", "n_obs", "avg_valor", "min_valor", "max_valor",
+            F.col("last.data_ref").alias("last_data_ref"), F.col("last.valor").alias("last_valor"),
+        )
+    )

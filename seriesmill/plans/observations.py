@@ -170,3 +170,8 @@ def latest_observations(spark: SparkSession, tables: str) -> DataFrame:
 def bronze_rows(spark: SparkSession, tables: str, fonte: str) -> DataFrame:
     """One provider's bronze rows as a lazy plan (no table written)."""
     return bronze(records(spark, tables), fonte)
+
+
+def monthly_indicator_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly count, mean, range and closing value of every series, from deduplicated observations."""
+    return reports.monthly_indicator_summary(reports.latest_observations(versions(spark, tables)))

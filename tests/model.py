@@ -310,3 +310,16 @@ def value_history(vers):
             nxt = vs[n + 1][1] if n + 1 < len(vs) else None
             out.append((f, i, d, v, start, nxt, cnt))
     return out
+
+
+def monthly_summary(latest_rows):
+    g = defaultdict(list)
+    for f, i, d, v, _, a, m in latest_rows:
+        if d is not None and v is not None:
+            g[(f, i, a, m)].append((d, v))
+    out = []
+    for (f, i, a, m), rows in g.items():
+        vals = [v for _, v in rows]
+        last = max(rows, key=lambda r: (r[0], r[1]))
+        out.append((f, i, a, m, len(rows), sum(vals) / len(vals), min(vals), max(vals), last[0], last[1]))
+    return out

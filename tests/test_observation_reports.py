@@ -89,3 +89,9 @@ def test_distinct_estimate_within_five_percent(spark, case):
     for k, s in groups.items():
         assert got[k]["n_rows"] == counts[k]
         assert abs(got[k]["approx_distinct"] - len(s)) <= 0.05 * len(s)
+
+
+def test_monthly_summary(spark, case):
+    folder, _, vers, _ = case
+    want = model.monthly_summary(model.latest(vers))
+    assert model.spark_rows(obs.monthly_indicator_summary(spark, folder)) == model.multiset(want)
