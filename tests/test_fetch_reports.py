@@ -116,3 +116,18 @@ def test_compaction(spark, folder):
         for r in got.collect()
     ]
     assert model.multiset(rows) == model.multiset(mf.compaction(folder))
+
+
+def test_landing_reports_rejects_and_failed_runs(spark, folder, scratch):
+    raw = f"{scratch}/raw"
+    landing = ingest.land_all(spark, folder, raw)
+    rows = mf.distinct(folder)
+    for fonte in ("bcb", "ibge", "eia"):
+        rejected = {rid for rid, f, o in mf.envelope(folder) if f == fonte and o == "rejected"}
+        assert {r["response_id"] for r in ingest.rejected_responses(spark, landing, fonte).collect()} == rejected
+        ok_runs = set(mf._ok_runs(rows, fonte))
+        all_runs = {r["run_id"] for r in rows if r["cat_fonte"] == fonte}
+        landed = mf.Counter(r[0] for r in mf.ingest(folder, fonte))
+        want = {(run, run not in ok_runs, landed.get(run, 0)) for run in all_runs}
+        got = {(r["run_id"], r["failed"], r["n_rows"]) for r in ingest.run_report(spark, landing, fonte).collect()}
+        assert got == want

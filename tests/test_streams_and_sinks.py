@@ -106,7 +106,7 @@ def test_responses_stream_dedup_across_restart(spark, scratch):
 def test_snapshot_sink_round_trip_and_no_relanding(spark, scratch):
     folder = data_dir("sf0.001")
     raw = f"{scratch}/raw"
-    staged = ingest.land_all(spark, folder, raw)
+    staged = ingest.land_all(spark, folder, raw).rows
     back = ingest.read_landed_rows(spark, raw)
     assert model.spark_rows(back) == model.spark_rows(staged)
     ingest.land_all(spark, folder, raw)
@@ -139,7 +139,7 @@ def test_landed_snapshots_refine_into_the_unified_table(spark, scratch):
 
     folder = data_dir("sf0.001")
     raw = f"{scratch}/lake/raw"
-    staged = ingest.land_all(spark, folder, raw)
+    staged = ingest.land_all(spark, folder, raw).rows
     result = refine_raw_root(spark, raw, f"{scratch}/lake")
     assert model.spark_rows(read_silver(spark, result.silver_path)) == model.spark_rows(unified_from_ingested(staged))
 
