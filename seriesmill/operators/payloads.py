@@ -355,17 +355,25 @@ def long_form(rows: DataFrame, fonte: str, carry: tuple = (), keep_extras: bool
 
 
 def flatten_all(
-    distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = (), keep_extras: bool = False
+    distinct: DataFrame,
+    runs: DataFrame,
+    run_gate: bool = True,
+    carry: tuple = (),
+    keep_extras: bool = False,
+    providers: tuple[str, ...] = ("bcb", "ibge", "eia"),
 ) -> DataFrame:
     """Every provider's flattened rows in long form, each by its own rules."""
     parts = []
-    for f in ("bcb", "ibge", "eia"):
+    for f in providers:
         if f == "bcb":
             rows = flatten_bcb(distinct, runs, run_gate, carry, keep_extras=keep_extras)
         else:
             rows = FLATTEN[f](distinct, runs, run_gate, carry)
         parts.append(long_form(rows, f, carry, keep_extras))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def observation_of_long_form() -> tuple:
