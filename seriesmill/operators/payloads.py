@@ -146,10 +146,17 @@ FLATTEN = {}
 
 
 def _object_elements(array_text: Column) -> Column:
-    """Object elements of a JSON array text, each as a map (non-objects dropped)."""
+    """Object elements of a JSON array text, each as a map (non-objects dropped).
+
+    One parse straight into maps serves arrays of objects; only an array that
+    also holds non-objects (which makes that parse null) is parsed element by
+    element. ``array_text`` should be a column, not an expression, so it is
+    not evaluated twice.
+    """
+    direct = F.from_json(array_text, "array<map<string,string>>")
     elems = F.from_json(array_text, "array<string>")
-    maps = F.transform(elems, lambda e: F.from_json(e, "map<string,string>"))
-    return F.filter(maps, lambda m: m.isNotNull())
+    per_element = F.transform(elems, lambda e: F.from_json(e, "map<string,string>"))
+    return F.filter(F.coalesce(direct, per_element), lambda m: m.isNotNull())
 
 
 def object_elements_indexed(array_text: Column) -> Column:
@@ -224,7 +231,8 @@ def flatten_ibge(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, ca
 def flatten_eia(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
     """Records of every landable eia run; elements without a period key or a usable value are dropped."""
     ok = _landable(distinct, "eia", run_gate)
-    rows = ok.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(eia_data_text(F.col("body")))).alias("m"))
+    data = ok.select("run_id", *carry, "cat_indicador", eia_data_text(F.col("body")).alias("data"))
+    rows = data.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(F.col("data"))).alias("m"))
     rows = rows.withColumn("m", dedup_last(F.col("m")))
     m = F.col("m")
     out = rows.select(
