@@ -1,7 +1,7 @@
 """Providers, their raw-layer folders and the declared table schemas.
 
 Every provider lands one JSON array file per run under ``<fonte>/<dataset>/``.
-The column names are Portuguese because they are the on-disk contract of the
+The column names are Portuguese because they are the on-disk names of the
 lake (``valor`` value, ``indicador`` series name, ``fonte`` provider,
 ``data_ingestao`` ingestion stamp, ``ano``/``mes`` year and month).
 """
