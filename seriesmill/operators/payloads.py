@@ -142,9 +142,6 @@ def _with_stamp(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(stamps, "run_id", "left")
 
 
-FLATTEN = {}
-
-
 def _object_elements(array_text: Column) -> Column:
     """Object elements of a JSON array text, each as a map (non-objects dropped).
 
@@ -336,7 +333,8 @@ def eia_rejects(elements: DataFrame) -> DataFrame:
     )
 
 
-FLATTEN.update({"bcb": flatten_bcb, "ibge": flatten_ibge, "eia": flatten_eia})
+# Each provider's flattening, by provider name.
+FLATTEN = {"bcb": flatten_bcb, "ibge": flatten_ibge, "eia": flatten_eia}
 
 
 def long_form(rows: DataFrame, fonte: str, carry: tuple = (), keep_extras: bool = False) -> DataFrame:

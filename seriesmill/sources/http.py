@@ -34,11 +34,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REQUEST_HEADERS = {"Accept": "application/json, text/plain, */*", "User-Agent": "seriesmill/1.0"}
 TIMEOUT_SECONDS = 30
 
-FETCH_LOG_DDL = (
-    "response_id bigint, run_id bigint, series_id bigint, fonte string, window_start date, window_end date, "
-    "requested_at timestamp, logged_at timestamp, http_status int, elapsed_ms int, body string"
-)
-
 # (http_status or None on timeout, body or None, elapsed milliseconds)
 Result = tuple
 

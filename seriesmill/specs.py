@@ -56,5 +56,3 @@ BRONZE_DDL = {"bcb": BRONZE_BCB_DDL, "ibge": BRONZE_IBGE_DDL, "eia": BRONZE_EIA_
 
 SILVER_DDL = "data_ref date, valor double, indicador string, fonte string, ano int, mes int"
 SILVER_COLUMNS = ["data_ref", "valor", "indicador", "fonte", "ano", "mes"]
-
-OBSERVATION_VERSIONS_COLUMNS = ["fonte", "indicador", "data_ref", "valor", "data_ingestao"]
