@@ -52,7 +52,6 @@ class ValueHistory:
         """Add one batch of landings (those no other batch merged) as partition ``batch_id``."""
         earlier = self.merged().where(F.col("batch_id") != batch_id).select("snapshot_id")
         fresh = counted_landings(landings).join(earlier, "snapshot_id", "left_anti")
-        fresh = lake.checkpointed(fresh, lake.new_run_folder(self.spark, "history-merge-batch"))
         records = explode_records(fresh, on_invalid="skip")
         rows = observation_versions(bronze(records, "bcb"), bronze(records, "ibge"), bronze(records, "eia"))
         folded = fold_versions(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -71,9 +71,9 @@ class LatestTable:
         spark = self.spark
         earlier = self.merged().where(F.col("batch_id") != batch_id).select("snapshot_id")
         fresh = counted_landings(landings).join(earlier, "snapshot_id", "left_anti")
-        fresh = lake.checkpointed(fresh, lake.new_run_folder(spark, "latest-merge-batch"))
-        records = explode_records(fresh, on_invalid="skip")
-        rows = self._rows(records)
+        # The batch's typed rows are staged (far smaller than the landings'
+        # content), so the content is parsed once.
+        rows = lake.checkpointed(self._rows(explode_records(fresh, on_invalid="skip")), lake.new_run_folder(spark, "latest-merge-rows"))
         touched = rows.select("ano", "mes").distinct()
         current = self.stored()
         undated_touched = rows.where(F.col("ano").isNull()).limit(1).count() > 0
