@@ -215,6 +215,13 @@ def fold_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null (observation keys may hold nulls)."""
+    renamed = right.select(*[F.col(c).alias(f"r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in keys]
+    return left.join(renamed, cond).drop(*[f"r_{k}" for k in keys])
+
+
 def value_versions(folded: DataFrame) -> DataFrame:
     """Value versions with validity intervals from folded rows (see :func:`fold_versions`).
 
@@ -223,24 +230,58 @@ def value_versions(folded: DataFrame) -> DataFrame:
     the value changes (null equals null). Folded rows may repeat a (stamp,
     value) pair, as they do when merged in batches; the repeat simply
     continues its version.
+
+    The ordered scan runs in two levels so that no task has to walk one
+    observation's whole history: windows run within (observation, landing
+    day), and a per-day summary (at most one row per calendar day) carries
+    each day's last value and version count into the next day. ``valid_to``
+    is then an equi-join of each version with the next version number.
     """
-    w = Window.partitionBy(*OBS_KEY).orderBy(F.col("data_ingestao").asc(), F.col("valor").asc_nulls_first())
-    prev = F.lag("valor").over(w)
-    starts = folded.withColumn(
-        "is_start", (F.row_number().over(w) == 1) | ~F.col("valor").eqNullSafe(prev)
-    ).withColumn("version", F.sum(F.col("is_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = starts.groupBy(*OBS_KEY, "version").agg(
+    day = F.substring("data_ingestao", 1, 10)
+    order = [F.col("data_ingestao").asc(), F.col("valor").asc_nulls_first()]
+    in_day = Window.partitionBy(*OBS_KEY, "day").orderBy(*order)
+    rows = folded.withColumn("day", day).withColumn("rn", F.row_number().over(in_day)).withColumn(
+        "prev", F.lag("valor").over(in_day)
+    )
+    # Per observation and day: the day's last row (same order), the number of
+    # rows whose value differs from the previous row within the day.
+    last = F.max(F.struct("data_ingestao", F.col("valor").isNotNull().alias("has"), "valor"))
+    inner_starts = F.sum(((F.col("rn") > 1) & ~F.col("valor").eqNullSafe(F.col("prev"))).cast("int"))
+    days = rows.groupBy(*OBS_KEY, "day").agg(last["valor"].alias("last_valor"), inner_starts.alias("inner_starts"))
+    by_day = Window.partitionBy(*OBS_KEY).orderBy("day")
+    days = days.withColumn("prev_day_valor", F.lag("last_valor").over(by_day)).withColumn(
+        "is_first_day", F.row_number().over(by_day) == 1
+    )
+    rows = _join_null_safe(rows, days, [*OBS_KEY, "day"])
+    first_of_day = F.col("rn") == 1
+    is_start = F.when(
+        first_of_day, F.col("is_first_day") | ~F.col("valor").eqNullSafe(F.col("prev_day_valor"))
+    ).otherwise(~F.col("valor").eqNullSafe(F.col("prev")))
+    rows = rows.withColumn("is_start", is_start.cast("int"))
+    # Versions begun before each day: a running sum over the per-day summary.
+    day_starts = rows.where(first_of_day).select(*OBS_KEY, "day", (F.col("is_start") + F.col("inner_starts")).alias("starts"))
+    day_starts = day_starts.withColumn(
+        "before", F.coalesce(F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select(*OBS_KEY, "day", "before")
+    # Order the running sum by the row numbers given above: rows that tie on
+    # (stamp, value) must keep the order in which their starts were decided.
+    numbered = Window.partitionBy(*OBS_KEY, "day").orderBy("rn").rowsBetween(Window.unboundedPreceding, 0)
+    rows = _join_null_safe(rows, day_starts, [*OBS_KEY, "day"]).withColumn(
+        "version", F.col("before") + F.sum("is_start").over(numbered)
+    )
+    versions = rows.groupBy(*OBS_KEY, "version").agg(
         F.max("valor").alias("valor"),  # every row of a version holds the same value
         F.min("data_ingestao").alias("valid_from"),
         F.sum("n").alias("n_rows"),
     )
-    wv = Window.partitionBy(*OBS_KEY).orderBy("version")
-    return grouped.select(
-        *OBS_KEY,
-        "valor",
-        "valid_from",
-        F.lead("valid_from").over(wv).alias("valid_to"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
+    following = versions.select(
+        *[F.col(k).alias(f"next_{k}") for k in OBS_KEY],
+        (F.col("version") - 1).alias("next_version"),
+        F.col("valid_from").alias("valid_to"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"next_{k}")) for k in OBS_KEY] + [F.col("version") == F.col("next_version")]
+    return versions.join(following, cond, "left").select(
+        *OBS_KEY, "valor", "valid_from", "valid_to", F.col("n_rows").cast("bigint").alias("n_rows")
     )
 
 
