@@ -20,6 +20,32 @@ from seriesmill.sources.landings import candidate_name, listed_landings, raw_fil
 LATE_THRESHOLD_SECONDS = 3600
 
 
+# DuckDB statement of raw_file_integrity: every landing's fate and record counts.
+RAW_FILE_OUTCOMES_SQL = """
+WITH ranked AS (
+  SELECT *, suffix(file_name, '.json') AND position('/' IN file_name) = 0 AS candidate,
+         row_number() OVER (PARTITION BY folder, file_name ORDER BY written_at DESC, snapshot_id DESC) AS rn
+  FROM raw_snapshots
+),
+o AS (
+  SELECT snapshot_id, folder, file_name, content,
+    CASE
+      WHEN NOT candidate THEN 'ignored_name'
+      WHEN rn > 1 THEN 'replaced'
+      WHEN content = '' THEN 'empty'
+      WHEN NOT json_valid(content) OR json_type(content) <> 'ARRAY' THEN 'invalid_json'
+      ELSE 'ok'
+    END AS outcome
+  FROM ranked
+)
+SELECT snapshot_id, folder, file_name, outcome,
+       CASE WHEN outcome = 'ok' THEN CAST(json_array_length(content) AS INTEGER) END AS n_records,
+       CASE WHEN outcome = 'ok' THEN CAST(length(list_distinct(json_extract(content, '$[*]'))) AS INTEGER) END
+         AS n_distinct_records
+FROM o
+"""
+
+
 def raw_file_integrity(spark: SparkSession, tables: str) -> DataFrame:
     """Every landing's fate: ignored_name, replaced, empty, invalid_json or ok with its record counts."""
     land = obs.landings(spark, tables)

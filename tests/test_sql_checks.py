@@ -32,6 +32,7 @@ CASES = [
     (fetches.fetch_failures, fetches.DAILY_FETCH_OUTCOMES_SQL),
     (raw_audits.absent_key_defaults, raw_audits.PROVENANCE_KEYS_SQL),
     (raw_audits.late_snapshots, raw_audits.LATE_LANDINGS_SQL),
+    (raw_audits.raw_file_integrity, raw_audits.RAW_FILE_OUTCOMES_SQL),
 ]
 
 
