@@ -175,3 +175,108 @@ def bronze_rows(spark: SparkSession, tables: str, fonte: str) -> DataFrame:
 def monthly_indicator_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly count, mean, range and closing value of every series, from deduplicated observations."""
     return reports.monthly_indicator_summary(reports.latest_observations(versions(spark, tables)))
+
+# -- DuckDB statements of the unified table and the reports over it ---------------------
+#
+# ``unified`` below states the refinement in SQL: the latest landing of each
+# .json name, one row per record, each provider's typing and absent-key
+# defaults, and year and month of the observation date.
+
+_PLAIN_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+UNIFIED_ROWS_CTE = f"""
+listed AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY folder, file_name ORDER BY written_at DESC, snapshot_id DESC) AS rn
+    FROM raw_snapshots
+    WHERE suffix(file_name, '.json') AND position('/' IN file_name) = 0
+  ) WHERE rn = 1
+),
+recs AS (
+  SELECT folder, unnest(json_extract(content, '$[*]')) AS r FROM listed WHERE content <> ''
+),
+typed AS (
+  SELECT folder,
+    json_extract_string(r, '$.indicador') AS ind_text, json_extract(r, '$.indicador') IS NULL AS ind_absent,
+    json_extract_string(r, '$.fonte') AS fonte_text, json_extract(r, '$.fonte') IS NULL AS fonte_absent,
+    json_extract_string(r, '$.data') AS data_text, json_extract_string(r, '$.data_ref') AS data_ref_text,
+    regexp_replace(json_extract_string(r, '$.valor'), '^\\s+|\\s+$', '', 'g') AS valor_text,
+    TRY_CAST(json_extract_string(r, '$.ano') AS BIGINT) AS ano, TRY_CAST(json_extract_string(r, '$.mes') AS BIGINT) AS mes
+  FROM recs WHERE r IS NOT NULL AND json_type(r) <> 'NULL'
+),
+unified_rows AS (
+  SELECT
+    CASE WHEN folder = 'bcb/cambio' THEN
+           CASE WHEN regexp_full_match(data_text, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime(data_text, '%d/%m/%Y') AS DATE) END
+         WHEN folder = 'ibge/ipca' THEN
+           CASE WHEN ano BETWEEN 1 AND 9999 AND mes BETWEEN 1 AND 12 THEN make_date(CAST(ano AS INTEGER), CAST(mes AS INTEGER), 1) END
+         ELSE
+           CASE WHEN regexp_full_match(data_ref_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(data_ref_text, '%Y-%m-%d') AS DATE) END
+    END AS data_ref,
+    CASE WHEN regexp_full_match(valor_text, '{_PLAIN_DECIMAL}') THEN TRY_CAST(valor_text AS DOUBLE) END AS valor,
+    CASE WHEN ind_absent AND folder = 'ibge/ipca' THEN 'ipca_mensal'
+         WHEN ind_absent AND folder = 'eia/petroleo' THEN 'brent_spot_usd_bbl'
+         ELSE ind_text END AS indicador,
+    CASE WHEN fonte_absent THEN split_part(folder, '/', 1) ELSE fonte_text END AS fonte,
+    folder
+  FROM typed WHERE folder IN ('bcb/cambio', 'ibge/ipca', 'eia/petroleo')
+),
+unified AS (
+  SELECT data_ref, valor, indicador, fonte, CAST(year(data_ref) AS INTEGER) AS ano, CAST(month(data_ref) AS INTEGER) AS mes, folder
+  FROM unified_rows
+)"""
+
+MACRO_INDICATORS_SQL = "WITH" + UNIFIED_ROWS_CTE + """
+SELECT data_ref, valor, indicador, fonte, ano, mes FROM unified
+"""
+
+ROWS_PER_SOURCE_SQL = "WITH" + UNIFIED_ROWS_CTE + """,
+p(fonte, folder) AS (VALUES ('bcb', 'bcb/cambio'), ('ibge', 'ibge/ipca'), ('eia', 'eia/petroleo'))
+SELECT p.fonte, count(u.folder) AS n_rows FROM p LEFT JOIN unified u ON u.folder = p.folder GROUP BY p.fonte
+"""
+
+ROWS_PER_PARTITION_SQL = "WITH" + UNIFIED_ROWS_CTE + """
+SELECT ano, mes, count(*) AS n_rows, count(*) FILTER (WHERE valor IS NULL) AS n_null_valor,
+       count(DISTINCT indicador) AS n_indicators
+FROM unified GROUP BY ano, mes
+"""
+
+FIRST_QUARTER_2025_SQL = "WITH" + UNIFIED_ROWS_CTE + """
+SELECT data_ref, valor, indicador, fonte, ano, mes FROM unified
+WHERE data_ref BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+"""
+
+REPEATED_OBSERVATIONS_SQL = "WITH" + UNIFIED_ROWS_CTE + """
+SELECT fonte, indicador, data_ref, count(*) AS n_rows, count(DISTINCT valor) AS n_values,
+       min(valor) AS min_valor, max(valor) AS max_valor
+FROM unified WHERE data_ref IS NOT NULL
+GROUP BY fonte, indicador, data_ref HAVING count(*) > 1
+"""
+
+SERIES_QUALITY_SQL = "WITH" + UNIFIED_ROWS_CTE + """
+SELECT fonte, indicador, count(*) AS n_rows, count(*) FILTER (WHERE data_ref IS NULL) AS n_null_date,
+       count(*) FILTER (WHERE valor IS NULL) AS n_null_valor, count(DISTINCT data_ref) AS n_dates,
+       min(data_ref) AS first_date, max(data_ref) AS last_date
+FROM unified GROUP BY fonte, indicador
+"""
+
+UNCONFIGURED_SERIES_SQL = "WITH" + UNIFIED_ROWS_CTE + """
+SELECT fonte, indicador, count(*) AS n_rows FROM unified u
+WHERE NOT EXISTS (SELECT 1 FROM series_catalog c WHERE c.fonte = u.fonte AND c.indicador = u.indicador)
+GROUP BY fonte, indicador
+"""
+
+MISSING_DATES_SQL = "WITH" + UNIFIED_ROWS_CTE + """,
+dated AS (
+  SELECT c.series_id, c.frequency, u.data_ref
+  FROM unified u JOIN series_catalog c ON c.fonte = u.fonte AND c.indicador = u.indicador
+  WHERE u.data_ref IS NOT NULL
+),
+spans AS (SELECT series_id, any_value(frequency) AS frequency, min(data_ref) AS s, max(data_ref) AS e FROM dated GROUP BY series_id),
+days AS (SELECT series_id, frequency, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS d FROM spans),
+expected AS (
+  SELECT series_id, d FROM days
+  WHERE (frequency = 'D' AND isodow(d) <= 5) OR (frequency = 'W' AND isodow(d) = 5) OR (frequency = 'M' AND day(d) = 1)
+)
+SELECT series_id, d AS missing_date FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM dated x WHERE x.series_id = e.series_id AND x.data_ref = e.d)
+"""

@@ -33,6 +33,14 @@ CASES = [
     (raw_audits.absent_key_defaults, raw_audits.PROVENANCE_KEYS_SQL),
     (raw_audits.late_snapshots, raw_audits.LATE_LANDINGS_SQL),
     (raw_audits.raw_file_integrity, raw_audits.RAW_FILE_OUTCOMES_SQL),
+    (observations.macro_indicators, observations.MACRO_INDICATORS_SQL),
+    (observations.source_counts, observations.ROWS_PER_SOURCE_SQL),
+    (observations.silver_partition_counts, observations.ROWS_PER_PARTITION_SQL),
+    (observations.silver_date_range, observations.FIRST_QUARTER_2025_SQL),
+    (observations.observation_duplicates, observations.REPEATED_OBSERVATIONS_SQL),
+    (observations.observation_quality_report, observations.SERIES_QUALITY_SQL),
+    (observations.catalog_unmatched_indicators, observations.UNCONFIGURED_SERIES_SQL),
+    (observations.series_coverage_gaps, observations.MISSING_DATES_SQL),
 ]
 
 
