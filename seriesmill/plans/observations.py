@@ -199,6 +199,7 @@ typed AS (
     json_extract_string(r, '$.indicador') AS ind_text, json_extract(r, '$.indicador') IS NULL AS ind_absent,
     json_extract_string(r, '$.fonte') AS fonte_text, json_extract(r, '$.fonte') IS NULL AS fonte_absent,
     json_extract_string(r, '$.data') AS data_text, json_extract_string(r, '$.data_ref') AS data_ref_text,
+    json_extract_string(r, '$.data_ingestao') AS data_ingestao,
     regexp_replace(json_extract_string(r, '$.valor'), '^\\s+|\\s+$', '', 'g') AS valor_text,
     TRY_CAST(json_extract_string(r, '$.ano') AS BIGINT) AS ano, TRY_CAST(json_extract_string(r, '$.mes') AS BIGINT) AS mes
   FROM recs WHERE r IS NOT NULL AND json_type(r) <> 'NULL'
@@ -217,11 +218,12 @@ unified_rows AS (
          WHEN ind_absent AND folder = 'eia/petroleo' THEN 'brent_spot_usd_bbl'
          ELSE ind_text END AS indicador,
     CASE WHEN fonte_absent THEN split_part(folder, '/', 1) ELSE fonte_text END AS fonte,
-    folder
+    data_ingestao, folder
   FROM typed WHERE folder IN ('bcb/cambio', 'ibge/ipca', 'eia/petroleo')
 ),
 unified AS (
-  SELECT data_ref, valor, indicador, fonte, CAST(year(data_ref) AS INTEGER) AS ano, CAST(month(data_ref) AS INTEGER) AS mes, folder
+  SELECT data_ref, valor, indicador, fonte, CAST(year(data_ref) AS INTEGER) AS ano, CAST(month(data_ref) AS INTEGER) AS mes,
+         data_ingestao, folder
   FROM unified_rows
 )"""
 
@@ -280,3 +282,57 @@ expected AS (
 SELECT series_id, d AS missing_date FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM dated x WHERE x.series_id = e.series_id AND x.data_ref = e.d)
 """
+
+LATEST_VALUES_SQL = "WITH" + UNIFIED_ROWS_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY fonte, indicador, data_ref ORDER BY data_ingestao DESC NULLS LAST, valor DESC NULLS LAST) AS rn
+  FROM unified WHERE data_ref IS NOT NULL
+)
+SELECT fonte, indicador, data_ref, valor, data_ingestao, ano, mes FROM ranked WHERE rn = 1
+UNION ALL
+SELECT fonte, indicador, data_ref, valor, data_ingestao, ano, mes FROM unified WHERE data_ref IS NULL
+"""
+
+FIRST_LANDINGS_SQL = "WITH" + UNIFIED_ROWS_CTE + """
+SELECT fonte, indicador, data_ref, min(data_ingestao) AS first_ingestao,
+       CAST(date_diff('day', data_ref, TRY_CAST(substr(min(data_ingestao), 1, 10) AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS n_landings
+FROM unified WHERE data_ref IS NOT NULL AND data_ingestao IS NOT NULL
+GROUP BY fonte, indicador, data_ref
+"""
+
+VALUE_VERSIONS_SQL = "WITH" + UNIFIED_ROWS_CTE + """,
+folded AS (
+  SELECT fonte, indicador, data_ref, data_ingestao, valor, count(*) AS n
+  FROM unified WHERE data_ref IS NOT NULL AND data_ingestao IS NOT NULL
+  GROUP BY fonte, indicador, data_ref, data_ingestao, valor
+),
+starts AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR valor IS DISTINCT FROM lag(valor) OVER w THEN 1 ELSE 0 END AS s
+  FROM folded
+  WINDOW w AS (PARTITION BY fonte, indicador, data_ref ORDER BY data_ingestao, valor NULLS FIRST)
+),
+numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY fonte, indicador, data_ref ORDER BY data_ingestao, valor NULLS FIRST
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+  FROM starts
+),
+versions AS (
+  SELECT fonte, indicador, data_ref, version, max(valor) AS valor, min(data_ingestao) AS valid_from, sum(n) AS n_rows
+  FROM numbered GROUP BY fonte, indicador, data_ref, version
+)
+SELECT fonte, indicador, data_ref, valor, valid_from,
+       lead(valid_from) OVER (PARTITION BY fonte, indicador, data_ref ORDER BY version) AS valid_to,
+       CAST(n_rows AS BIGINT) AS n_rows
+FROM versions
+"""
+
+MONTHLY_SUMMARY_SQL = (
+    "WITH latest AS (" + LATEST_VALUES_SQL + """)
+SELECT fonte, indicador, ano, mes, count(*) AS n_obs, avg(valor) AS avg_valor, min(valor) AS min_valor,
+       max(valor) AS max_valor, max(data_ref) AS last_data_ref, arg_max(valor, data_ref) AS last_valor
+FROM latest WHERE data_ref IS NOT NULL AND valor IS NOT NULL
+GROUP BY fonte, indicador, ano, mes
+"""
+)

@@ -41,6 +41,10 @@ CASES = [
     (observations.observation_quality_report, observations.SERIES_QUALITY_SQL),
     (observations.catalog_unmatched_indicators, observations.UNCONFIGURED_SERIES_SQL),
     (observations.series_coverage_gaps, observations.MISSING_DATES_SQL),
+    (observations.latest_observations, observations.LATEST_VALUES_SQL),
+    (observations.observation_first_seen, observations.FIRST_LANDINGS_SQL),
+    (observations.observation_value_history, observations.VALUE_VERSIONS_SQL),
+    (observations.monthly_indicator_summary, observations.MONTHLY_SUMMARY_SQL),
 ]
 
 
