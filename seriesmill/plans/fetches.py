@@ -305,3 +305,73 @@ def series_freshness(spark: SparkSession, tables: str) -> DataFrame:
     return reports.series_freshness(
         obs.catalog(spark, tables), obs.unified(spark, tables), obs.versions(spark, tables), accepted
     )
+
+
+# -- DuckDB statements over fetched exchange-rate elements ------------------------------
+
+_BCB_ELEMENTS_CTE = r"""
+resp AS (
+  SELECT DISTINCT ON (a.response_id) a.response_id, a.series_id, a.requested_at, a.http_status, a.body,
+         c.fonte AS cat_fonte, c.indicador AS cat_indicador
+  FROM api_responses a LEFT JOIN series_catalog c USING (series_id)
+),
+arr AS (
+  SELECT response_id, series_id, requested_at, cat_indicador, json_extract(body, '$[*]') AS els
+  FROM resp
+  WHERE cat_fonte = 'bcb' AND http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+),
+el AS (
+  SELECT response_id, series_id, requested_at, cat_indicador,
+         unnest(els) AS e, unnest(generate_series(0, len(els) - 1)) AS item_index
+  FROM arr
+),
+txt AS (
+  SELECT response_id, series_id, requested_at, cat_indicador, item_index,
+         json_extract_string(e, '$.data') AS d_text,
+         regexp_replace(json_extract_string(e, '$.valor'), '^\s+|\s+$', '', 'g') AS v_text
+  FROM el WHERE json_type(e) = 'OBJECT'
+),
+readable AS (
+  SELECT response_id, series_id, requested_at, cat_indicador, item_index,
+    CASE WHEN regexp_full_match(d_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(d_text, '%d/%m/%Y') AS DATE) END AS data_ref,
+    CASE WHEN regexp_full_match(v_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(v_text AS DOUBLE) END AS v
+  FROM txt
+)"""
+
+# DuckDB statement of observation_revisions.
+REVISED_RATES_SQL = "WITH" + _BCB_ELEMENTS_CTE + """
+SELECT series_id, data_ref, count(DISTINCT v) AS n_values,
+       arg_min(v, (requested_at, response_id, item_index)) AS first_valor,
+       arg_max(v, (requested_at, response_id, item_index)) AS last_valor
+FROM readable WHERE data_ref IS NOT NULL AND v IS NOT NULL
+GROUP BY series_id, data_ref HAVING count(DISTINCT v) > 1
+"""
+
+# DuckDB statement of fetched_vs_landed, reusing the latest values of the unified table.
+FETCHED_AGAINST_LANDED_SQL = "WITH" + _BCB_ELEMENTS_CTE + """,
+fetched AS (
+  SELECT cat_indicador AS indicador, data_ref, arg_max(v, (requested_at, response_id, item_index)) AS fetched_valor
+  FROM readable WHERE data_ref IS NOT NULL AND v IS NOT NULL
+  GROUP BY cat_indicador, data_ref
+),
+landed AS (
+  SELECT indicador, data_ref, valor AS landed_valor FROM (""" + obs.LATEST_VALUES_SQL + """)
+  WHERE fonte = 'bcb' AND indicador IS NOT NULL AND data_ref IS NOT NULL AND valor IS NOT NULL
+)
+SELECT coalesce(f.indicador, l.indicador) AS indicador, coalesce(f.data_ref, l.data_ref) AS data_ref,
+       f.fetched_valor, l.landed_valor
+FROM fetched f FULL OUTER JOIN landed l ON f.indicador = l.indicador AND f.data_ref = l.data_ref
+WHERE f.fetched_valor IS NULL OR l.landed_valor IS NULL OR f.fetched_valor <> l.landed_valor
+"""
+
+# DuckDB statement of series_freshness.
+SERIES_FRESHNESS_SQL = "WITH" + obs.UNIFIED_ROWS_CTE + """,
+outcomes AS (""" + RESPONSE_OUTCOMES_SQL + """)
+SELECT c.series_id, c.indicador,
+  (SELECT count(*) FROM unified u WHERE u.fonte = c.fonte AND u.indicador = c.indicador) AS n_rows,
+  (SELECT max(data_ref) FROM unified u WHERE u.fonte = c.fonte AND u.indicador = c.indicador) AS last_data_ref,
+  (SELECT max(data_ingestao) FROM unified u WHERE u.fonte = c.fonte AND u.indicador = c.indicador) AS last_ingestao,
+  (SELECT max(a.requested_at) FROM api_responses a JOIN outcomes o USING (response_id)
+    WHERE a.series_id = c.series_id AND o.outcome = 'accepted') AS last_success_at
+FROM series_catalog c
+"""

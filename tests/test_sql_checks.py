@@ -45,6 +45,9 @@ CASES = [
     (observations.observation_first_seen, observations.FIRST_LANDINGS_SQL),
     (observations.observation_value_history, observations.VALUE_VERSIONS_SQL),
     (observations.monthly_indicator_summary, observations.MONTHLY_SUMMARY_SQL),
+    (fetches.observation_revisions, fetches.REVISED_RATES_SQL),
+    (fetches.fetched_vs_landed, fetches.FETCHED_AGAINST_LANDED_SQL),
+    (fetches.series_freshness, fetches.SERIES_FRESHNESS_SQL),
 ]
 
 
