@@ -48,6 +48,8 @@ CASES = [
     (fetches.observation_revisions, fetches.REVISED_RATES_SQL),
     (fetches.fetched_vs_landed, fetches.FETCHED_AGAINST_LANDED_SQL),
     (fetches.series_freshness, fetches.SERIES_FRESHNESS_SQL),
+    (ingest.ingest_bcb, ingest.BCB_LANDED_SQL),
+    (ingest.ingest_eia, ingest.EIA_LANDED_SQL),
 ]
 
 
