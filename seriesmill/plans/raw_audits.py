@@ -15,7 +15,7 @@ from seriesmill.functions.timefmt import utc_instant_from_digits
 from seriesmill.operators import jsonscan
 from seriesmill.operators.records import explode_records
 from seriesmill.plans import observations as obs
-from seriesmill.sources.landings import candidate_name, listed_landings, raw_file_discovery, spread
+from seriesmill.sources.landings import candidate_name, latest_landing_ids, listed_landings, raw_file_discovery, spread
 
 LATE_THRESHOLD_SECONDS = 3600
 
@@ -49,7 +49,7 @@ FROM o
 def raw_file_integrity(spark: SparkSession, tables: str) -> DataFrame:
     """Every landing's fate: ignored_name, replaced, empty, invalid_json or ok with its record counts."""
     land = obs.landings(spark, tables)
-    winners = raw_file_discovery(land).select("snapshot_id", F.lit(True).alias("listed"))
+    winners = latest_landing_ids(land).select("snapshot_id", F.lit(True).alias("listed"))
     df = spread(land, "snapshot_id").join(winners, "snapshot_id", "left")
     as_text = F.from_json("content", "array<string>")
     as_maps = F.from_json("content", RECORDS_SCHEMA)

@@ -101,15 +101,25 @@ def raw_file_discovery(landings: DataFrame) -> DataFrame:
     )
 
 
+def latest_landing_ids(landings: DataFrame) -> DataFrame:
+    """``snapshot_id`` of every file :func:`raw_file_discovery` lists, reading no content."""
+    return (
+        landings.where(candidate_name(F.col("file_name")))
+        .groupBy("folder", "file_name")
+        .agg(F.max(F.struct("written_at", "snapshot_id")).alias("w"))
+        .select(F.col("w.snapshot_id").alias("snapshot_id"))
+    )
+
+
 def listed_landings(landings: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Landings (with content) of the files :func:`raw_file_discovery` lists.
 
-    The listing holds one id per file; the planner joins it by broadcast when
-    it is small and by a shuffle on ``snapshot_id`` otherwise. The costly JSON
-    parse that follows then runs file by file across the cluster (see
-    :func:`spread`).
+    The listing holds one id per file and is computed without reading the
+    content column; the planner joins it by broadcast when it is small and by
+    a shuffle on ``snapshot_id`` otherwise. The costly JSON parse that follows
+    then runs file by file across the cluster (see :func:`spread`).
     """
-    listing = raw_file_discovery(landings).select("snapshot_id")
+    listing = latest_landing_ids(landings)
     return spread(landings, "snapshot_id", parallelism).join(listing, "snapshot_id", "left_semi")
 
 
