@@ -130,7 +130,7 @@ WHERE name_time IS NOT NULL AND floor((epoch_us(written_at) - epoch_us(name_time
 def absent_key_defaults(spark: SparkSession, tables: str) -> DataFrame:
     """Per folder with listed files: records whose fonte / indicador keys are absent versus explicitly null."""
     land = obs.landings(spark, tables)
-    folders = raw_file_discovery(land).select("folder").distinct()
+    folders = raw_file_discovery(land, flag_empty=False).select("folder").distinct()
     r = explode_records(listed_landings(land), on_invalid="fail")
     rec = F.col("record")
 
@@ -155,7 +155,7 @@ def absent_key_defaults(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_snapshots(spark: SparkSession, tables: str, threshold_seconds: int = LATE_THRESHOLD_SECONDS) -> DataFrame:
     """Listed files named ``<dataset>_<yyyyMMddHHmmss>.json`` that landed over the threshold after that time."""
-    listed = raw_file_discovery(obs.landings(spark, tables))
+    listed = raw_file_discovery(obs.landings(spark, tables), flag_empty=False)
     dataset = F.substring_index("folder", "/", -1)
     name_re = r"^(.*)_([0-9]{14})\.json$"
     prefix = F.regexp_extract(F.col("file_name"), name_re, 1)

@@ -70,34 +70,30 @@ def candidate_name(file_name: Column) -> Column:
     return file_name.endswith(".json") & ~file_name.contains("/")
 
 
-def raw_file_discovery(landings: DataFrame) -> DataFrame:
+def raw_file_discovery(landings: DataFrame, flag_empty: bool = True) -> DataFrame:
     """The raw files a refinement run reads.
 
     Candidates are lower-case ``.json`` names directly in their folder. A name
     that landed more than once exists only as its latest landing (latest
     ``written_at``, then larger ``snapshot_id``). This is a plain aggregation on
     (folder, file_name) with map-side partial aggregation, so a hot name never
-    lands in one task; the content is read only to flag empty files.
+    lands in one task. The content is read only to flag empty files, and not
+    at all with ``flag_empty=False`` (then ``is_empty`` is left out).
     """
+    fields = [F.col("written_at"), F.col("snapshot_id")]
+    if flag_empty:
+        fields.append((F.length("content") == 0).alias("is_empty"))
     latest = (
         landings.where(candidate_name(F.col("file_name")))
         .groupBy("folder", "file_name")
-        .agg(
-            F.max(
-                F.struct(
-                    F.col("written_at"),
-                    F.col("snapshot_id"),
-                    (F.length("content") == 0).alias("is_empty"),
-                )
-            ).alias("w")
-        )
+        .agg(F.max(F.struct(*fields)).alias("w"))
     )
     return latest.select(
         "folder",
         "file_name",
         F.col("w.snapshot_id").alias("snapshot_id"),
         F.col("w.written_at").alias("written_at"),
-        F.col("w.is_empty").alias("is_empty"),
+        *([F.col("w.is_empty").alias("is_empty")] if flag_empty else []),
     )
 
 
