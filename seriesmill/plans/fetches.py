@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from seriesmill import lake
 from seriesmill.functions.parsing import parse_decimal_comma, parse_dmy_date, parse_plain_decimal
 from seriesmill.functions.timefmt import utc_date
 from seriesmill.operators import observation_reports as reports
@@ -96,9 +97,18 @@ def fetch_failures(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def ingested_rows_per_run(spark: SparkSession, tables: str) -> DataFrame:
+def staged_responses(spark: SparkSession, tables: str) -> DataFrame:
+    """The deduplicated fetch log written once to the shared work root and read back.
+
+    For jobs that read the log several times (outcomes plus every provider's
+    flattening): the bodies are shuffled once instead of once per use.
+    """
+    return lake.checkpointed(distinct_responses(spark, tables), lake.new_run_folder(spark, "responses"))
+
+
+def ingested_rows_per_run(spark: SparkSession, tables: str, d: DataFrame | None = None) -> DataFrame:
     """(run_id, fonte, n_rows) landed by each provider's ingestion."""
-    d = distinct_responses(spark, tables)
+    d = d if d is not None else distinct_responses(spark, tables)
     r = runs(spark, tables)
     parts = [
         payloads.flatten_bcb(d, r).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("fonte", F.lit("bcb")),
@@ -110,12 +120,13 @@ def ingested_rows_per_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Per ingestion run: responses, failed fetches, whether it landed and the records it landed."""
-    o = outcomes(spark, tables)
+    d = staged_responses(spark, tables)
+    o = payloads.envelope_outcomes(d)
     per_run = o.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count(F.when(F.col("outcome").isin("fetch_error", "invalid_json"), F.lit(1))).alias("n_failed"),
     )
-    rows = ingested_rows_per_run(spark, tables)
+    rows = ingested_rows_per_run(spark, tables, d)
     landed = (F.col("n_responses") > 0) & (F.col("n_failed") == 0)
     return (
         runs(spark, tables)
