@@ -50,6 +50,8 @@ CASES = [
     (fetches.series_freshness, fetches.SERIES_FRESHNESS_SQL),
     (ingest.ingest_bcb, ingest.BCB_LANDED_SQL),
     (ingest.ingest_eia, ingest.EIA_LANDED_SQL),
+    (ingest.ingest_ibge, ingest.IBGE_LANDED_SQL),
+    (fetches.run_outcomes, ingest.RUN_OUTCOMES_SQL),
 ]
 
 
