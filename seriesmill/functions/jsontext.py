@@ -51,8 +51,14 @@ def map_last(m: Column, key: str) -> Column:
 
 
 def is_valid_json(text: Column) -> Column:
-    """True when the text parses as one JSON value."""
-    return F.get_json_object(text, "$").isNotNull() | (F.trim(text) == F.lit("null"))
+    """True when the whole text is one JSON value.
+
+    Spark's parser stops after the first value. Put into an array before an
+    empty one, a text with anything else in it breaks the array or its length.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<string>", strict)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
 def json_kind_native(text: Column) -> Column:

@@ -17,7 +17,7 @@ PLAIN_DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DMY_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Leading and trailing white space, as Python's float() and str.strip() see it.
-EDGE_SPACE_REGEX = r"^\s+|\s+$"
+EDGE_SPACE_REGEX = r"(?U)^\s+|\s+$"
 
 
 def _col(c: Column | str) -> Column:

@@ -48,6 +48,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def table_as_source(tables: str, name: str) -> str:
+    """A path pattern for streaming a table, be it one Parquet file or a folder of part files.
+
+    A stream can't start from a single file; a pattern makes either layout a listing.
+    """
+    return f"{tables.rstrip('/')}/{name}.parque[t]"
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.jsontext import RECORDS_SCHEMA, dedup_last
+from seriesmill.functions.jsontext import RECORDS_SCHEMA, dedup_last, is_valid_json
 
 RECORD_COLUMNS = ["snapshot_id", "folder", "file_name", "written_at", "item_index", "record"]
 
@@ -16,7 +16,7 @@ def parsed_records(landings: DataFrame) -> DataFrame:
     Empty content is a valid file with no records. Anything that does not parse
     as a JSON array of objects has ``is_valid`` false and null ``records``.
     """
-    parsed = F.from_json(F.col("content"), RECORDS_SCHEMA)
+    parsed = F.when(is_valid_json(F.col("content")), F.from_json(F.col("content"), RECORDS_SCHEMA))
     empty = F.length("content") == 0
     return landings.select(
         "snapshot_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import lake
-from seriesmill.functions.jsontext import RECORDS_SCHEMA, map_has, map_last
+from seriesmill.functions.jsontext import RECORDS_SCHEMA, is_valid_json, map_has, map_last
 from seriesmill.functions.timefmt import utc_instant_from_digits
 from seriesmill.operators import jsonscan
 from seriesmill.operators.records import explode_records
@@ -59,7 +59,7 @@ def raw_file_integrity(spark: SparkSession, tables: str) -> DataFrame:
         F.when(~candidate_name(F.col("file_name")), "ignored_name")
         .when(F.col("listed").isNull(), "replaced")
         .when(F.length("content") == 0, "empty")
-        .when(as_text.isNull(), "invalid_json")
+        .when(as_text.isNull() | ~is_valid_json(F.col("content")), "invalid_json")
         .otherwise("ok")
     )
     return df.select(

@@ -100,7 +100,11 @@ def refine(
     write_unified: bool = True,
     extra_records: DataFrame | None = None,
 ) -> RefineResult:
-    """Run raw -> bronze -> unified over ``landings`` (and ``extra_records``) into ``lake_root``."""
+    """Run raw -> bronze -> unified over ``landings`` (and ``extra_records``) into ``lake_root``.
+
+    Only the folders of ``sources`` are read: a broken file elsewhere stops nothing.
+    """
+    landings = landings.where(F.col("folder").isin([p.folder for p in PROVIDERS if p.fonte in sources]))
     staging = lake.new_run_folder(spark, "refine-staging")
     records = stage_records(landings, staging, extra_records)
     counts = {r["fonte"]: int(r["n_rows"]) for r in source_row_counts(records).collect()}

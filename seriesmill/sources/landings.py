@@ -120,18 +120,9 @@ def listed_landings(landings: DataFrame, parallelism: int | None = None) -> Data
 
 
 def spread(df: DataFrame, key: str, parallelism: int | None = None) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` when it arrives in fewer partitions than the cluster has cores.
-
-    A large table already comes in many file splits and is left as it is, so
-    its content is not shuffled just for balance; a small one (a few row
-    groups) is spread so that per-row work does not run in one task.
-    """
-    n = parallelism or default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, key)
+    """``df`` hash-partitioned on ``key``, so that per-row work is even whatever files it came in."""
+    return df.repartition(parallelism or default_parallelism(df.sparkSession), key)
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

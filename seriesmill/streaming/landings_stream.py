@@ -106,7 +106,7 @@ def read_stream_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def macro_indicators_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the landing log into a fresh unified table and return the table once caught up."""
     paths = StreamPaths(lake.new_run_folder(spark, "macro_indicators_stream"))
-    queries = run_landing_stream(spark, tables, paths, file_glob="raw_snapshots.parquet")
+    queries = run_landing_stream(spark, lake.table_as_source(tables, "raw_snapshots"), paths)
     for q in queries:
         q.awaitTermination()
     return read_stream_table(spark, paths).select("data_ref", "valor", "indicador", "fonte", "ano", "mes")

@@ -127,6 +127,6 @@ def run_merge_stream(
 
 def latest_observations_merge(spark: SparkSession, tables: str) -> DataFrame:
     root = lake.new_run_folder(spark, "latest_observations_merge")
-    q = run_merge_stream(spark, tables, root, file_glob="raw_snapshots.parquet")
+    q = run_merge_stream(spark, lake.table_as_source(tables, "raw_snapshots"), root)
     q.awaitTermination()
     return LatestTable(spark, root).read()

@@ -50,9 +50,11 @@ def _run_to_table(df: DataFrame, root: str, name: str) -> str:
 def responses_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Each response once, without its body but with the body's length."""
     root = lake.new_run_folder(spark, "responses_stream_dedup")
-    out = unique_responses(read_response_stream(spark, tables, "api_responses.parquet")).select(
+    # The length replaces the body before rows are shuffled.
+    measured = read_response_stream(spark, lake.table_as_source(tables, "api_responses")).select(
         *DEDUP_COLUMNS, F.length("body").cast("int").alias("body_length")
     )
+    out = unique_responses(measured)
     path = _run_to_table(out, root, "responses")
     return spark.read.schema(out.schema).parquet(path)
 
@@ -70,6 +72,6 @@ def ingest_responses_stream(spark: SparkSession, tables: str) -> DataFrame:
     root = lake.new_run_folder(spark, "ingest_responses_stream")
     catalog = spark.read.parquet(f"{tables}/series_catalog.parquet")
     runs = spark.read.parquet(f"{tables}/ingest_runs.parquet")
-    rows = landed_response_rows(read_response_stream(spark, tables, "api_responses.parquet"), catalog, runs)
+    rows = landed_response_rows(read_response_stream(spark, lake.table_as_source(tables, "api_responses")), catalog, runs)
     path = _run_to_table(rows, root, "landed")
     return spark.read.schema(rows.schema).parquet(path)
