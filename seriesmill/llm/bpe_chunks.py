@@ -28,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CUT_BITS = 8  # a cut every 256 bytes on average
 CACHED_CHUNKS = 32 << 20  # bytes of memory, about
-CACHED_WORDS = 180 << 20
+CACHED_WORDS = 120 << 20
+TEXT_AT_ONCE = 1 << 20  # characters whose chunks are laid out at a time
 MARK = "\x01"  # stands alone between words that are encoded together
 TOGETHER = 100
 
@@ -107,6 +108,15 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         """Per text: its ids as little-endian unsigned 32-bit integers, and the decoded text."""
+        coded, start, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text or "")
+            if size >= TEXT_AT_ONCE or i == len(texts) - 1:
+                coded += self._encode(texts[start : i + 1])
+                start, size = i + 1, 0
+        return coded
+
+    def _encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         if self.word_bytes > CACHED_WORDS:
             self.words, self.word_bytes = {}, 0
         if self.chunk_bytes > CACHED_CHUNKS:
