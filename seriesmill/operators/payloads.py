@@ -83,7 +83,14 @@ def fetch_ok(df: DataFrame) -> Column:
     return F.coalesce(F.col("http_status") == 200, F.lit(False))
 
 
+def with_validity(df: DataFrame) -> DataFrame:
+    """Adds ``body_is_json``, for tables that are staged and then checked several times."""
+    return df.withColumn("body_is_json", body_valid(df))
+
+
 def body_valid(df: DataFrame) -> Column:
+    if "body_is_json" in df.columns:
+        return F.col("body_is_json")
     return F.col("body").isNotNull() & F.coalesce(is_valid_json(F.col("body")), F.lit(False))
 
 

@@ -3,21 +3,25 @@
 A snapshot is one run's records for one provider, named
 ``<dataset>_<yyyyMMddHHmmss>.json`` from the run clock in UTC. A JSON array
 file cannot be written in parallel, so the sink writes each snapshot as a
-folder of JSON Lines parts,
-``<raw>/<fonte>/<dataset>/_snapshots/snapshot=<name>/``, all snapshots of a
-batch in one Spark job. The ``_snapshots`` folder is hidden from readers of
-the array files next to it. Records are rendered with ``to_json``: UTF-8,
-non-ASCII unescaped, explicit nulls kept.
+folder of JSON Lines parts, all snapshots of a landing in one Spark job:
+``<raw>/<fonte>/<dataset>/_snapshots/landing=<id>/snapshot=<name>/``. The
+``_snapshots`` folder is hidden from readers of the array files next to it.
+Records are rendered with ``to_json``: UTF-8, non-ASCII unescaped, explicit
+nulls kept.
+
+A manifest (``_landed``) says which runs have landed, under which name and in
+which landing. It is written last and readers follow it, so what a failed
+landing left behind is never read, and landing again writes each run once.
 
 Names are never reused. A run whose name is already taken (by an earlier
 landing or by another run of the batch in the same second) gets
-``<dataset>_<stamp>_<run_id>.json``; a manifest (``_landed``, ignored by
-readers of the raw folders) records which runs have landed, so landing a run
-again writes nothing.
+``<dataset>_<stamp>_<run_id>.json``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -26,7 +30,7 @@ from seriesmill import lake
 from seriesmill.functions.timefmt import snapshot_stamp
 from seriesmill.specs import PROVIDER_BY_FONTE
 
-MANIFEST_DDL = "run_id bigint, fonte string, snapshot string"
+MANIFEST_DDL = "run_id bigint, fonte string, snapshot string, landing string"
 
 
 def manifest_path(raw_root: str) -> str:
@@ -40,14 +44,22 @@ def read_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.schema(MANIFEST_DDL).parquet(path)
 
 
+def mark_landed(names: DataFrame, raw_root: str, fonte: str, landing: str) -> None:
+    """Add the runs of a finished landing to the manifest, which makes their snapshots visible."""
+    entries = names.select("run_id", F.lit(fonte).alias("fonte"), "snapshot", F.lit(landing).alias("landing"))
+    entries.write.mode("append").parquet(manifest_path(raw_root))
+
+
 def snapshots_path(raw_root: str, fonte: str) -> str:
     return f"{raw_root.rstrip('/')}/{PROVIDER_BY_FONTE[fonte].folder}/_snapshots"
 
 
-def array_file_names(spark: SparkSession, raw_root: str, fonte: str) -> list[str]:
-    """Names of the array files directly in a provider folder (landed by other writers)."""
-    p = PROVIDER_BY_FONTE[fonte]
-    return [n for n in lake.list_children(spark, f"{raw_root.rstrip('/')}/{p.folder}") if not n.startswith("_")]
+def array_file_names(spark: SparkSession, raw_root: str, fonte: str) -> DataFrame:
+    """``name`` of each array file directly in a provider folder (landed by other writers); no content is read."""
+    folder = f"{raw_root.rstrip('/')}/{PROVIDER_BY_FONTE[fonte].folder}"
+    if not lake.path_exists(spark, folder):
+        return spark.createDataFrame([], "name string")
+    return spark.read.format("binaryFile").load(folder).select(F.substring_index("path", "/", -1).alias("name"))
 
 
 def snapshot_names(spark: SparkSession, runs: DataFrame, raw_root: str, fonte: str) -> DataFrame:
@@ -55,14 +67,13 @@ def snapshot_names(spark: SparkSession, runs: DataFrame, raw_root: str, fonte: s
 
     A name is taken by an array file in the folder, by a snapshot in the
     manifest, or by an earlier run (smaller ``run_id``) with the same name in
-    this batch; such a run gets ``<dataset>_<stamp>_<run_id>.json``.
+    this batch; such a run gets ``<dataset>_<stamp>_<run_id>.json``. A run
+    without a clock has no stamp in its name.
     """
-    p = PROVIDER_BY_FONTE[fonte]
-    base = F.concat(F.lit(p.dataset + "_"), snapshot_stamp("started_at"))
+    base = F.concat_ws("_", F.lit(PROVIDER_BY_FONTE[fonte].dataset), snapshot_stamp("started_at"))
     named = runs.select("run_id", base.alias("base"))
-    files = spark.createDataFrame([(n,) for n in array_file_names(spark, raw_root, fonte)], "name string")
     landed = read_manifest(spark, raw_root).where(F.col("fonte") == fonte).select(F.col("snapshot").alias("name"))
-    taken = files.unionByName(landed).distinct().withColumn("taken", F.lit(True))
+    taken = array_file_names(spark, raw_root, fonte).unionByName(landed).distinct().withColumn("taken", F.lit(True))
     rank = F.row_number().over(Window.partitionBy("base").orderBy("run_id"))
     named = named.withColumn("rank", rank).withColumn("name", F.concat("base", F.lit(".json"))).join(taken, "name", "left")
     unique = (F.col("rank") == 1) & F.col("taken").isNull()
@@ -79,42 +90,48 @@ def write_snapshots(
 ) -> DataFrame:
     """Land ``records`` (rows with ``run_id``) as one snapshot per run of ``fonte``.
 
-    ``runs`` gives the provider's run clocks (``run_id``, ``started_at``);
-    ``record`` is the JSON text written as each line. Runs already in the
-    manifest are skipped. Returns the (run_id, snapshot) pairs of the runs
-    that landed rows. ``records`` should be staged (read from files), as it
-    is read twice.
+    ``runs`` gives the run clocks (``run_id``, ``started_at``); ``record`` is
+    the JSON text written as each line. Runs already in the manifest are
+    skipped. Returns the (run_id, snapshot) pairs that this landing wrote.
+    ``records`` should be staged (read from files), as it is read twice.
     """
     landed_runs = read_manifest(spark, raw_root).where(F.col("fonte") == fonte).select("run_id")
+    clocks = runs.groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    new_runs = records.select("run_id").distinct().join(landed_runs, "run_id", "left_anti").join(clocks, "run_id", "left")
     names = lake.checkpointed(
-        snapshot_names(spark, runs.join(landed_runs, "run_id", "left_anti"), raw_root, fonte),
-        lake.new_run_folder(spark, "snapshot-names"),
+        snapshot_names(spark, new_runs, raw_root, fonte), lake.new_run_folder(spark, "snapshot-names")
     )
+    landing = uuid.uuid4().hex
     lines = records.join(names, "run_id").select("snapshot", record.alias("value"))
     # About one writer per snapshot, so snapshot folders hold few files;
     # adaptive execution splits a snapshot too large for one task.
-    lines.hint("rebalance", "snapshot").write.mode("append").partitionBy("snapshot").text(snapshots_path(raw_root, fonte))
-    written = names.join(records.select("run_id").distinct(), "run_id", "left_semi")
-    written.select("run_id", F.lit(fonte).alias("fonte"), "snapshot").write.mode("append").parquet(manifest_path(raw_root))
-    return written
+    lines.hint("rebalance", "snapshot").write.partitionBy("snapshot").text(
+        f"{snapshots_path(raw_root, fonte)}/landing={landing}"
+    )
+    mark_landed(names, raw_root, fonte, landing)
+    return names
 
 
 def read_snapshots(spark: SparkSession, raw_root: str, fonte: str) -> DataFrame:
-    """Lines of every snapshot folder of a provider as (snapshot, line, written_at)."""
+    """Lines of every landed snapshot of a provider as (run_id, snapshot, line, written_at)."""
     target = snapshots_path(raw_root, fonte)
     if not lake.path_exists(spark, target):
-        return spark.createDataFrame([], "snapshot string, line string, written_at timestamp")
-    # The snapshot name is the snapshot=<name> folder of each part file (names
-    # use only letters, digits, '_' and '.', so no path escaping applies).
-    return (
+        return spark.createDataFrame([], "run_id bigint, snapshot string, line string, written_at timestamp")
+    # Landing and snapshot are folders of each part file (their names use only
+    # letters, digits, '_' and '.', so no path escaping applies).
+    place = r"/landing=([^/]+)/snapshot=([^/]+)/[^/]+$"
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
         .text(target)
         .select(
-            F.regexp_extract(F.col("_metadata.file_path"), r"/snapshot=([^/]+)/[^/]+$", 1).alias("snapshot"),
+            F.regexp_extract(F.col("_metadata.file_path"), place, 1).alias("landing"),
+            F.regexp_extract(F.col("_metadata.file_path"), place, 2).alias("snapshot"),
             F.col("value").alias("line"),
             F.col("_metadata.file_modification_time").alias("written_at"),
         )
     )
+    landed = read_manifest(spark, raw_root).where(F.col("fonte") == fonte).drop("fonte")
+    return lines.join(landed, ["landing", "snapshot"]).select("run_id", "snapshot", "line", "written_at")
 
 
 def read_snapshot_records(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import lake
-from seriesmill.functions.jsontext import RECORDS_SCHEMA, is_valid_json, map_has, map_last
+from seriesmill.functions.jsontext import RECORDS_SCHEMA, is_valid_json, json_kind_native, map_has, map_last
 from seriesmill.functions.timefmt import utc_instant_from_digits
 from seriesmill.operators import jsonscan
 from seriesmill.operators.records import explode_records
@@ -256,5 +256,5 @@ def raw_records_compaction(spark: SparkSession, tables: str) -> DataFrame:
 
 def skipped_invalid_files(spark: SparkSession, tables: str) -> DataFrame:
     """Listed non-empty files that compaction skips because they are not a JSON array."""
-    parsed = F.from_json("content", "array<string>")
-    return _listed_nonempty(spark, tables).where(parsed.isNull()).select("snapshot_id", "folder", "file_name")
+    array = is_valid_json(F.col("content")) & (json_kind_native(F.col("content")) == "array")
+    return _listed_nonempty(spark, tables).where(~array).select("snapshot_id", "folder", "file_name")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from seriesmill.operators import payloads
 from seriesmill.plans import ingest
-from seriesmill.sources.http import MissingCredential, ReplayTransport, fetch, require_credential
+from seriesmill.plans.refine import read_silver, refine_raw_root
+from seriesmill.sources.http import HttpTransport, MissingCredential, ReplayTransport, fetch, require_credential
 
 
 def test_fetch_replays_every_request_and_feeds_flattening(spark):
@@ -39,3 +40,24 @@ def test_missing_key_raises_before_fetching():
         require_credential({"eia", "bcb"}, {"eia"}, {})
     require_credential({"bcb"}, {"eia"}, {})
     require_credential({"eia"}, {"eia"}, {"eia": ("api_key", "k")})
+
+
+def test_a_replayed_fetch_lands_and_refines_for_every_provider(spark, scratch):
+    bodies = {
+        "bcb": '[{"data": "02/01/2024", "valor": "5.1"}]',
+        "ibge": '[{"resultados": [{"series": [{"serie": {"202401": "0,42"}}]}]}]',
+        "eia": '{"response": {"data": [{"period": "2024-01-05", "value": 80.5}]}}',
+    }
+    folder, raw = data_dir("sf0.001"), f"{scratch}/raw"
+    plan = ingest.planned_requests(spark, folder).select("fonte", "request_url").distinct().collect()
+    transport = ReplayTransport({r["request_url"]: (200, bodies[r["fonte"]]) for r in plan})
+    landed = ingest.fetch_and_land(spark, folder, raw, transport, partitions=4).rows
+    assert {r["fonte"] for r in landed.select("fonte").distinct().collect()} == set(bodies)
+    silver = read_silver(spark, refine_raw_root(spark, raw, f"{scratch}/lake").silver_path)
+    assert silver.where("valor is not null").count() == landed.count()
+    assert ingest.fetch_and_land(spark, folder, raw, transport, partitions=4).rows.count() == 0
+
+
+def test_the_daily_job_checks_for_a_key_first(spark, scratch):
+    with pytest.raises(MissingCredential):
+        ingest.fetch_and_land(spark, f"{scratch}/no-tables", scratch, HttpTransport(), partitions=1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.jsontext import is_valid_json
 from seriesmill.functions.parsing import parse_plain_decimal
+from seriesmill.plans import raw_audits
 from seriesmill.plans.refine import refine
 from seriesmill.specs import LANDINGS_SCHEMA
 from seriesmill.streaming import landings_stream, latest_merge, responses_stream
@@ -63,3 +64,12 @@ def test_broken_files_elsewhere_stop_nothing(spark, scratch):
 def test_any_white_space_around_numbers_is_ignored(spark):
     row = spark.createDataFrame([(" 5.1 ",)], "t string").select(parse_plain_decimal("t")).first()
     assert row[0] == 5.1
+
+
+def test_compaction_counts_every_file_it_skips(spark, scratch):
+    # Made up: deliberately broken texts next to sound ones.
+    texts = ['[{"a":1}]', "[]", '[{"a":1}] junk', "[NaN]", "{}", "[{'a':1}]"]
+    landings = _landing(spark, *[("bcb/cambio", t) for t in texts])
+    landings.write.parquet(f"{scratch}/raw_snapshots.parquet")
+    assert raw_audits.compact_records(spark, scratch).count() == 1
+    assert {r["snapshot_id"] for r in raw_audits.skipped_invalid_files(spark, scratch).collect()} == {2, 3, 4, 5}

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 import model
 from seriesmill import lake
+from seriesmill.operators import snapshots
 from seriesmill.operators.snapshots import write_snapshots
 from seriesmill.plans import ingest
 from seriesmill.sources.landings import read_landings
@@ -103,14 +105,31 @@ def test_responses_stream_dedup_across_restart(spark, scratch):
     assert model.spark_rows(got) == model.multiset(want.values())
 
 
-def test_snapshot_sink_round_trip_and_no_relanding(spark, scratch):
-    folder = data_dir("sf0.001")
-    raw = f"{scratch}/raw"
-    staged = ingest.land_all(spark, folder, raw).rows
-    back = ingest.read_landed_rows(spark, raw)
-    assert model.spark_rows(back) == model.spark_rows(staged)
-    ingest.land_all(spark, folder, raw)
-    assert ingest.read_landed_rows(spark, raw).count() == staged.count()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_snapshot_sink_round_trip_and_no_relanding(spark, scratch, scale):
+    folder, raw = data_dir(scale), f"{scratch}/raw"
+    landed = model.spark_rows(ingest.land_all(spark, folder, raw).rows)
+    assert landed and model.spark_rows(ingest.read_landed_rows(spark, raw)) == landed
+    again = ingest.land_all(spark, folder, raw)
+    assert again.rows.count() == 0
+    assert {r["n_rows"] for f in ("bcb", "ibge", "eia") for r in ingest.run_report(spark, again, f).collect()} == {0}
+    assert model.spark_rows(ingest.read_landed_rows(spark, raw)) == landed
+
+
+def test_landing_again_after_a_failure_lands_each_run_once(spark, scratch, monkeypatch):
+    folder, raw = data_dir("sf0.001"), f"{scratch}/raw"
+
+    def fail(*_):
+        raise OSError("stopped before the manifest was written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(snapshots, "mark_landed", fail)
+        with pytest.raises(OSError):
+            ingest.land_all(spark, folder, raw, providers=("eia",))
+    assert ingest.read_landed_rows(spark, raw).count() == 0
+    landed = ingest.land_all(spark, folder, raw, providers=("eia",)).rows
+    assert landed.count() > 0
+    assert model.spark_rows(ingest.read_landed_rows(spark, raw)) == model.spark_rows(landed)
 
 
 def test_sink_keeps_nulls_and_non_ascii_and_never_reuses_names(spark, scratch):
@@ -119,7 +138,7 @@ def test_sink_keeps_nulls_and_non_ascii_and_never_reuses_names(spark, scratch):
     # Made-up landed rows; the first carries an extra key with non-ASCII text.
     rows = spark.createDataFrame(
         [
-            (1, "bcb", "câmbio_teste", "02/01/2024", None, None, "x", {"nota": "revisão"}),
+            (1, "bcb", "câmbio_teste", "02/01/2024", None, None, "x", {"nota": "revisão", "run_id": "own"}),
             (2, "bcb", "b", "03/01/2024", "5,1", None, "y", None),
         ],
         "run_id bigint, fonte string, indicador string, data_text string, valor_text string, valor double, "
@@ -130,6 +149,7 @@ def test_sink_keeps_nulls_and_non_ascii_and_never_reuses_names(spark, scratch):
     assert names[1] == "cambio_20240301080000.json" and names[2] != names[1]
     text = "".join(r["value"] for r in spark.read.text(f"{raw}/bcb/cambio/_snapshots").collect())
     assert "câmbio_teste" in text and '"valor":null' in text and '"nota":"revisão"' in text
+    assert text.count('"run_id"') == 1  # the payload's own key
     assert model.spark_rows(ingest.read_landed_rows(spark, raw)) == model.spark_rows(rows.drop("extras"))
     assert lake.path_exists(spark, f"{raw}/_landed")
 
