@@ -41,7 +41,6 @@ BLOCK_CHARACTERS = 4 << 20
 CACHED_WORDS = 500_000
 END = np.uint64(0x9E3779B97F4A7C15)
 BUCKETS = 20  # of context frequency, by powers of two
-WEIGHT_BLOCKS = 16  # blocks that the mixture weights are learned on, at most
 ROUNDS = 30
 
 
@@ -223,8 +222,7 @@ def log_probabilities(docs: DataFrame, learned: Column) -> DataFrame:
     )
     per_block = answers.groupBy("block").agg(ordered(0).alias("words"), ordered(1).alias("pairs"))
     whole = blocks.join(per_block, "block")
-    some = [r["block"] for r in blocks.select("block").orderBy("block").limit(WEIGHT_BLOCKS).collect()]
-    mixture = Mixture(mixture.total, mixture.distinct, _learned_weights(mixture, whole.where(F.col("block").isin(some))))
+    mixture = Mixture(mixture.total, mixture.distinct, _learned_weights(mixture, whole))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
