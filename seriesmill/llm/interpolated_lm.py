@@ -8,8 +8,8 @@ counts without itself.
 
 The count table grows with the corpus, so it is never sent whole to a task:
 
-1. Documents are packed into blocks. Each block lists its distinct words and
-   bigrams, with their counts in training documents, split by hash into shares.
+1. Documents are packed into blocks of word hashes, which later steps read
+   instead of the texts. Each block lists its distinct words and bigrams, with their counts in training documents, split by hash into shares.
 2. All lists of one share meet in one task, which adds up the counts and answers
    every block with the totals of its entries.
 3. A block and its answers meet, and its documents are scored.
@@ -42,6 +42,7 @@ CACHED_WORDS = 500_000
 END = np.uint64(0x9E3779B97F4A7C15)
 BUCKETS = 20  # of context frequency, by powers of two
 ROUNDS = 30
+BLOCK_DDL = "block string, ids array<long>, learned array<boolean>, lengths array<int>, words binary"
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,10 @@ def tokens(text: str | None, hashes: _Hashes) -> np.ndarray:
 
 
 def _bigrams(words: np.ndarray) -> np.ndarray:
-    """One key for each word and the word before it; other than every word's own."""
+    """One key for each word and the word before it; other than every word's own.
+
+    Texts may follow one another: each begins after the end of the one before.
+    """
     before = np.concatenate([[END], words[:-1]])
     key = (before * np.uint64(0xC2B2AE3D27D4EB4F)) ^ words
     key = (key ^ (key >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
@@ -75,17 +79,27 @@ def _bigrams(words: np.ndarray) -> np.ndarray:
 
 
 def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents as blocks of bounded size, one row each."""
+    """Documents as blocks of bounded size, one row each, with the word hashes of all texts in a row."""
 
     def block(rows: list) -> pd.DataFrame:
-        ids, learned, texts = zip(*rows, strict=True)
-        return pd.DataFrame({"block": [uuid.uuid4().hex], "ids": [list(ids)], "learned": [list(learned)], "texts": [list(texts)]})
-
-    rows, size = [], 0
+        ids, learned, found = zip(*rows, strict=True)
+        return pd.DataFrame(
+            {
+                "block": [uuid.uuid4().hex],
+                "ids": [list(ids)],
+                "learned": [list(learned)],
+                "lengths": [[len(w) for w in found]],
+                "words": [np.concatenate(found).tobytes()],
+            }
+        )
+
+    rows, size, hashes = [], 0, _Hashes()
     for batch in batches:
-        for row in batch.itertuples(index=False, name=None):
-            rows.append((None if pd.isna(row[0]) else int(row[0]), bool(row[1]), row[2]))
-            size += len(row[2] or "") + 16
+        for doc_id, learned, text in batch.itertuples(index=False, name=None):
+            if len(hashes) > CACHED_WORDS:
+                hashes.clear()
+            rows.append((None if pd.isna(doc_id) else int(doc_id), bool(learned), tokens(text, hashes)))
+            size += len(text or "") + 16
             if size >= BLOCK_CHARACTERS:
                 yield block(rows)
                 rows, size = [], 0
@@ -93,27 +107,17 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield block(rows)
 
 
-def _entries(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Words of each text, and the sorted distinct word and bigram keys of all."""
-    hashes, found = _Hashes(), []
-    for text in texts:
-        if len(hashes) > CACHED_WORDS:
-            hashes.clear()
-        found.append(tokens(text, hashes))
-    return found, np.unique(np.concatenate(found)), np.unique(np.concatenate([_bigrams(w) for w in found]))
-
-
 def _lister(shares: int):
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                found, words, pairs = _entries(list(row.texts))
-                learned = [w for w, used in zip(found, row.learned, strict=True) if used]
-                for kind, keys, own in ((0, words, learned), (1, pairs, [_bigrams(w) for w in learned])):
+                words = np.frombuffer(row.words, np.uint64)
+                learned = np.repeat(np.asarray(row.learned, bool), row.lengths)
+                for kind, found in ((0, words), (1, _bigrams(words))):
+                    keys = np.unique(found)
                     counts = np.zeros(len(keys), np.uint32)
-                    if own:
-                        at, n = np.unique(np.concatenate(own), return_counts=True)
-                        counts[np.searchsorted(keys, at)] = n
+                    at, n = np.unique(found[learned], return_counts=True)
+                    counts[np.searchsorted(keys, at)] = n
                     # Keys are sorted, so a share is a range of them.
                     ends = np.searchsorted(keys, [(i << 64) // shares for i in range(1, shares)]) if shares > 1 else []
                     parts = zip(np.split(keys, ends), np.split(counts, ends), strict=True)
@@ -144,16 +148,14 @@ def _answered(lists: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _counted(texts: list[str | None], word_totals: list[bytes], pair_totals: list[bytes]) -> list[tuple[np.ndarray, ...]]:
-    """Per text the training counts of its words, their contexts and their bigrams."""
-    found, words, pairs = _entries(texts)
-    of_word, of_pair = (np.frombuffer(b"".join(t), np.uint32).astype(np.float64) for t in (word_totals, pair_totals))
-    ends = of_word[np.searchsorted(words, END)]
-    counted = []
-    for w in found:
-        own = of_word[np.searchsorted(words, w)]
-        counted.append((own, np.concatenate([[ends], own[:-1]]), of_pair[np.searchsorted(pairs, _bigrams(w))]))
-    return counted
+def _counted(words: bytes, word_totals: list[bytes], pair_totals: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The training counts of a block's words, their contexts and their bigrams."""
+    found = np.frombuffer(words, np.uint64)
+    own, pair = (
+        np.frombuffer(b"".join(totals), np.uint32).astype(np.float64)[np.searchsorted(np.unique(keys), keys)]
+        for keys, totals in ((found, word_totals), (_bigrams(found), pair_totals))
+    )
+    return own, np.concatenate([own[-1:], own[:-1]]), pair  # the last word is an end, like that before the first
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -173,12 +175,13 @@ def _learned_weights(mixture: Mixture, blocks: DataFrame) -> np.ndarray:
     def tallied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                some = [c for c, used in zip(_counted(list(row.texts), row.words, row.pairs), row.learned, strict=True) if used]
-                if some:
-                    own, context, pair = (np.concatenate(x) for x in zip(*some, strict=True))
-                    grid = np.round(4 * np.log2(_estimates(mixture, own, context, pair, 1)[:2] + 1e-12)).astype(int)
-                    found = pd.DataFrame({"bucket": _bucket(context - 1), "bigram": grid[0], "word": grid[1]})
-                    yield found.groupby(["bucket", "bigram", "word"], as_index=False).size()
+                learned = np.repeat(np.asarray(row.learned, bool), row.lengths)
+                own, context, pair = (c[learned] for c in _counted(row.words, row.word_totals, row.pair_totals))
+                grid = np.round(-4 * np.log2(_estimates(mixture, own, context, pair, 1)[:2] + 1e-12)).astype(int)
+                # Each grid value is below 256, so that one number holds all three.
+                n = np.bincount((_bucket(context - 1) << 16) + (grid[0] << 8) + grid[1])
+                at = np.flatnonzero(n)
+                yield pd.DataFrame({"bucket": at >> 16, "bigram": -(at >> 8 & 255), "word": -(at & 255), "size": n[at]})
 
     tally = blocks.mapInPandas(tallied, "bucket int, bigram int, word int, size long")
     rows = tally.groupBy("bucket", "bigram", "word").agg(F.sum("size").alias("n")).toPandas()
@@ -204,10 +207,10 @@ def log_probabilities(docs: DataFrame, learned: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learned, F.lit(False)).alias("learned"), "text")
-    packed = rows.mapInPandas(_packed, "block string, ids array<long>, learned array<boolean>, texts array<string>")
-    blocks = checkpointed(packed, new_run_folder(spark, "text-blocks"))
+    packed = rows.mapInPandas(_packed, BLOCK_DDL)
+    blocks = checkpointed(packed, new_run_folder(spark, "word-blocks"))
     shares = max(1, blocks.count() // 4)
-    lists = blocks.select("block", "learned", "texts").mapInPandas(
+    lists = blocks.select("block", "learned", "lengths", "words").mapInPandas(
         _lister(shares), "share int, block string, kind int, keys binary, counts binary"
     )
     answers = lists.groupBy("share", "kind").applyInPandas(
@@ -220,20 +223,27 @@ def log_probabilities(docs: DataFrame, learned: Column) -> DataFrame:
     ordered = lambda kind: F.transform(
         F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("share", "totals")))), lambda x: x["totals"]
     )
-    per_block = answers.groupBy("block").agg(ordered(0).alias("words"), ordered(1).alias("pairs"))
+    per_block = answers.groupBy("block").agg(ordered(0).alias("word_totals"), ordered(1).alias("pair_totals"))
     whole = blocks.join(per_block, "block")
     mixture = Mixture(mixture.total, mixture.distinct, _learned_weights(mixture, whole))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                out = []
-                for doc_id, (own, context, pair) in zip(row.ids, _counted(list(row.texts), row.words, row.pairs), strict=True):
-                    mixed = (mixture.weights[_bucket(context)].T * _estimates(mixture, own, context, pair)).sum(axis=0)
-                    base = np.log10((own + 0.5) / (mixture.total + 0.5 * (mixture.distinct + 1))).sum()
-                    out.append((doc_id, len(own), int((own > 0).sum()), mixture.total, base, np.log10(mixed).sum()))
-                names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-                yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
+                own, context, pair = _counted(row.words, row.word_totals, row.pair_totals)
+                mixed = (mixture.weights[_bucket(context)].T * _estimates(mixture, own, context, pair)).sum(axis=0)
+                base = np.log10((own + 0.5) / (mixture.total + 0.5 * (mixture.distinct + 1)))
+                starts = np.cumsum(row.lengths) - row.lengths
+                yield pd.DataFrame(
+                    {
+                        "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.ids], "Int64"),
+                        "n_tokens": row.lengths,
+                        "n_known": np.add.reduceat((own > 0).astype(int), starts),
+                        "train_tokens": mixture.total,
+                        "base_score": np.add.reduceat(base, starts),
+                        "score": np.add.reduceat(np.log10(mixed), starts),
+                    }
+                )
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return whole.select("ids", "texts", "words", "pairs").mapInPandas(scored, schema)
+    return whole.select("ids", "lengths", "words", "word_totals", "pair_totals").mapInPandas(scored, schema)
