@@ -30,11 +30,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least doc_id."""
-    found = near_dedup.near_duplicates(docs, width=5, least_percent=80).where("kept")
-    one = found.groupBy("doc_id", (F.col("n_shingles") == 0).alias("empty")).agg(F.min("text_key").alias("text_key"))
-    kept = _matching(docs, one, "left_semi").withColumn("_key", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key")
+    """One document of each group of near duplicates, the one with the least doc_id, and all texts without words."""
+    worded = near_dedup.has_words(F.col("text"))
+    found = near_dedup.near_duplicates(docs, width=5, least_percent=80).where("root is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))  # null ids come last
+    one = found.groupBy("root").agg(first.alias("one")).select("one.*")
+    kept = _matching(docs.where(worded), one, "left_semi").withColumn("_key", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key").union(docs.where(~worded))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -74,6 +74,11 @@ def _signed(shingles: np.ndarray) -> np.ndarray:
     return np.array([(shingles * m).min() for m in MULTIPLIERS], np.uint64)
 
 
+def has_words(text: Column) -> Column:
+    """Whether a text has any shingle."""
+    return F.coalesce(text.rlike(r"[^\x09-\x0D\x20]"), F.lit(False))
+
+
 def _signatures(width: int) -> Column:
     """Of a text column: the class (a digest of the shingle set), the set's size and its signature."""
 
@@ -209,11 +214,12 @@ def _links(sets: DataFrame, least_percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``, ``root``, ``component_id`` and ``kept``.
 
     Documents are linked when their shingle sets share ``least_percent`` or more
     of their union. ``component_id`` is the least doc_id that links reach, and the
-    document with that id is kept.
+    document with that id is kept. ``root`` names the group itself, also where ids
+    are null or repeated; it is null for texts without words.
     """
     spark = docs.sparkSession
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _signatures(width)("text").alias("s"))
@@ -244,6 +250,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
         "doc_id",
         "text_key",
         "n_shingles",
+        "root",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"),
         F.when(F.col("root").isNull(), True).otherwise(F.col("doc_id").eqNullSafe(F.col("least"))).alias("kept"),
     )

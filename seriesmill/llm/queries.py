@@ -136,7 +136,7 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles have 85 % or more in common."""
     found = near_dedup.near_duplicates(_table(spark, tables, "documents"), width=3, least_percent=85)
-    return found.drop("text_key")
+    return found.drop("text_key", "root")
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
