@@ -5,7 +5,8 @@ hexadecimal strings. Any other string of twenty or more letters, digits and
 signs is judged by the Shannon entropy of a window that slides over it: the
 window's counts change by one character in and one out at each step. The limit
 depends on the string's character class. Strings on the allow-list (words and
-numbers, by default) are no secrets.
+numbers, by default) are no secrets. Of a string that holds a known form, what is
+left around it is judged.
 
 Spans are structs of kind, start and end in code points, end exclusive. Null
 texts have none.
@@ -93,6 +94,20 @@ def highest_entropy(string: Column) -> Column:
     return F.log2(size) - least / size
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """A text with blanks in place of its spans, as long as before."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+
+    def step(so_far: Column, s: Column) -> Column:
+        between = text.substr(so_far["at"] + 1, F.greatest(F.lit(0), s["start"] - so_far["at"]))
+        end = F.greatest(so_far["at"], s["end"])
+        blanks = F.repeat(F.lit(" "), end - F.greatest(so_far["at"], s["start"]))
+        return F.struct(end.alias("at"), F.concat(so_far["done"], between, blanks).alias("done"))
+
+    whole = F.aggregate(spans, start, step, lambda x: F.concat(x["done"], text.substr(x["at"] + 1, F.char_length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
 def random_strings(text: Column, known: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     """Spans of strings whose entropy passes their class's limit, outside the known secrets."""
 
@@ -103,10 +118,9 @@ def random_strings(text: Column, known: Column, allowed: Sequence[str] = ALLOWED
         listed = F.lit(False)
         for pattern in allowed:
             listed = listed | s["found"].rlike(pattern)
-        covered = F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return F.when(listed | covered, False).otherwise(highest_entropy(s["found"]) >= limit)
+        return F.when(listed, False).otherwise(highest_entropy(s["found"]) >= limit)
 
-    return F.filter(_matches(text, CANDIDATE, "entropy"), passes)
+    return F.filter(_matches(_blanked(text, known), CANDIDATE, "entropy"), passes)
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
