@@ -25,9 +25,20 @@ HEXADECIMAL = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20  # characters
 #: Least entropy, in bits a character, for each character class; the first class that fits counts.
-ENTROPY_LIMITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.7))
+#: Long words in one case come close to random letters, so their limit is higher.
+ENTROPY_LIMITS = (
+    (r"^[0-9a-fA-F]+$", 3.0),
+    (r"^(?:[A-Z]?[a-z+/_=-]+|[A-Z+/_=-]+)$", 3.8),
+    (r"^[A-Za-z0-9]+$", 3.6),
+    (r"", 3.7),
+)
+#: A run of letters in one case or capitalised, and the parts of a run in camel case: with a vowel or long, or an acronym.
+WORD = r"(?<![A-Za-z])(?:[A-Z]?[a-z]{1,19}+|[A-Z]{1,19}+)(?![A-Za-z])"
+CAMEL_PART = (
+    r"(?:[AEIOU]|(?=[A-Z]?[a-z]*[aeiouy])[A-Z]?|[A-Z](?=[a-z]{3}))[a-z]{1,19}+(?![a-z])|(?<![A-Z])[A-Z]{2,5}(?![a-z])"
+)
 #: Words, paths and names without digits; numbers; one unit repeated.
-ALLOWED = (r"^[A-Za-z+/_=-]+$", r"^[0-9+/_=-]+$", r"^(.{1,8})\1+$")
+ALLOWED = (rf"^(?:[+/_=-]|{WORD}|{CAMEL_PART})++$", r"^[0-9+/_=-]+$", r"^(.{1,8})\1+$")
 KINDS = ("assign", "access", "hex", "entropy")
 
 EMPTY = "array<struct<start:int,kind_no:int,end:int,kind:string,found:string>>"
