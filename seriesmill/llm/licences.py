@@ -1,7 +1,8 @@
 """Licence statements in texts, recognised sentence by sentence.
 
 A text's sentences are normalised (lower case, letters, digits and single
-blanks) and looked up among sentences that licences are known by. The text is
+blanks) and looked up among sentences that licences are known by. A sentence may
+be wrapped over lines, with comment marks; a blank line ends it. The text is
 then a sequence of sentence identifiers, and ordered rules say which sequences
 make a licence. Earlier rules win: a sentence that one of them used is not used
 again.
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SENTENCE = re.compile(r"[^\n.!?;:]+(?:[.!?;:](?!\s|$)[^\n.!?;:]*)*")
+#: A sentence or, if it is wrapped, its part on one line. The point of "v. 2.0" ends nothing.
+SENTENCE = re.compile(r"[^\n.!?;:]+(?:(?:[.!?;:](?!\s|$)|(?<=\b[vV])\.(?=[\W_]*[0-9]))[^\n.!?;:]*)*")
+WRAP = re.compile(r"\n[ \t]*[;!:]*")
+LIST_MARK = re.compile(r"[\W_]*(?:[0-9]{1,2}|[A-Za-z])\)\s+")
 NOT_PLAIN = re.compile(r"[\W_]+")
 
 #: Known sentences, by identifier.
@@ -83,15 +87,35 @@ def normalised(sentence: str) -> str:
 
 
 KNOWN = {normalised(sentence): identifier for identifier, sentence in SENTENCES.items()}
-FIRST_WORDS = re.compile("|".join(sorted({re.escape(k.split()[0]) for k in KNOWN})), re.IGNORECASE)
+FIRST_WORDS = re.compile(r"[\W_]*(?:" + "|".join(sorted({re.escape(k.split()[0]) for k in KNOWN})) + ")", re.IGNORECASE)
+BEGINNINGS = {" ".join(k.split()[:n]) for k in KNOWN for n in range(1, len(k.split()) + 1)}
+
+
+def _known_sentence(text: str, part: re.Match) -> tuple[str, int] | None:
+    """The longest known sentence that begins with a part, and its end."""
+    mark = LIST_MARK.match(part[0])
+    words, found = normalised(part[0][mark.end() if mark else 0 :]), None
+    while words in BEGINNINGS:
+        if words in KNOWN:
+            found = KNOWN[words], part.end()
+        wrap = WRAP.match(text, part.end())
+        part = wrap and SENTENCE.match(text, wrap.end())
+        more = normalised(part[0]) if part else ""
+        if not more:
+            break
+        words += " " + more
+    return found
 
 
 def recognise(text: str | None) -> list[tuple[str, int, int]]:
     """Licences of a whole text, each with the start of its first and the end of its last sentence."""
-    found = []
+    found, done = [], 0
     for m in SENTENCE.finditer(text or ""):
-        if FIRST_WORDS.match(m[0].lstrip(" \t\r\"'(*#/-")) and (identifier := KNOWN.get(normalised(m[0]))):
-            found.append((identifier, m.start() + len(m[0]) - len(m[0].lstrip()), m.end()))
+        if m.start() < done or not (FIRST_WORDS.match(m[0]) or LIST_MARK.match(m[0])):
+            continue
+        if known := _known_sentence(text, m):
+            identifier, done = known
+            found.append((identifier, m.start() + len(m[0]) - len(m[0].lstrip()), done))
     licences = []
     for licence, rule in RULES if found else ():
         while True:
@@ -104,6 +128,10 @@ def recognise(text: str | None) -> list[tuple[str, int, int]]:
                 break
             licences.append((licence, found[used[0]][1], found[used[-1]][2]))
             found = [f for i, f in enumerate(found) if i not in used]
+    # "All rights reserved" right before a BSD grant is part of that notice.
+    bsd = [start for licence, start, _ in licences if licence.startswith("BSD-")]
+    opening = lambda end: any(end <= start and not normalised(text[end:start]) for start in bsd)
+    licences = [x for x in licences if x[0] != "Proprietary" or not opening(x[2])]
     return sorted(licences, key=lambda x: (x[1], x[2], x[0]))
 
 
