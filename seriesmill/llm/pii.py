@@ -5,8 +5,9 @@ phone numbers. Other ways to write phone numbers and e-mail addresses
 ("(555) 010-7788", "jane at example dot org") are found by a linear-chain
 conditional random field over word shapes, trained here from a small labelled
 table. It reads the stretches around every word with a digit or at-sign and
-around "dot"; a shape it has no example of gets no label elsewhere. Viterbi
-decoding runs over many stretches at once.
+around "dot"; a shape it has no example of gets no label elsewhere. A stretch is
+decoded whole, however long a list it holds; Viterbi decoding runs over many
+stretches of like length at once.
 
 Spans are structs of kind, start and end in code points, end exclusive. Null
 texts have none.
@@ -75,8 +76,9 @@ born in 1975 in a town of 5000
 LABELS = ("outside", "phone", "in phone", "email", "in email")
 ANCHOR = re.compile(r"\S*[0-9@]\S*|\b[Dd][Oo][Tt]\b")
 WORD = re.compile(r"\S+")
-AROUND = 24  # characters read on both sides of an anchor
-LONGEST = 128  # words decoded in one piece
+AROUND = 6  # words read on both sides of an anchor
+AHEAD = re.compile(r"\S*(?:\s+\S+){0,%d}" % AROUND)
+DECODED_WORDS = 256_000  # decoded at once, with padding; a longer stretch is decoded alone
 CUES = frozenset("call phone tel number ring reach fax mobile text write mail contact address ask send to on at dot".split())
 
 
@@ -159,10 +161,10 @@ def train(examples: str = EXAMPLES, rounds: int = 200, step: float = 0.5, decay:
 def decode(tagger: Tagger, sentences: list[list[str]]) -> list[np.ndarray]:
     """The likeliest labels of each sentence's words, by Viterbi over all sentences at once."""
     scores, lengths = _scores(tagger, sentences)
-    best, back = scores[:, 0], []
+    best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
     for t in range(1, scores.shape[1]):
         paths = best[:, :, None] + tagger.moves
-        back.append(paths.argmax(axis=1))
+        back[:, t] = paths.argmax(axis=1)
         going = (t < lengths)[:, None]
         best = np.where(going, paths.max(axis=1) + scores[:, t], best)
     labels = np.zeros(scores.shape[:2], int)
@@ -170,7 +172,7 @@ def decode(tagger: Tagger, sentences: list[list[str]]) -> list[np.ndarray]:
     for t in range(scores.shape[1] - 1, -1, -1):
         labels[:, t] = last
         if t:
-            last = np.where(t < lengths, back[t - 1][rows, last], last)
+            last = np.where(t < lengths, back[rows, t, last], last)
     return [labels[i, :n] for i, n in enumerate(lengths)]
 
 
@@ -194,30 +196,48 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _words_before(text: str, at: int) -> int:
+    """Where the words before a place begin, as many as are read around an anchor."""
+    reach = 64
+    while True:
+        low = max(0, at - reach)
+        starts = [m.start() for m in WORD.finditer(text, low, at)]
+        if len(starts) > AROUND:  # the first may be cut
+            return starts[-AROUND]
+        if not low:
+            return 0
+        reach *= 4
+
+
 def _stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Words (start and end) around every anchor, in pieces of bounded length."""
+    """Words (start and end) around every anchor."""
     ranges: list[list[int]] = []
     for m in ANCHOR.finditer(text):
-        low, high = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
+        low, high = _words_before(text, m.start()), AHEAD.match(text, m.end()).end()
         if ranges and low <= ranges[-1][1]:
             ranges[-1][1] = high
         else:
             ranges.append([low, high])
-    pieces = []
-    for low, high in ranges:
-        while low and not text[low - 1].isspace() and not text[low].isspace() and high - low < 4096:
-            low -= 1
-        words = [(m.start(), m.end()) for m in WORD.finditer(text, low, high)]
-        pieces += [words[i : i + LONGEST] for i in range(0, len(words), LONGEST)]
-    return pieces
+    return [[(m.start(), m.end()) for m in WORD.finditer(text, low, high)] for low, high in ranges]
+
+
+def _batches(places: list[tuple[int, list]]) -> Iterator[list[tuple[int, list]]]:
+    """Stretches of like length together, so that padding stays small."""
+    some: list[tuple[int, list]] = []
+    for place in sorted(places, key=lambda p: len(p[1])):
+        if some and (len(some) + 1) * len(place[1]) > DECODED_WORDS:
+            yield some
+            some = []
+        some.append(place)
+    if some:
+        yield some
 
 
 def _free_forms(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, str, int]]]:
     """Start, kind and end of what the random field labels."""
     places = [(i, words) for i, text in enumerate(texts) for words in _stretches(text)]
     found: list[list[tuple[int, str, int]]] = [[] for _ in texts]
-    for start in range(0, len(places), 2000):
-        some = places[start : start + 2000]
+    for some in _batches(places):
         labels = decode(tagger, [[texts[i][a:b] for a, b in words] for i, words in some])
         for (i, words), given in zip(some, labels, strict=True):
             open_kind = 0
@@ -231,7 +251,7 @@ def _free_forms(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, str, i
                     found[i].append((a, LABELS[open_kind], b))
                 else:
                     open_kind = 0
-    return found
+    return [sorted(spans) for spans in found]
 
 
 def _complete(kind: str, text: str) -> bool:
