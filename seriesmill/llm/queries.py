@@ -101,8 +101,9 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """Words of each document that stand in a passage of a benchmark item."""
-    found = decontamination.contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    """Words of each document that stand in a passage of a benchmark item, and items whose words stand close together."""
+    docs, benchmark = _table(spark, tables, "documents"), _table(spark, tables, "benchmark")
+    found = decontamination.contamination(docs, benchmark, near=True)
     return found.select(
         "doc_id",
         "n_words",
@@ -110,6 +111,7 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         _sha256(F.concat_ws(",", "items")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.concat_ws(",", "near_items").alias("near_items"),
     )
 
 
