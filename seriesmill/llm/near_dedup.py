@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.lake import checkpointed, new_run_folder
+from seriesmill.llm.components import least_reachable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -113,36 +114,6 @@ def _sets(width: int) -> Column:
     return sets
 
 
-def _reached(edges: DataFrame, job: str) -> DataFrame:
-    """The least node that each node of an undirected graph reaches: ``node`` and ``root``.
-
-    Alternates two steps until nothing changes: tie every larger neighbour to the
-    least one, then every smaller neighbour. Each step is an aggregation and a
-    join, written to the shared work folder.
-    """
-    spark = edges.sparkSession
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links, before = checkpointed(links, new_run_folder(spark, job)), None
-    while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
-        larger = both.join(least, "a").where("b > a")
-        links = larger.select(F.col("b").alias("a"), F.least("m", "a").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = links.join(least, "a")
-        links = (
-            smaller.select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .union(least.select("a", F.col("m").alias("b")))
-            .where("a <> b")
-            .distinct()
-        )
-        links = checkpointed(links, new_run_folder(spark, job))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
-
-
 def _prefix_ties(classes: DataFrame, matches: int) -> DataFrame:
     """Ties between members of a prefix posting list and its least member."""
     posted = classes.select("set_id", F.posexplode("signature").alias("coordinate", "value"))
@@ -230,7 +201,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
         .agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.first("signature").alias("signature"))
     )
     classes = checkpointed(classes, new_run_folder(spark, "classes"))
-    tied = _reached(_prefix_ties(classes, least_matches(least_percent)), "blocks")
+    tied = least_reachable(_prefix_ties(classes, least_matches(least_percent)), "blocks")
     blocks = tied.union(tied.select(F.col("root"), "root").distinct()).toDF("set_id", "block")
     wanted = blocks.join(classes, "set_id").select("*", "one.*").drop("one")
     same = F.col("w.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("w.text_key") == F.col("d.text_key"))
@@ -241,7 +212,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
         .dropDuplicates(["set_id"])
     )
     sets = checkpointed(sets, new_run_folder(spark, "shingles"))
-    roots = _reached(_links(sets, least_percent), "components")
+    roots = least_reachable(_links(sets, least_percent), "components")
     rooted = signed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id")
     )

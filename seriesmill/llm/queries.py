@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesmill.llm import (
     bpe_chunks,
     decontamination,
+    importance,
     interpolated_lm,
     language_id,
     licences,
@@ -21,12 +22,15 @@ from seriesmill.llm import (
     near_dedup,
     pii,
     secret_scan,
+    simhash,
     toxicity,
+    whitening,
 )
 
 TOXIC_FROM = 0.7
 TOXICITY_SAMPLE = 5000  # labelled texts
 LANGUAGE_SAMPLE = 500  # texts of each language
+WHITENED_COMPONENTS = 8
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -171,3 +175,33 @@ def document_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents")
     found = interpolated_lm.log_probabilities(docs, _remainder(5) != 1)
     return found.select("doc_id", _held_out(5, 1), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first whitened components of each embedding, one row for each component."""
+    rows = whitening.gridded(_table(spark, tables, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = whitening.fit(rows.select("embedding"))
+    error = whitening.identity_error(rows.select("embedding"), model, WHITENED_COMPONENTS)
+    found = rows.select("vec_id", whitening.whiten(model, WHITENED_COMPONENTS)("embedding").alias("w"))
+    explained = F.array(*map(F.lit, model.explained(WHITENED_COMPONENTS))).cast("array<double>")
+    each = found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits at most."""
+    found = simhash.near_duplicates(_table(spark, tables, "documents"))
+    return found.select("doc_id", simhash.as_hex(F.col("mark")).alias("fingerprint"), "component_id")
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble those of the benchmark."""
+    return importance.resampled(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
