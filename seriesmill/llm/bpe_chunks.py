@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CUT_BITS = 8  # a cut every 256 bytes on average
 CACHED_CHUNKS = 32 << 20  # bytes of memory, about
-CACHED_WORDS = 120 << 20
+CACHED_WORDS = 80 << 20
 TEXT_AT_ONCE = 1 << 20  # characters whose chunks are laid out at a time
 MARK = "\x01"  # stands alone between words that are encoded together
 TOGETHER = 100
@@ -106,15 +106,14 @@ class ChunkEncoder:
         pairs = [self.words[w] for w in words]
         return b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[0]])
 
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
-        """Per text: its ids as little-endian unsigned 32-bit integers, and the decoded text."""
-        coded, start, size = [], 0, 0
+    def encode(self, texts: list[str | None]) -> Iterator[list[tuple[bytes, str]]]:
+        """Per text: its ids as little-endian unsigned 32-bit integers, and the decoded text; a stretch of texts at a time."""
+        start, size = 0, 0
         for i, text in enumerate(texts):
             size += len(text or "")
             if size >= TEXT_AT_ONCE or i == len(texts) - 1:
-                coded += self._encode(texts[start : i + 1])
+                yield self._encode(texts[start : i + 1])
                 start, size = i + 1, 0
-        return coded
 
     def _encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         if self.word_bytes > CACHED_WORDS:
@@ -189,6 +188,7 @@ def bpe(tokenizer_json: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = ChunkEncoder(tokenizer_json)
         for texts in batches:
-            yield pd.DataFrame(encoder.encode(list(texts)), columns=["token_ids", "decoded"])
+            for coded in encoder.encode(list(texts)):
+                yield pd.DataFrame(coded, columns=["token_ids", "decoded"])
 
     return encode

@@ -38,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COORDINATES = 64
 BLOCK_SHINGLES = 250_000  # of one side of a comparing task
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 MULTIPLIERS = np.random.RandomState(20).randint(1, 2**62, COORDINATES, dtype=np.int64).astype(np.uint64) * np.uint64(
     2
 ) + np.uint64(1)

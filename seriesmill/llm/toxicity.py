@@ -30,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WIDTH = 5  # characters of a window
 LONGEST_EVIDENCE = 16  # compressed bytes; more means that a dictionary holds a window only in pieces
-TOGETHER = 1 << 22  # characters of text handled at a time
+TOGETHER = 1 << 18  # characters of text handled at a time
+KEPT_WINDOWS = 2_000_000  # whose evidence is kept between texts
 #: A window belongs in the toxic dictionary when its share of toxic texts is well over that many times its share
 #: of ordinary ones, and stronger windows leave this share of toxic texts for it to explain.
 TOXIC_LIFT, TOXIC_SHARE = 30.0, 0.005
@@ -116,9 +117,11 @@ class _Scorer:
         longer = lengths[short] >= _compressed_lengths(windows[short], self.model.ordinary)
         lengths = np.minimum(lengths, none)
         lengths[short[longer]] = none
-        keys, lengths = np.concatenate([self.keys, keys]), np.concatenate([self.lengths, lengths])
-        order = np.argsort(keys)
-        self.keys, self.lengths = keys[order], lengths[order]
+        if len(self.keys) > KEPT_WINDOWS:
+            telling = self.lengths < none
+            self.keys, self.lengths = self.keys[telling], self.lengths[telling]
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.lengths = np.insert(self.keys, at, keys), np.insert(self.lengths, at, lengths)
 
     def _evidence(self, texts: list[str | None]) -> np.ndarray:
         none = len(self.model.score_by_length) - 1
