@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seriesmill.llm.workers import released
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CUT_BITS = 8  # a cut every 256 bytes on average
@@ -187,8 +189,7 @@ def bpe(tokenizer_json: str) -> Column:
     @F.pandas_udf("token_ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = ChunkEncoder(tokenizer_json)
-        for texts in batches:
-            for coded in encoder.encode(list(texts)):
-                yield pd.DataFrame(coded, columns=["token_ids", "decoded"])
+        coded = (stretch for texts in batches for stretch in encoder.encode(list(texts)))
+        yield from released(pd.DataFrame(c, columns=["token_ids", "decoded"]) for c in coded)
 
     return encode

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.lake import checkpointed, new_run_folder
 from seriesmill.llm.components import least_reachable
+from seriesmill.llm.workers import released
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,8 +84,7 @@ def has_words(text: Column) -> Column:
 def _signatures(width: int) -> Column:
     """Of a text column: the class (a digest of the shingle set), the set's size and its signature."""
 
-    @F.pandas_udf("set_id string, n_shingles long, signature array<long>")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for texts in batches:
             rows = []
@@ -99,18 +99,25 @@ def _signatures(width: int) -> Column:
                     rows.append((None, 0, None))
             yield pd.DataFrame(rows, columns=["set_id", "n_shingles", "signature"])
 
+    @F.pandas_udf("set_id string, n_shingles long, signature array<long>")
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return released(signed(batches))
+
     return sign
 
 
 def _sets(width: int) -> Column:
-    @F.pandas_udf("binary")
-    def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = _WordHashes()
         for texts in batches:
             if len(hashes) > CACHED_WORDS:
                 hashes.clear()
             yield pd.Series([shingle_set(t, width, hashes).tobytes() for t in texts])
 
+    @F.pandas_udf("binary")
+    def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return released(found(batches))
+
     return sets
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.letters import BLANK, letter_codes, window_keys
+from seriesmill.llm.workers import released
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -224,7 +225,6 @@ def toxicity_score(model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = _Scorer(model)
-        for texts in batches:
-            yield pd.Series(scorer.scores(list(texts)), dtype="float64")
+        yield from released(pd.Series(scorer.scores(list(texts)), dtype="float64") for texts in batches)
 
     return score
