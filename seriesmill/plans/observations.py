@@ -156,7 +156,9 @@ def observation_first_seen(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def observation_value_history(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.observation_value_history(versions(spark, tables))
+    """Value versions of every observation; the raw files are parsed once, into counted rows."""
+    folded = reports.fold_versions(versions(spark, tables))
+    return reports.value_versions(lake.checkpointed(folded, lake.new_run_folder(spark, "folded-landings")))
 
 
 def latest_observations(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,13 +86,44 @@ class ReplayTransport:
         return status, body, 0
 
 
+def with_credential(fontes: tuple[str, ...], needs_key: set[str], credential: dict[str, tuple[str, str]]) -> list[str]:
+    """The providers that can be asked: those that need no key, and those whose key is configured."""
+    return [f for f in fontes if f not in needs_key or (credential.get(f) or ("", ""))[1]]
+
+
 def require_credential(plan_fontes: set[str], needs_key: set[str], credential: dict[str, tuple[str, str]]) -> None:
     """Raise before any request when a provider that needs a key has none."""
-    missing = sorted(f for f in plan_fontes & needs_key if not (credential.get(f) or ("", ""))[1])
+    missing = sorted(plan_fontes.difference(with_credential(tuple(plan_fontes), needs_key, credential)))
     if missing:
         raise MissingCredential(f"no API key configured for: {', '.join(missing)}")
 
 
+def response_id() -> Column:
+    """A stable hash of run, series and URL, so the same request always gets the same id."""
+    return F.xxhash64("run_id", "series_id", "request_url").alias("response_id")
+
+
+def not_sent(plan: DataFrame) -> DataFrame:
+    """Fetch-log rows of requests that can't be made: no status and no body, which fails their runs."""
+    never = F.lit(None).cast("timestamp")
+    return plan.select(
+        response_id(), "run_id", "series_id", "fonte", "window_start", "window_end",
+        never.alias("requested_at"), never.alias("logged_at"), F.lit(None).cast("int").alias("http_status"),
+        F.lit(None).cast("int").alias("elapsed_ms"), F.lit(None).cast("string").alias("body"),
+    )
+
+
+def answered_from_log(plan: DataFrame, log: DataFrame) -> DataFrame:
+    """The logged answer to each request of ``plan``: the latest attempt for its run and series.
+
+    Picks the answers by their ids, so bodies aren't shuffled. A request without an
+    answer in the log counts as not sent and gives no row.
+    """
+    attempts = log.groupBy("run_id", "series_id").agg(F.max(F.struct("requested_at", "response_id")).alias("last"))
+    asked = attempts.join(plan.select("run_id", "series_id"), ["run_id", "series_id"], "left_semi")
+    return log.join(asked.select("last.response_id"), "response_id", "left_semi")
+
+
 def fetch(plan: DataFrame, transport: Callable[[str, str], Result], partitions: int) -> DataFrame:
     """Run every request of ``plan`` on executors and return fetch-log rows.
 
@@ -124,7 +155,6 @@ def fetch(plan: DataFrame, transport: Callable[[str, str], Result], partitions:
     )
     fetched = plan.select(*cols).repartition(partitions).mapInPandas(run, schema)
     return fetched.select(
-        F.xxhash64("run_id", "series_id", "request_url").alias("response_id"),
-        "run_id", "series_id", "fonte", "window_start", "window_end", "requested_at", "logged_at",
+        response_id(), "run_id", "series_id", "fonte", "window_start", "window_end", "requested_at", "logged_at",
         "http_status", "elapsed_ms", "body",
     )

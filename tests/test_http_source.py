@@ -9,10 +9,18 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+import model
 from seriesmill.operators import payloads
 from seriesmill.plans import ingest
 from seriesmill.plans.refine import read_silver, refine_raw_root
-from seriesmill.sources.http import HttpTransport, MissingCredential, ReplayTransport, fetch, require_credential
+from seriesmill.sources.http import (
+    HttpTransport,
+    MissingCredential,
+    ReplayTransport,
+    answered_from_log,
+    fetch,
+    require_credential,
+)
 
 
 def test_fetch_replays_every_request_and_feeds_flattening(spark):
@@ -58,6 +66,29 @@ def test_a_replayed_fetch_lands_and_refines_for_every_provider(spark, scratch):
     assert ingest.fetch_and_land(spark, folder, raw, transport, partitions=4).rows.count() == 0
 
 
-def test_the_daily_job_checks_for_a_key_first(spark, scratch):
-    with pytest.raises(MissingCredential):
-        ingest.fetch_and_land(spark, f"{scratch}/no-tables", scratch, HttpTransport(), partitions=1)
+def test_without_a_key_only_the_energy_agency_fails_and_a_rerun_returns_the_same_rows(spark, scratch):
+    folder, raw = data_dir("sf0.001"), f"{scratch}/raw"
+    whole = model.spark_rows(ingest.fetch_log_landing(spark, folder))
+    others = model.multiset(r for r, n in whole.items() for _ in range(n) if r[1] != "eia")
+    assert model.spark_rows(ingest.fetch_log_landing(spark, folder, raw, eia_key=None)) == others != whole
+    assert model.spark_rows(ingest.fetch_log_landing(spark, folder, raw)) == whole  # the failed runs land once there is a key
+    assert model.spark_rows(ingest.fetch_log_landing(spark, folder, raw)) == whole
+
+
+def test_no_request_goes_out_without_a_key(spark, scratch):
+    class Refusing(HttpTransport):
+        def __call__(self, fonte, url):
+            raise AssertionError("a request was made")
+
+    landed = ingest.fetch_and_land(spark, data_dir("sf0.001"), f"{scratch}/raw", Refusing(), partitions=2, providers=("eia",))
+    report = ingest.run_report(spark, landed, "eia").collect()
+    assert report and all(r.failed and r.n_rows == 0 for r in report)
+
+
+def test_a_repeated_attempt_replaces_the_earlier_one(spark):
+    plan = spark.createDataFrame([(1, 10), (1, 11), (2, 10)], "run_id long, series_id long")
+    log = spark.createDataFrame(
+        [(1, 1, 10, 5), (2, 1, 10, 7), (3, 1, 10, 7), (3, 1, 10, 7), (4, 2, 10, 1), (5, 3, 10, 9)],
+        "response_id long, run_id long, series_id long, requested_at int",
+    )
+    assert sorted(r.response_id for r in answered_from_log(plan, log).distinct().collect()) == [3, 4]

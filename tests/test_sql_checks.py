@@ -52,6 +52,8 @@ CASES = [
     (ingest.ingest_eia, ingest.EIA_LANDED_SQL),
     (ingest.ingest_ibge, ingest.IBGE_LANDED_SQL),
     (fetches.run_outcomes, ingest.RUN_OUTCOMES_SQL),
+    (ingest.fetch_log_landing, ingest.FETCHED_AND_LANDED_SQL),
+    (ingest.refine_from_sink, ingest.REFINED_LANDINGS_SQL),
 ]
 
 

@@ -217,3 +217,40 @@ def test_replayed_merge_batches_add_nothing_twice(spark, scratch):
     vers = model.versions(rows, listed=False)
     assert model.spark_rows(latest.read()) == model.multiset(model.latest(vers))
     assert model.spark_rows(history.versions()) == model.multiset(model.value_history(vers))
+
+
+def test_a_late_landing_splits_a_version_and_leaves_other_observations_alone(spark, scratch):
+    import json
+
+    from seriesmill.specs import LANDINGS_SCHEMA
+    from seriesmill.streaming.history_merge import ValueHistory
+
+    # Invented landings; the last of them is not valid JSON.
+    def landing(i, day, value, stamp):
+        record = {"data_ref": day, "valor": value, "indicador": "oil", "data_ingestao": stamp}
+        return (i, "eia/petroleo", f"f{i}.json", datetime(2025, 1, i, tzinfo=timezone.utc), json.dumps([record]))
+
+    first = [landing(1, "2024-05-03", 80, "2024-06"), landing(2, "2024-05-03", 80, "2024-08"), landing(3, "2024-05-10", 90, "2024-06")]
+    late = [landing(4, "2024-05-03", 81, "2024-07"), (5, "eia/petroleo", "f5.json", datetime(2025, 1, 5, tzinfo=timezone.utc), "[{")]
+    history = ValueHistory(spark, scratch)
+    batch = lambda rows: spark.createDataFrame(rows, LANDINGS_SCHEMA)
+    history.merge(batch(first), batch_id=1)
+    found = lambda: {(r.data_ref.day, r.valor, r.valid_from, r.valid_to, r.n_rows) for r in history.versions().collect()}
+    other = (10, 90.0, "2024-06", None, 1)
+    assert found() == {other, (3, 80.0, "2024-06", None, 2)}
+    for _ in range(2):  # the second time as a retry
+        history.merge(batch(late), batch_id=2)
+        split = {(3, 80.0, "2024-06", "2024-07", 1), (3, 81.0, "2024-07", "2024-08", 1), (3, 80.0, "2024-08", None, 1)}
+        assert found() == {other, *split}
+    assert [r.snapshot_id for r in history.quarantine().collect()] == [5]
+    rewritten = spark.read.parquet(f"{scratch}/value_versions").where("batch_id = 2").select("data_ref").distinct().count()
+    assert rewritten == 1
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_history_merged_by_years_equals_brute_force(spark, scale):
+    from seriesmill.streaming.history_merge import observation_value_history_merge
+
+    rows = model.counted(model.table(data_dir(scale), "raw_snapshots"))
+    want = model.multiset(model.value_history(model.versions(rows, listed=False)))
+    assert model.spark_rows(observation_value_history_merge(spark, data_dir(scale))) == want
