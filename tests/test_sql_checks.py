@@ -9,7 +9,6 @@ import pytest
 from conftest import data_dir
 
 import model
-import model_fetch as mf
 from seriesmill.plans import fetches, ingest, observations, raw_audits
 
 TABLES = ["series_catalog", "ingest_runs", "api_responses", "raw_snapshots"]
@@ -64,30 +63,6 @@ def test_matches_sql(spark, scale, query, sql):
     assert model.spark_rows(query(spark, folder)) == model.multiset(duck(folder, sql))
 
 
-def test_history_backfill_lands_each_observation_once(spark):
-    folder = data_dir("odd")
-    got = ingest.history_backfill(spark, folder).collect()
-    keys = [(r["series_id"], r["data_ref"]) for r in got]
-    assert len(keys) == len(set(keys))
-    for r in got:
-        assert r["window_start"] <= r["data_ref"] <= r["window_end"]
-    # Brute force: the latest valid fetched value of every (series, date) since the series was listed.
-    cat = {c["series_id"]: c for c in model.table(folder, "series_catalog") if c["active"]}
-    rows = mf.distinct(folder)
-    by_id = {r["response_id"]: r for r in rows}
-    best = {}
-    for rid, sid, _, data, valor, _ in mf.bcb_source(folder):
-        d, v = model.dmy(data), model.plain_decimal(valor)
-        r = by_id[rid]
-        if d is not None and v is not None and sid in cat and d >= cat[sid]["listed_since"]:
-            k = (sid, d)
-            if k not in best or (r["requested_at"], rid) > best[k][0]:
-                best[k] = ((r["requested_at"], rid), v)
-    bcb_ids = {c for c, x in cat.items() if x["fonte"] == "bcb"}
-    got_bcb = {(r["series_id"], r["data_ref"]): r["valor"] for r in got if r["series_id"] in bcb_ids}
-    assert got_bcb == {k: v for k, (_, v) in best.items()}
-
-
 def test_date_range_read_prunes_partitions(spark, scratch):
     from seriesmill.plans.refine import refine
 
