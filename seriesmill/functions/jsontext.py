@@ -72,6 +72,19 @@ def json_kind_native(text: Column) -> Column:
     )
 
 
+def element_maps(array_text: Column) -> Column:
+    """The elements of a JSON array text as maps, parsed one by one; null for those that are not objects."""
+    return F.transform(F.from_json(array_text, "array<string>"), lambda e: F.from_json(e, "map<string,string>"))
+
+
+def numbers_as_sent(text: Column, *keys: str) -> Column:
+    """JSON text in which the numbers under these keys are strings, so that parsing keeps their digits ("5.10").
+
+    A key inside a string value stands between escaped quotes and doesn't match.
+    """
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+
+
 class Num(str):
     """A JSON number, kept as the exact text it was written as."""
 

@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from seriesmill.functions.jsontext import (
     FIRST_IF_ARRAY,
     dedup_last,
+    element_maps,
     is_valid_json,
     json_kind_native,
     map_has,
     map_last,
+    numbers_as_sent,
 )
 from seriesmill.functions.parsing import (
     month_start_date,
@@ -158,9 +160,7 @@ def _object_elements(array_text: Column) -> Column:
     not evaluated twice.
     """
     direct = F.from_json(array_text, "array<map<string,string>>")
-    elems = F.from_json(array_text, "array<string>")
-    per_element = F.transform(elems, lambda e: F.from_json(e, "map<string,string>"))
-    return F.filter(F.coalesce(direct, per_element), lambda m: m.isNotNull())
+    return F.filter(F.coalesce(direct, element_maps(array_text)), lambda m: m.isNotNull())
 
 
 def object_elements_indexed(array_text: Column) -> Column:
@@ -183,6 +183,7 @@ def flatten_bcb(
     (neither data, valor nor a tag key), so a landed snapshot keeps them.
     """
     ok = _landable(distinct, "bcb", run_gate).where(json_kind_native(F.col("body")) == "array")
+    ok = ok.withColumn("body", numbers_as_sent(F.col("body"), "data", "valor"))
     rows = ok.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(F.col("body"))).alias("m"))
     rows = rows.withColumn("m", dedup_last(F.col("m")))
     skip = ["data", "valor", *TAG_KEYS]

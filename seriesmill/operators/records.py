@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.jsontext import RECORDS_SCHEMA, dedup_last, is_valid_json
+from seriesmill.functions.jsontext import (
+    RECORDS_SCHEMA,
+    dedup_last,
+    element_maps,
+    is_valid_json,
+    json_kind_native,
+)
 
 RECORD_COLUMNS = ["snapshot_id", "folder", "file_name", "written_at", "item_index", "record"]
 
@@ -13,10 +19,13 @@ RECORD_COLUMNS = ["snapshot_id", "folder", "file_name", "written_at", "item_inde
 def parsed_records(landings: DataFrame) -> DataFrame:
     """Landings with ``records`` (the parsed array of record maps) and ``is_valid``.
 
-    Empty content is a valid file with no records. Anything that does not parse
-    as a JSON array of objects has ``is_valid`` false and null ``records``.
+    Empty content is a valid file with no records. Anything that is not a JSON
+    array has ``is_valid`` false and null ``records``. Elements of an array that are
+    not objects are no records: they are null, and the objects beside them count.
     """
-    parsed = F.when(is_valid_json(F.col("content")), F.from_json(F.col("content"), RECORDS_SCHEMA))
+    content = F.col("content")
+    is_array = is_valid_json(content) & (json_kind_native(content) == "array")
+    parsed = F.when(is_array, F.coalesce(F.from_json(content, RECORDS_SCHEMA), element_maps(content)))
     empty = F.length("content") == 0
     return landings.select(
         "snapshot_id",
@@ -34,7 +43,7 @@ def explode_records(landings: DataFrame, on_invalid: str = "fail") -> DataFrame:
 
     ``on_invalid`` is ``"fail"`` (a file that is not a JSON array stops the job
     with an error naming it) or ``"skip"`` (such a file gives no rows).
-    A null array element gives no row.
+    An array element that is not an object gives no row.
     """
     p = parsed_records(landings)
     if on_invalid == "fail":

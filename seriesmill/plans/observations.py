@@ -204,7 +204,7 @@ typed AS (
     json_extract_string(r, '$.data_ingestao') AS data_ingestao,
     regexp_replace(json_extract_string(r, '$.valor'), '^\\s+|\\s+$', '', 'g') AS valor_text,
     TRY_CAST(json_extract_string(r, '$.ano') AS BIGINT) AS ano, TRY_CAST(json_extract_string(r, '$.mes') AS BIGINT) AS mes
-  FROM recs WHERE r IS NOT NULL AND json_type(r) <> 'NULL'
+  FROM recs WHERE json_type(r) = 'OBJECT'
 ),
 unified_rows AS (
   SELECT

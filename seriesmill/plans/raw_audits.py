@@ -53,8 +53,11 @@ def raw_file_integrity(spark: SparkSession, tables: str) -> DataFrame:
     df = spread(land, "snapshot_id").join(winners, "snapshot_id", "left")
     as_text = F.from_json("content", "array<string>")
     as_maps = F.from_json("content", RECORDS_SCHEMA)
-    by_value = F.transform(as_maps, lambda m: F.array_sort(F.map_entries(m)))
-    distinct_n = F.coalesce(F.size(F.array_distinct(by_value)), F.size(F.array_distinct(as_text)))
+    entries = F.transform(as_maps, lambda m: F.array_sort(F.map_entries(m)))
+    # A variant keeps 5 apart from "5" and puts keys in order. It can't hold a key twice; maps can.
+    values = F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")
+    by_value = F.transform(values, lambda v: F.to_json(v))
+    distinct_n = F.coalesce(*(F.size(F.array_distinct(x)) for x in (by_value, entries, as_text)))
     outcome = (
         F.when(~candidate_name(F.col("file_name")), "ignored_name")
         .when(F.col("listed").isNull(), "replaced")

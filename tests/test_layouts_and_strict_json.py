@@ -73,3 +73,43 @@ def test_compaction_counts_every_file_it_skips(spark, scratch):
     landings.write.parquet(f"{scratch}/raw_snapshots.parquet")
     assert raw_audits.compact_records(spark, scratch).count() == 1
     assert {r["snapshot_id"] for r in raw_audits.skipped_invalid_files(spark, scratch).collect()} == {2, 3, 4, 5}
+
+
+# Invented files and answers: numbers in place of texts, and arrays that hold more than records.
+
+
+def _landed(spark, *contents):
+    from datetime import datetime
+
+    from seriesmill.specs import LANDINGS_SCHEMA
+
+    rows = [(i, "eia/petroleo", f"f{i}.json", datetime(2025, 1, 1), c) for i, c in enumerate(contents)]
+    return spark.createDataFrame(rows, LANDINGS_SCHEMA)
+
+
+def test_elements_that_are_no_objects_dont_spoil_a_file(spark):
+    from seriesmill.operators.records import explode_records
+
+    landed = _landed(spark, '[5, {"valor": 1}, null, "x", [1], {"valor": 2}]', "[5]", "[]", "")
+    found = explode_records(landed, on_invalid="fail").orderBy("item_index").collect()
+    assert [(r.snapshot_id, r.item_index, r.record) for r in found] == [(0, 1, {"valor": "1"}), (0, 5, {"valor": "2"})]
+    assert explode_records(_landed(spark, '{"valor": 1}', "[{]"), on_invalid="skip").count() == 0
+
+
+def test_distinct_records_are_told_apart_by_type(spark, scratch):
+    from seriesmill.plans import raw_audits
+
+    contents = ['[5, "5"]', '[{"a": 5}, {"a": "5"}]', '[{"a": 1, "b": 2}, {"b": 2, "a": 1}]', '[{"a": 1, "a": 2}, {"a": 3}]']
+    _landed(spark, *contents).write.parquet(f"{scratch}/raw_snapshots.parquet")
+    found = raw_audits.raw_file_integrity(spark, scratch).orderBy("snapshot_id").collect()
+    assert [(r.n_records, r.n_distinct_records) for r in found] == [(2, 2), (2, 2), (2, 1), (2, 2)]
+
+
+def test_rates_sent_as_numbers_keep_their_digits(spark):
+    from seriesmill.operators import payloads
+
+    body = r'[{"data": "02/01/2024", "valor": 5.10}, {"valor" : -1E2, "note": "\"valor\": 7.10", "data": null}, 3]'
+    answers = spark.createDataFrame([(1, 1, "bcb", "rate", 200, body)], "response_id long, run_id long, cat_fonte string, cat_indicador string, http_status int, body string")
+    stamps = spark.createDataFrame([(1, "now")], "run_id long, data_ingestao string")
+    rows = payloads.flatten_bcb(answers, stamps, keep_extras=True).collect()
+    assert [(r.data, r.valor, r.extras) for r in rows] == [("02/01/2024", "5.10", {}), (None, "-1E2", {"note": '"valor": 7.10'})]
