@@ -143,7 +143,7 @@ def _landable(distinct: DataFrame, fonte: str, run_gate: bool = True) -> DataFra
 
 
 def _with_stamp(df: DataFrame, runs: DataFrame) -> DataFrame:
-    """Adds each run's ingestion stamp; ``runs`` may also be given as (run_id, data_ingestao) already."""
+    """Adds each run's ingestion stamp, before responses are spread into records; ``runs`` may also be given as (run_id, data_ingestao) already."""
     if "data_ingestao" in runs.columns:
         stamps = runs.select("run_id", "data_ingestao")
     else:
@@ -182,24 +182,22 @@ def flatten_bcb(
     With ``keep_extras`` an ``extras`` map holds the element's other keys
     (neither data, valor nor a tag key), so a landed snapshot keeps them.
     """
-    ok = _landable(distinct, "bcb", run_gate).where(json_kind_native(F.col("body")) == "array")
+    ok = _with_stamp(_landable(distinct, "bcb", run_gate).where(json_kind_native(F.col("body")) == "array"), runs)
     ok = ok.withColumn("body", numbers_as_sent(F.col("body"), "data", "valor"))
-    rows = ok.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(F.col("body"))).alias("m"))
+    rows = ok.select("run_id", *carry, "cat_indicador", "data_ingestao", F.explode(_object_elements(F.col("body"))).alias("m"))
     rows = rows.withColumn("m", dedup_last(F.col("m")))
     skip = ["data", "valor", *TAG_KEYS]
     extras = [F.map_filter("m", lambda k, v: ~k.isin(*skip)).alias("extras")] if keep_extras else []
-    out = rows.select(
+    return rows.select(
         "run_id",
         *carry,
         F.col("cat_indicador").alias("indicador"),
         map_last(F.col("m"), "data").alias("data"),
         map_last(F.col("m"), "valor").alias("valor"),
         F.lit("bcb").alias("fonte"),
+        "data_ingestao",
         *extras,
     )
-    return _with_stamp(out, runs).select(
-        "run_id", *carry, "indicador", "data", "valor", "fonte", "data_ingestao", *(["extras"] if keep_extras else [])
-    )
 
 
 def _last_entries(m: Column) -> Column:
@@ -209,16 +207,17 @@ def _last_entries(m: Column) -> Column:
 
 def flatten_ibge(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
     """Monthly records of every landable ibge run; unparseable periods and values are dropped."""
-    ok = _landable(distinct, "ibge", run_gate)
+    ok = _with_stamp(_landable(distinct, "ibge", run_gate), runs)
     # Parse the serie map into a column first: the repeated-key check reads it
     # several times, and a column is parsed once where an inline expression
     # would be re-evaluated at every reference.
     parsed = ok.select(
-        "run_id", *carry, "cat_indicador", F.from_json(ibge_serie_text(F.col("body")), "map<string,string>").alias("serie")
+        "run_id", *carry, "cat_indicador", "data_ingestao",
+        F.from_json(ibge_serie_text(F.col("body")), "map<string,string>").alias("serie"),
     )
-    rows = parsed.select("run_id", *carry, "cat_indicador", F.explode(_last_entries(F.col("serie"))).alias("e"))
+    rows = parsed.select("run_id", *carry, "cat_indicador", "data_ingestao", F.explode(_last_entries(F.col("serie"))).alias("e"))
     key, value = F.col("e.key"), F.col("e.value")
-    out = rows.select(
+    return rows.select(
         "run_id",
         *carry,
         parse_int_prefix(key, 1, 4).cast("int").alias("ano"),
@@ -227,17 +226,15 @@ def flatten_ibge(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, ca
         parse_decimal_comma(value).alias("valor"),
         F.col("cat_indicador").alias("indicador"),
         F.lit("ibge").alias("fonte"),
+        "data_ingestao",
     ).where(F.col("ano").isNotNull() & F.col("mes").isNotNull() & F.col("valor").isNotNull())
-    return _with_stamp(out, runs).select(
-        "run_id", *carry, "ano", "mes", "periodo", "valor", "indicador", "fonte", "data_ingestao"
-    )
 
 
 def flatten_eia(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, carry: tuple = ()) -> DataFrame:
     """Records of every landable eia run; elements without a period key or a usable value are dropped."""
-    ok = _landable(distinct, "eia", run_gate)
-    data = ok.select("run_id", *carry, "cat_indicador", eia_data_text(F.col("body")).alias("data"))
-    rows = data.select("run_id", *carry, "cat_indicador", F.explode(_object_elements(F.col("data"))).alias("m"))
+    ok = _with_stamp(_landable(distinct, "eia", run_gate), runs)
+    data = ok.select("run_id", *carry, "cat_indicador", "data_ingestao", eia_data_text(F.col("body")).alias("data"))
+    rows = data.select("run_id", *carry, "cat_indicador", "data_ingestao", F.explode(_object_elements(F.col("data"))).alias("m"))
     rows = rows.withColumn("m", dedup_last(F.col("m")))
     m = F.col("m")
     out = rows.select(
@@ -248,8 +245,9 @@ def flatten_eia(distinct: DataFrame, runs: DataFrame, run_gate: bool = True, car
         parse_plain_decimal(map_last(m, "value")).alias("valor"),
         F.col("cat_indicador").alias("indicador"),
         F.lit("eia").alias("fonte"),
+        "data_ingestao",
     ).where(F.col("has_period") & F.col("valor").isNotNull())
-    return _with_stamp(out, runs).select("run_id", *carry, "data_ref", "valor", "indicador", "fonte", "data_ingestao")
+    return out.drop("has_period")
 
 
 # -- exact-text views of the payloads ----------------------------------------------------

@@ -74,14 +74,13 @@ class LatestTable:
         # The batch's typed rows are staged (far smaller than the landings'
         # content), so the content is parsed once.
         rows = lake.checkpointed(self._rows(explode_records(fresh, on_invalid="skip")), lake.new_run_folder(spark, "latest-merge-rows"))
-        touched = rows.select("ano", "mes").distinct()
-        current = self.stored()
-        undated_touched = rows.where(F.col("ano").isNull()).limit(1).count() > 0
-        # Null partition values never match in a join, so the undated partition is added explicitly.
-        current = current.join(touched, ["ano", "mes"], "left_semi")
-        if undated_touched:
-            current = current.unionByName(self.stored().where(F.col("ano").isNull()))
-        both = current.unionByName(rows)
+        # At most one row for each calendar month; as a filter on the partition columns it keeps the scan to those folders.
+        touched = rows.select("ano", "mes").distinct().collect()
+        months = [r["ano"] * 100 + r["mes"] for r in touched if r["ano"] is not None]
+        in_touched = (F.col("ano") * 100 + F.col("mes")).isin(months)
+        if len(months) < len(touched):
+            in_touched |= F.col("ano").isNull()
+        both = self.stored().where(in_touched).unionByName(rows)
         dated = latest_observations(both.where(F.col("data_ref").isNotNull()).select(*LATEST_COLUMNS[:5])).select(
             *LATEST_COLUMNS[:5], F.lit(None).cast("bigint").alias("snapshot_id"), F.lit(None).cast("int").alias("item_index")
         )

@@ -3,7 +3,8 @@
 Log rows arrive in ``logged_at`` order and a copy of a response may arrive
 any time later, so deduplication keeps every ``response_id`` seen in the
 streaming state store (no watermark: a watermark would let a late copy
-through). The file sink's commit log and the query checkpoint together give
+through). That state grows with the log, so it is kept on disk (RocksDB) and
+not in executor memory. The file sink's commit log and the query checkpoint together give
 exactly-once output across stops and restarts.
 """
 
@@ -35,14 +36,23 @@ def unique_responses(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["response_id"])
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run_to_table(df: DataFrame, root: str, name: str) -> str:
-    path = f"{root}/{name}"
-    q = (
-        df.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-        .trigger(availableNow=True)
-        .start(path)
-    )
+    path, conf = f"{root}/{name}", df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ON_DISK)  # a query takes its settings over when it starts
+    try:
+        q = (
+            df.writeStream.format("parquet")
+            .option("checkpointLocation", f"{root}/_checkpoints/{name}")
+            .trigger(availableNow=True)
+            .start(path)
+        )
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
     q.awaitTermination()
     return path
 
