@@ -51,8 +51,27 @@ SENTENCES = {
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "unlicense": "This is free and unencumbered software released into the public domain",
+    "apache-short": "Licensed under Apache 2.0",
+    "apache-short-the": "Licensed under the Apache 2.0 License",
+    "lgpl-free": "This library is free software",
+    "lgpl-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    "lgpl-3": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl-3": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "boost": "Distributed under the Boost Software License, Version 1.0",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "spdx": "SPDX-License-Identifier",
     "reserved": "All rights reserved",
 }
+#: Identifiers that may follow "SPDX-License-Identifier:".
+SPDX = (
+    "0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 "
+    "CC0-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later ISC "
+    "LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later MIT MPL-2.0 MS-PL OFL-1.1 PostgreSQL Unlicense "
+    "WTFPL Zlib"
+).split()
+SENTENCES |= {f"id-{name}": name for name in SPDX}
 CREATIVE_COMMONS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 for _kind in CREATIVE_COMMONS:
     for _version in ("3.0", "4.0"):
@@ -60,14 +79,24 @@ for _kind in CREATIVE_COMMONS:
 
 #: Licences and the sentences that make them, in this order within a text; the first rule that fits comes first.
 RULES = [
+    *((name, ("spdx", f"id-{name}")) for name in SPDX),
     ("MIT", ("mit-grant", "mit-notice")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-3")),
     ("GPL-2.0-or-later", ("gpl-free", "gpl-2")),
+    ("LGPL-2.1-or-later", ("lgpl-free", "lgpl-2.1")),
+    ("LGPL-3.0-or-later", ("lgpl-free", "lgpl-3")),
+    ("LGPL-3.0-or-later", ("gpl-free", "lgpl-3")),
+    ("AGPL-3.0-or-later", ("gpl-free", "agpl-3")),
+    ("Zlib", ("zlib", "zlib-grant")),
     ("Apache-2.0", ("apache-notice", "apache-terms")),
     ("Apache-2.0", ("apache-line",)),
     ("Apache-2.0", ("apache-notice",)),
+    ("Apache-2.0", ("apache-short",)),
+    ("Apache-2.0", ("apache-short-the",)),
+    ("EPL-2.0", ("epl-2",)),
+    ("BSL-1.0", ("boost",)),
     ("MIT", ("mit-line",)),
     ("MIT", ("mit-released",)),
     ("MIT", ("mit-name",)),
@@ -82,6 +111,9 @@ RULES = [
 ]
 
 
+NEAR = 2000  # characters at most between one sentence of a rule and the next
+
+
 def normalised(sentence: str) -> str:
     return NOT_PLAIN.sub(" ", sentence.lower()).strip()
 
@@ -107,6 +139,32 @@ def _known_sentence(text: str, part: re.Match) -> tuple[str, int] | None:
     return found
 
 
+def _in_order(places: dict[str, list[tuple[int, int]]], rule: tuple[str, ...]) -> list[tuple[int, int]]:
+    """Where a rule's sentences follow each other closely; what is used is taken out of ``places``.
+
+    Every sentence is looked at once: a later match never needs one that an earlier match has passed.
+    """
+    found, used, at = [], [set() for _ in rule], [0] * len(rule)
+    for first, (start, end) in enumerate(places[rule[0]]):
+        chosen = [first]
+        for k, identifier in enumerate(rule[1:], 1):
+            own = places[identifier]
+            while at[k] < len(own) and own[at[k]][0] < end:
+                at[k] += 1
+            if at[k] == len(own) or own[at[k]][0] - end > NEAR:
+                break
+            chosen.append(at[k])
+            end = own[at[k]][1]
+        if len(chosen) == len(rule):
+            found.append((start, end))
+            for k, i in enumerate(chosen):
+                used[k].add(i)
+                at[k] = max(at[k], i + 1)
+    for taken, identifier in zip(used, rule, strict=True):
+        places[identifier] = [p for i, p in enumerate(places[identifier]) if i not in taken]
+    return found
+
+
 def recognise(text: str | None) -> list[tuple[str, int, int]]:
     """Licences of a whole text, each with the start of its first and the end of its last sentence."""
     found, done = [], 0
@@ -116,18 +174,12 @@ def recognise(text: str | None) -> list[tuple[str, int, int]]:
         if known := _known_sentence(text, m):
             identifier, done = known
             found.append((identifier, m.start() + len(m[0]) - len(m[0].lstrip()), done))
-    licences = []
-    for licence, rule in RULES if found else ():
-        while True:
-            used, at = [], 0
-            for i, (identifier, _, _) in enumerate(found):
-                if at < len(rule) and identifier == rule[at]:
-                    used.append(i)
-                    at += 1
-            if at < len(rule):
-                break
-            licences.append((licence, found[used[0]][1], found[used[-1]][2]))
-            found = [f for i, f in enumerate(found) if i not in used]
+    licences, places = [], {}
+    for identifier, start, end in found:
+        places.setdefault(identifier, []).append((start, end))
+    for licence, rule in RULES:
+        if all(identifier in places for identifier in rule):
+            licences += [(licence, start, end) for start, end in _in_order(places, rule)]
     # "All rights reserved" right before a BSD grant is part of that notice.
     bsd = [start for licence, start, _ in licences if licence.startswith("BSD-")]
     opening = lambda end: any(end <= start and not normalised(text[end:start]) for start in bsd)

@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = re.compile(r"[A-Za-z0-9._%+-]+")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# A match never needs to start inside a run, so a long run is read once.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
@@ -74,7 +76,7 @@ put a dot on the map at home
 born in 1975 in a town of 5000
 """
 LABELS = ("outside", "phone", "in phone", "email", "in email")
-ANCHOR = re.compile(r"\S*[0-9@]\S*|\b[Dd][Oo][Tt]\b")
+ANCHOR = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*|\b[Dd][Oo][Tt]\b")
 WORD = re.compile(r"\S+")
 AROUND = 6  # words read on both sides of an anchor
 AHEAD = re.compile(r"\S*(?:\s+\S+){0,%d}" % AROUND)
@@ -181,11 +183,22 @@ def _passes_luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, leftmost first: each at-sign is found, then what stands around it."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        mailbox, domain = MAILBOX.match(text[free:at][::-1]), DOMAIN.match(text, at + 1)
+        if mailbox and domain:
+            yield at - mailbox.end(), domain.end()
+        free = domain.end() if mailbox and domain else at + 1
+        at = text.find("@", free)
+
+
 def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     """Start, kind (as listed) and end of every fixed form, in order."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        found += [(start, 0, end) for start, end in addresses(text)]
     found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split(".") if len(p.lstrip("0")) <= 3) and all(len(p.lstrip("0")) <= 3 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])

@@ -24,6 +24,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20  # characters
+PIECE = 200  # characters of a string that are judged together
 #: Least entropy, in bits a character, for each character class; the first class that fits counts.
 #: Long words in one case come close to random letters, so their limit is higher.
 ENTROPY_LIMITS = (
@@ -80,8 +81,29 @@ def _weight(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(0.0)
 
 
+def _pieces(string: Column) -> Column:
+    """A string cut into pieces that hold all its windows.
+
+    A place in a string is found by walking there, so windows slide over short pieces.
+    Each takes in the start of the next; a rest shorter than a window is then done with.
+    """
+    cut = F.regexp_extract_all(string, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    following = F.slice(cut, F.lit(2), F.greatest(F.lit(0), F.size(cut) - 1))
+    whole = F.zip_with(cut, following, lambda a, b: F.concat(a, F.substring(F.coalesce(b, F.lit("")), 1, WINDOW - 1)))
+    return F.when(F.char_length(string) > PIECE, F.filter(whole, lambda p: F.char_length(p) >= WINDOW)).otherwise(F.array(string))
+
+
 def highest_entropy(string: Column) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of a string."""
+    return F.array_max(F.transform(_pieces(string), _highest_in_piece))
+
+
+def reaches_entropy(string: Column, least: Column) -> Column:
+    """Whether any window of a string has that entropy; nothing is read beyond the first piece that has."""
+    return F.exists(_pieces(string), lambda p: _highest_in_piece(p) >= least)
+
+
+def _highest_in_piece(string: Column) -> Column:
     first = F.substring(string, 1, WINDOW)
     count = lambda window, c: F.length(window) - F.length(F.replace(window, c, F.lit("")))
     begin = F.aggregate(
@@ -129,7 +151,7 @@ def random_strings(text: Column, known: Column, allowed: Sequence[str] = ALLOWED
         listed = F.lit(False)
         for pattern in allowed:
             listed = listed | s["found"].rlike(pattern)
-        return F.when(listed, False).otherwise(highest_entropy(s["found"]) >= limit)
+        return F.when(listed, False).otherwise(reaches_entropy(s["found"], limit))
 
     return F.filter(_matches(_blanked(text, known), CANDIDATE, "entropy"), passes)
 
