@@ -15,6 +15,14 @@ from seriesmill.lake import checkpointed, new_run_folder
 from seriesmill.llm import bpe_chunks, decontamination, near_dedup, queries, secret_scan, toxicity
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _matching(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
     """Documents that a table of doc_id and text_key names (left_semi), or the others (left_anti)."""
     named = decided.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
@@ -35,8 +43,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -
     found = near_dedup.near_duplicates(docs, width=5, least_percent=80).where("root is not null")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))  # null ids come last
     one = found.groupBy("root").agg(first.alias("one")).select("one.*")
-    kept = _matching(docs.where(worded), one, "left_semi").withColumn("_key", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key").union(docs.where(~worded))
+    key = _unused(docs, "key")
+    kept = _matching(docs.where(worded), one, "left_semi").withColumn(key, F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", key]).drop(key).union(docs.where(~worded))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,16 +58,21 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` counted anew."""
     text = F.col("text")
-    spans = docs.withColumn("_known", secret_scan.known_secrets(text))
-    spans = spans.withColumn("_all", F.array_sort(F.concat("_known", secret_scan.random_strings(text, F.col("_known")))))
-    clean = spans.withColumn("text", secret_scan.redacted(text, F.col("_all"))).drop("_known", "_all")
+    known, every = _unused(docs, "known"), _unused(docs, "every")
+    spans = docs.withColumn(known, secret_scan.known_secrets(text))
+    spans = spans.withColumn(every, F.array_sort(F.concat(known, secret_scan.random_strings(text, F.col(known)))))
+    clean = spans.withColumn("text", secret_scan.redacted(text, F.col(every))).drop(known, every)
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents with their token ids (little-endian unsigned 32-bit) and the text decoded from them."""
-    coded = docs.withColumn("_bpe", bpe_chunks.bpe(queries.tokenizer_json())("text"))
-    return coded.withColumns({"token_ids": F.col("_bpe.token_ids"), "decoded": F.col("_bpe.decoded")}).drop("_bpe")
+    """All documents with their token ids (little-endian unsigned 32-bit) and the text decoded from them.
+
+    The new columns are ``token_ids`` and ``decoded``, with an underscore in front where documents have such a column.
+    """
+    bpe = _unused(docs, "bpe")
+    coded = docs.withColumn(bpe, bpe_chunks.bpe(queries.tokenizer_json())("text"))
+    return coded.withColumns({_unused(docs, name): F.col(f"{bpe}.{name}") for name in ("token_ids", "decoded")}).drop(bpe)
 
 
 STAGES = [
