@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CUT_BITS = 8  # a cut every 256 bytes on average
 CACHED_CHUNKS = 16 << 20  # bytes of memory, about
-CACHED_WORDS = 40 << 20
+CACHED_WORDS = 60 << 20
 TEXT_AT_ONCE = 1 << 18  # characters whose chunks are laid out at a time
 MARK = "\x01"  # stands alone between words that are encoded together
 TOGETHER = 100
