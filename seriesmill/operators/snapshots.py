@@ -101,7 +101,32 @@ def write_snapshots(
     names = lake.checkpointed(
         snapshot_names(spark, new_runs, raw_root, fonte), lake.new_run_folder(spark, "snapshot-names")
     )
-    landing = uuid.uuid4().hex
+    _write_named(records, names, raw_root, fonte, record, uuid.uuid4().hex)
+    return names
+
+
+def write_delivery(
+    spark: SparkSession, records: DataFrame, runs: DataFrame, raw_root: str, fonte: str, record: Column, delivery: str
+) -> None:
+    """Land what has arrived of some runs so far, each run's records as one more snapshot.
+
+    A run may come in any number of deliveries; its snapshots are named
+    ``<dataset>_<stamp>_<run_id>_<delivery>.json``. A delivery that is in the
+    manifest has landed whole and isn't written again.
+    """
+    landed = read_manifest(spark, raw_root).where((F.col("fonte") == fonte) & F.col("landing").startswith(f"{delivery}-"))
+    if not landed.isEmpty():
+        return
+    clocks = runs.groupBy("run_id").agg(snapshot_stamp(F.min("started_at")).alias("stamp"))
+    dataset, ending = F.lit(PROVIDER_BY_FONTE[fonte].dataset), F.lit(f"{delivery}.json")
+    name = F.concat_ws("_", dataset, "stamp", F.col("run_id").cast("string"), ending)
+    names = records.select("run_id").distinct().join(clocks, "run_id", "left").select("run_id", name.alias("snapshot"))
+    # A delivery that was stopped left its files behind: this one gets a folder of its own.
+    _write_named(records, names, raw_root, fonte, record, f"{delivery}-{uuid.uuid4().hex}")
+
+
+def _write_named(records: DataFrame, names: DataFrame, raw_root: str, fonte: str, record: Column, landing: str) -> None:
+    """Write the records of the named runs, then list them in the manifest."""
     lines = records.join(names, "run_id").select("snapshot", record.alias("value"))
     # About one writer per snapshot, so snapshot folders hold few files;
     # adaptive execution splits a snapshot too large for one task.
@@ -109,7 +134,6 @@ def write_snapshots(
         f"{snapshots_path(raw_root, fonte)}/landing={landing}"
     )
     mark_landed(names, raw_root, fonte, landing)
-    return names
 
 
 def read_snapshots(spark: SparkSession, raw_root: str, fonte: str) -> DataFrame:

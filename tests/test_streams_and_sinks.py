@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 import model
 from seriesmill import lake
-from seriesmill.operators import snapshots
+from seriesmill.operators import payloads, snapshots
 from seriesmill.operators.snapshots import write_snapshots
 from seriesmill.plans import ingest
+from seriesmill.plans.refine import refine_raw_root
 from seriesmill.sources.landings import read_landings
 from seriesmill.streaming import landings_stream, latest_merge, responses_stream
 from seriesmill.streaming.latest_merge import LatestTable
@@ -105,6 +106,36 @@ def test_responses_stream_dedup_across_restart(spark, scratch):
     assert model.spark_rows(got) == model.multiset(want.values())
 
 
+def test_streamed_responses_land_once_as_snapshots(spark, scratch, monkeypatch):
+    folder, src, raw = data_dir("odd"), f"{scratch}/src", f"{scratch}/raw"
+    log, catalog, runs = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("api_responses", "series_catalog", "ingest_runs"))
+
+    def run():
+        responses_stream.run_landing_stream(responses_stream.read_response_stream(spark, src), catalog, runs, raw)
+
+    log.where(F.col("response_id") % 2 == 0).coalesce(1).write.parquet(src)
+    run()
+    # The whole log arrives later. Landing it stops after the first provider, and the batch is replayed.
+    log.coalesce(1).write.mode("append").parquet(src)
+    write = responses_stream.write_delivery
+
+    def stops(spark, records, runs, raw_root, fonte, *rest):
+        if fonte == "ibge":
+            raise OSError("stopped between two providers")
+        write(spark, records, runs, raw_root, fonte, *rest)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(responses_stream, "write_delivery", stops)
+        with pytest.raises(Exception, match="stopped between two providers"):
+            run()
+    run()
+    distinct = payloads.distinct_responses(log, catalog)
+    want = payloads.flatten_all(distinct, runs, run_gate=False).select(*ingest.INGEST_ALL_COLUMNS)
+    got = model.spark_rows(ingest.read_landed_rows(spark, raw))
+    assert got and got == model.spark_rows(want)
+    assert refine_raw_root(spark, raw, f"{scratch}/lake").counts["bcb"] == want.where("fonte = 'bcb'").count()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_snapshot_sink_round_trip_and_no_relanding(spark, scratch, scale):
     folder, raw = data_dir(scale), f"{scratch}/raw"
