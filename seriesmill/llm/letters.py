@@ -20,7 +20,8 @@ def letter_codes(text: str | None) -> np.ndarray:
     """The lower-case letters of a text as code points, with one blank around and between words."""
     codes = LETTER_OR_BLANK[np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), np.uint32)]
     blank = codes == BLANK
-    return np.concatenate([codes[~(blank & np.roll(blank, 1))], [BLANK]]).astype(np.uint32)
+    repeated = blank[1:] & blank[:-1]
+    return codes[np.append(True, ~repeated)]
 
 
 def window_keys(codes: np.ndarray, width: int) -> np.ndarray:
