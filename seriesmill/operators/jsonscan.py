@@ -5,7 +5,9 @@ cannot say whether a value was a string or a number. The audit and source
 views need both, so these operators parse with Python's C decoder inside
 ``mapInArrow``: each task receives Arrow batches of its partition and emits
 flat, already-exploded Arrow batches, so no nested Python objects cross the
-Arrow boundary. The input must already be spread over the cluster (the
+Arrow boundary. Documents are parsed one at a time and rows leave a few
+thousand at a time, so a task's memory depends on neither the number of
+documents nor that of their elements. The input must already be spread over the cluster (the
 callers' inputs are hash-partitioned by their id after deduplication).
 
 Value texts follow one rule everywhere: a string's content, a number's text
@@ -16,7 +18,7 @@ nested array or object.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,6 +33,8 @@ from seriesmill.functions.jsontext import FIRST_IF_ARRAY, load_json, value_kind,
 cloudpickle.register_pickle_by_value(jsontext)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_AT_ONCE = 5_000  # of a scan's output
+
 _MISSING = object()
 
 
@@ -67,6 +71,30 @@ def _carry_fields(df: DataFrame, carry: tuple[str, ...]) -> list[T.StructField]:
     return [df.schema[c] for c in carry]
 
 
+def _scanned(
+    df: DataFrame, text: str, carry: tuple[str, ...], fields: list[T.StructField], rows_of: Callable[[object], Iterator[tuple]]
+) -> DataFrame:
+    """``carry`` and ``fields`` for every row that ``rows_of`` finds in the parsed document of column ``text``."""
+    schema = T.StructType(_carry_fields(df, carry) + fields)
+    arrow_schema = _arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            texts, kept = batch.column(text), [batch.column(c) for c in carry]
+            for i in range(batch.num_rows):
+                carried = tuple(c[i].as_py() for c in kept)
+                for found in rows_of(_parse(texts[i].as_py())):
+                    rows.append(carried + found)
+                    if len(rows) == ROWS_AT_ONCE:
+                        yield _batch(rows, arrow_schema)
+                        rows = []
+        if rows:
+            yield _batch(rows, arrow_schema)
+
+    return df.select(text, *carry).mapInArrow(run, schema)
+
+
 def array_elements(
     df: DataFrame, text: str, path: tuple, fields: tuple[str, ...], carry: tuple[str, ...]
 ) -> DataFrame:
@@ -78,7 +106,7 @@ def array_elements(
     repeated key counts by its last value). Text that is not valid JSON, or
     has no array at ``path``, gives no rows.
     """
-    out_fields = _carry_fields(df, carry) + [
+    out_fields = [
         T.StructField("item_index", T.IntegerType()),
         T.StructField("element_kind", T.StringType()),
         T.StructField("n_keys", T.IntegerType()),
@@ -89,34 +117,17 @@ def array_elements(
             T.StructField(f"{f}_kind", T.StringType()),
             T.StructField(f"{f}_text", T.StringType()),
         ]
-    schema = T.StructType(out_fields)
-    arrow_schema = _arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = {name: [] for name in arrow_schema.names}
-            texts = batch.column(text).to_pylist()
-            kept = {c: batch.column(c).to_pylist() for c in carry}
-            for row, t in enumerate(texts):
-                arr = _at(_parse(t), path)
-                if not isinstance(arr, list):
-                    continue
-                for i, e in enumerate(arr):
-                    for c in carry:
-                        cols[c].append(kept[c][row])
-                    cols["item_index"].append(i)
-                    cols["element_kind"].append(value_kind(e))
-                    is_obj = isinstance(e, dict)
-                    cols["n_keys"].append(len(e) if is_obj else None)
-                    for f in fields:
-                        present = is_obj and f in e
-                        v = e[f] if present else None
-                        cols[f"{f}_present"].append(present)
-                        cols[f"{f}_kind"].append(value_kind(v) if present else None)
-                        cols[f"{f}_text"].append(value_text(v) if present else None)
-            yield _batch(cols, arrow_schema)
+    def elements(doc) -> Iterator[tuple]:
+        arr = _at(doc, path)
+        for i, e in enumerate(arr if isinstance(arr, list) else ()):
+            is_obj = isinstance(e, dict)
+            row = [i, value_kind(e), len(e) if is_obj else None]
+            for f in fields:
+                row += (True, value_kind(e[f]), value_text(e[f])) if is_obj and f in e else (False, None, None)
+            yield tuple(row)
 
-    return df.select(text, *carry).mapInArrow(run, schema)
+    return _scanned(df, text, carry, out_fields, elements)
 
 
 def object_members(df: DataFrame, text: str, path: tuple, carry: tuple[str, ...]) -> DataFrame:
@@ -125,36 +136,19 @@ def object_members(df: DataFrame, text: str, path: tuple, carry: tuple[str, ...]
     A repeated key keeps its last value at its first position. Text that is not
     valid JSON, or has no object at ``path``, gives no rows.
     """
-    schema = T.StructType(
-        _carry_fields(df, carry)
-        + [
-            T.StructField("pos", T.IntegerType()),
-            T.StructField("key", T.StringType()),
-            T.StructField("kind", T.StringType()),
-            T.StructField("text", T.StringType()),
-        ]
-    )
-    arrow_schema = _arrow_schema(schema)
+    out_fields = [
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = {name: [] for name in arrow_schema.names}
-            texts = batch.column(text).to_pylist()
-            kept = {c: batch.column(c).to_pylist() for c in carry}
-            for row, t in enumerate(texts):
-                obj = _at(_parse(t), path)
-                if not isinstance(obj, dict):
-                    continue
-                for i, (k, v) in enumerate(obj.items()):
-                    for c in carry:
-                        cols[c].append(kept[c][row])
-                    cols["pos"].append(i)
-                    cols["key"].append(k)
-                    cols["kind"].append(value_kind(v))
-                    cols["text"].append(value_text(v))
-            yield _batch(cols, arrow_schema)
+    def members(doc) -> Iterator[tuple]:
+        obj = _at(doc, path)
+        for i, (k, v) in enumerate(obj.items() if isinstance(obj, dict) else ()):
+            yield i, k, value_kind(v), value_text(v)
 
-    return df.select(text, *carry).mapInArrow(run, schema)
+    return _scanned(df, text, carry, out_fields, members)
 
 
 def element_records(df: DataFrame, text: str, carry: tuple[str, ...]) -> DataFrame:
@@ -164,33 +158,16 @@ def element_records(df: DataFrame, text: str, carry: tuple[str, ...]) -> DataFra
     element; a JSON null is a null value under a present key; a non-object
     element has an empty map). Invalid JSON or a non-array gives no rows.
     """
-    schema = T.StructType(
-        _carry_fields(df, carry)
-        + [
-            T.StructField("item_index", T.IntegerType()),
-            T.StructField("record", T.MapType(T.StringType(), T.StringType())),
-        ]
-    )
-    arrow_schema = _arrow_schema(schema)
+    out_fields = [
+        T.StructField("item_index", T.IntegerType()),
+        T.StructField("record", T.MapType(T.StringType(), T.StringType())),
+    ]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = {name: [] for name in arrow_schema.names}
-            texts = batch.column(text).to_pylist()
-            kept = {c: batch.column(c).to_pylist() for c in carry}
-            for row, t in enumerate(texts):
-                arr = _parse(t)
-                if not isinstance(arr, list):
-                    continue
-                for i, e in enumerate(arr):
-                    for c in carry:
-                        cols[c].append(kept[c][row])
-                    cols["item_index"].append(i)
-                    items = e.items() if isinstance(e, dict) else ()
-                    cols["record"].append([(k, value_text(v)) for k, v in items])
-            yield _batch(cols, arrow_schema)
+    def records(doc) -> Iterator[tuple]:
+        for i, e in enumerate(doc if isinstance(doc, list) else ()):
+            yield i, [(k, value_text(v)) for k, v in e.items()] if isinstance(e, dict) else []
 
-    return df.select(text, *carry).mapInArrow(run, schema)
+    return _scanned(df, text, carry, out_fields, records)
 
 
 def element_keys(df: DataFrame, text: str, carry: tuple[str, ...]) -> DataFrame:
@@ -199,44 +176,29 @@ def element_keys(df: DataFrame, text: str, carry: tuple[str, ...]) -> DataFrame:
     Columns: ``carry``, ``item_index``, ``key`` and ``kind``. Elements with no
     keys give one row with a null key, so every element is counted.
     """
-    schema = T.StructType(
-        _carry_fields(df, carry)
-        + [
-            T.StructField("item_index", T.IntegerType()),
-            T.StructField("key", T.StringType()),
-            T.StructField("kind", T.StringType()),
-        ]
-    )
-    arrow_schema = _arrow_schema(schema)
+    out_fields = [
+        T.StructField("item_index", T.IntegerType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = {name: [] for name in arrow_schema.names}
-            texts = batch.column(text).to_pylist()
-            kept = {c: batch.column(c).to_pylist() for c in carry}
-            for row, t in enumerate(texts):
-                arr = _parse(t)
-                if not isinstance(arr, list):
-                    continue
-                for i, e in enumerate(arr):
-                    pairs = [(k, value_kind(v)) for k, v in e.items()] if isinstance(e, dict) and e else [(None, None)]
-                    for k, kind in pairs:
-                        for c in carry:
-                            cols[c].append(kept[c][row])
-                        cols["item_index"].append(i)
-                        cols["key"].append(k)
-                        cols["kind"].append(kind)
-            yield _batch(cols, arrow_schema)
+    def keys(doc) -> Iterator[tuple]:
+        for i, e in enumerate(doc if isinstance(doc, list) else ()):
+            if isinstance(e, dict) and e:
+                for k, v in e.items():
+                    yield i, k, value_kind(v)
+            else:
+                yield i, None, None
 
-    return df.select(text, *carry).mapInArrow(run, schema)
+    return _scanned(df, text, carry, out_fields, keys)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
 
-def _batch(cols: dict[str, list], arrow_schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [pa.array(cols[n], type=arrow_schema.field(n).type) for n in arrow_schema.names]
+def _batch(rows: list[tuple], arrow_schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [pa.array(values, type=f.type) for values, f in zip(zip(*rows), arrow_schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
