@@ -24,6 +24,7 @@ class _Documents:
 
 
 SCANS = {
+    "element_keys": lambda d: jsonscan.element_keys(d, "text", ("id",)),
     "element_records": lambda d: jsonscan.element_records(d, "text", ("id",)),
 }
 
