@@ -26,6 +26,8 @@ class _Documents:
 SCANS = {
     "element_keys": lambda d: jsonscan.element_keys(d, "text", ("id",)),
     "element_records": lambda d: jsonscan.element_records(d, "text", ("id",)),
+    "array_elements": lambda d: jsonscan.array_elements(d, "text", (), ("a",), ("id",)),
+    "object_members": lambda d: jsonscan.object_members(d, "text", (jsonscan.FIRST_IF_ARRAY, "all"), ("id",)),
 }
 
 
