@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import re
+from datetime import datetime
+
+from pyspark.sql import functions as F
 
 from seriesmill.operators import payloads
+from seriesmill.operators.snapshots import write_snapshots
 
 
 def _plan(df, capsys) -> str:
@@ -13,6 +18,12 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def _land_small_runs(spark, raw_root: str, runs: int) -> None:
+    ids = spark.range(runs).select(F.col("id").alias("run_id"))
+    clocks = ids.select("run_id", F.lit(datetime(2024, 1, 1)).alias("started_at"))
+    write_snapshots(spark, ids, clocks, raw_root, "ibge", F.to_json(F.struct(F.col("run_id").alias("ano"))))
+
+
 def test_only_copied_responses_are_sorted_to_drop_copies(spark, scratch, capsys):
     rows = [(1, 7, "a"), (2, 7, "b"), (2, 7, "b"), (None, 7, "c"), (None, 7, "c"), (3, 8, None)]
     spark.createDataFrame(rows, "response_id long, series_id long, body string").write.parquet(f"{scratch}/log")
@@ -21,3 +32,10 @@ def test_only_copied_responses_are_sorted_to_drop_copies(spark, scratch, capsys)
     kept = sorted((r["response_id"] or 0, r["body"] or "", r["cat_fonte"] or "") for r in found.collect())
     assert kept == [(0, "c", "bcb"), (1, "a", "bcb"), (2, "b", "bcb"), (3, "", "")]
     assert re.search(r"ShuffledHashJoin .*LeftAnti", _plan(found, capsys))
+
+
+def test_many_small_snapshots_are_written_by_many_tasks(spark, scratch):
+    _land_small_runs(spark, scratch, 60)
+    files = glob.glob(f"{scratch}/**/snapshot=*/part-*", recursive=True)
+    assert len(files) == 60
+    assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 4
