@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from seriesmill.operators import payloads
-from seriesmill.operators.snapshots import write_snapshots
+from seriesmill.operators.snapshots import read_snapshot_records, write_snapshots
+from seriesmill.specs import PROVIDERS
 
 
 def _plan(df, capsys) -> str:
@@ -39,3 +40,10 @@ def test_many_small_snapshots_are_written_by_many_tasks(spark, scratch):
     files = glob.glob(f"{scratch}/**/snapshot=*/part-*", recursive=True)
     assert len(files) == 60
     assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 4
+
+
+def test_each_landed_line_is_parsed_once(spark, scratch, capsys):
+    _land_small_runs(spark, scratch, 3)
+    records = read_snapshot_records(spark, scratch)
+    assert _plan(records, capsys).count("from_json") == len(PROVIDERS)
+    assert sorted(r["record"]["ano"] for r in records.collect()) == ["0", "1", "2"]
