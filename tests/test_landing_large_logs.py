@@ -47,3 +47,31 @@ def test_each_landed_line_is_parsed_once(spark, scratch, capsys):
     records = read_snapshot_records(spark, scratch)
     assert _plan(records, capsys).count("from_json") == len(PROVIDERS)
     assert sorted(r["record"]["ano"] for r in records.collect()) == ["0", "1", "2"]
+
+
+def _log_of_rates(spark, scratch: str):
+    """Fetched exchange rates: equal times, a date twice in a response, an element that isn't an object."""
+    at, later = datetime(2024, 1, 5), datetime(2024, 1, 6)
+    rate = '{{"data":"{}","valor":"{}"}}'.format
+    a, b = "02/01/2024", "03/01/2024"
+    rows = [
+        (2, at, f"[{rate(a, '2')},{rate(b, '7')}]"),
+        (-1, at, f"[{rate(a, '9')},{rate(a, '1')},{rate(a, 'x')}]"),
+        (3, later, f"[{rate(a, '5')},{rate(a, '6')},{rate(a, ' 5 ')},{rate(a, 'x')},3]"),
+        (4, later, f"[{rate(b, '7.0')}]"),
+        (5, later, f"[{rate(b, '8')}] x"),
+    ]
+    log = spark.createDataFrame([(i, 7, t, 200, body) for i, t, body in rows],
+                                "response_id long, series_id long, requested_at timestamp, http_status int, body string")
+    log.write.parquet(f"{scratch}/api_responses.parquet")
+    catalog = spark.createDataFrame([(7, "bcb", "rate")], "series_id long, fonte string, indicador string")
+    catalog.write.parquet(f"{scratch}/series_catalog.parquet")
+
+
+def test_latest_fetched_rates_are_found_without_sorting_elements(spark, scratch, capsys):
+    _log_of_rates(spark, scratch)
+    log = spark.read.parquet(f"{scratch}/api_responses.parquet")
+    tagged = log.withColumns({"cat_fonte": F.lit("bcb"), "cat_indicador": F.lit("rate")})
+    latest = payloads.bcb_readings(tagged).groupBy("indicador", "data_ref").agg(F.max_by("v", "last_order").alias("v"))
+    assert sorted((r["data_ref"].day, r["v"]) for r in latest.collect()) == [(2, 5.0), (3, 7.0)]
+    assert "Sort" not in _plan(latest, capsys)
