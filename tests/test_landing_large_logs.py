@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.operators import payloads
 from seriesmill.operators.snapshots import read_snapshot_records, write_snapshots
+from seriesmill.plans import fetches
 from seriesmill.specs import PROVIDERS
 
 
@@ -75,3 +76,10 @@ def test_latest_fetched_rates_are_found_without_sorting_elements(spark, scratch,
     latest = payloads.bcb_readings(tagged).groupBy("indicador", "data_ref").agg(F.max_by("v", "last_order").alias("v"))
     assert sorted((r["data_ref"].day, r["v"]) for r in latest.collect()) == [(2, 5.0), (3, 7.0)]
     assert "Sort" not in _plan(latest, capsys)
+
+
+def test_revised_rates_are_found_without_sorting_elements(spark, scratch, capsys):
+    _log_of_rates(spark, scratch)
+    revised = fetches.observation_revisions(spark, scratch)
+    assert [tuple(r)[2:] for r in revised.collect()] == [(5, 9.0, 5.0)]
+    assert not re.search(r"SortAggregate\(key=\[series_id", _plan(revised, capsys))
