@@ -83,3 +83,25 @@ def test_revised_rates_are_found_without_sorting_elements(spark, scratch, capsys
     revised = fetches.observation_revisions(spark, scratch)
     assert [tuple(r)[2:] for r in revised.collect()] == [(5, 9.0, 5.0)]
     assert not re.search(r"SortAggregate\(key=\[series_id", _plan(revised, capsys))
+
+
+def test_exchange_rate_bodies_are_parsed_once_to_land(spark, scratch, capsys):
+    bodies = [
+        '[{"data":"02/01/2024","valor":"5.10"},null,{"valor":null}]',
+        '[{"data":"03/01/2024","valor":5.10}]',
+        '[{"data":"04/01/2024","valor":"a","note":"b"},7]',
+        r'[{"data":"05/01/2024","a\"data":"b","valor":"10:30"}]',
+    ]
+    answers = spark.createDataFrame(
+        [(i, "bcb", "rate", 200, True, b) for i, b in enumerate(bodies)],
+        "run_id long, cat_fonte string, cat_indicador string, http_status int, body_is_json boolean, body string",
+    )
+    answers.write.parquet(f"{scratch}/answers")
+    stamps = spark.createDataFrame([(i, "2024") for i in range(4)], "run_id long, data_ingestao string")
+    rows = payloads.flatten_bcb(spark.read.parquet(f"{scratch}/answers"), stamps, keep_extras=True)
+    found = sorted(((r["run_id"], r["data"], r["valor"], r["extras"]) for r in rows.collect()), key=str)
+    assert found == [
+        (0, "02/01/2024", "5.10", {}), (0, None, None, {}), (1, "03/01/2024", "5.10", {}),
+        (2, "04/01/2024", "a", {"note": "b"}), (3, "05/01/2024", "10:30", {'a"data': "b"}),
+    ]
+    assert not re.search(r"Filter .*from_json", _plan(rows, capsys))
