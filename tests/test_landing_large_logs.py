@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from seriesmill.operators import payloads
-from seriesmill.operators.snapshots import read_snapshot_records, write_snapshots
+from seriesmill.operators.snapshots import read_snapshot_records, read_snapshots, write_snapshots
 from seriesmill.plans import fetches
+from seriesmill.sources.landings import default_parallelism
 from seriesmill.specs import PROVIDERS
 
 
@@ -105,3 +106,16 @@ def test_exchange_rate_bodies_are_parsed_once_to_land(spark, scratch, capsys):
         (2, "04/01/2024", "a", {"note": "b"}), (3, "05/01/2024", "10:30", {'a"data': "b"}),
     ]
     assert not re.search(r"Filter .*from_json", _plan(rows, capsys))
+
+
+def test_snapshot_folders_are_listed_by_few_tasks(spark, scratch):
+    _land_small_runs(spark, scratch, 60)
+    spark.sparkContext.setJobGroup(scratch, "reading snapshots")
+    try:
+        lines = read_snapshots(spark, scratch, "ibge")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= default_parallelism(spark)
+    assert lines.count() == 60
