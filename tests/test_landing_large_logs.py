@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seriesmill.operators import payloads
 from seriesmill.operators.snapshots import read_snapshot_records, read_snapshots, write_snapshots
 from seriesmill.plans import fetches
+from seriesmill.plans.ingest import read_landed_rows
 from seriesmill.sources.landings import default_parallelism
 from seriesmill.specs import PROVIDERS
 
@@ -119,3 +120,9 @@ def test_snapshot_folders_are_listed_by_few_tasks(spark, scratch):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(j).stageIds]
     assert max(s.numTasks for s in stages if s) <= default_parallelism(spark)
     assert lines.count() == 60
+
+
+def test_rows_read_back_parse_only_the_keys_they_need(spark, scratch, capsys):
+    _land_small_runs(spark, scratch, 3)
+    plan = _plan(read_landed_rows(spark, scratch), capsys)
+    assert plan.count("from_json") == len(PROVIDERS) and "MapType" not in plan
