@@ -215,11 +215,31 @@ def fold_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where null equals null (observation keys may hold nulls)."""
-    renamed = right.select(*[F.col(c).alias(f"r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in keys]
-    return left.join(renamed, cond).drop(*[f"r_{k}" for k in keys])
+def _runs(rows: DataFrame, keys: list[str], carried: str, breaks: Column | None = None) -> DataFrame:
+    """Rows that are next to each other and hold the same value, as one row: the first, with ``n`` summed.
+
+    Rows are ordered by ``data_ingestao`` and ``valor`` (null first) within ``keys``. A row
+    for which ``breaks`` holds starts a run in any case. ``is_first`` marks the first run
+    of its keys; ``next_<carried>`` is the next run's value of that column, null for the last.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(F.col("data_ingestao").asc(), F.col("valor").asc_nulls_first())
+    is_first = F.row_number().over(ordered) == 1
+    is_start = is_first | ~F.col("valor").eqNullSafe(F.lag("valor").over(ordered))
+    before = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    starts = rows.select(
+        "*",
+        is_first.alias("is_first"),
+        (is_start if breaks is None else is_start | breaks).alias("is_start"),
+        F.coalesce(before, F.lit(0)).alias("before"),
+        total.alias("total"),
+    ).where("is_start")
+    return starts.select(
+        *[c for c in rows.columns if c != "n"],
+        "is_first",
+        (F.coalesce(F.lead("before").over(ordered), F.col("total")) - F.col("before")).alias("n"),
+        F.lead(carried).over(ordered).alias(f"next_{carried}"),
+    )
 
 
 def value_versions(folded: DataFrame) -> DataFrame:
@@ -232,56 +252,31 @@ def value_versions(folded: DataFrame) -> DataFrame:
     continues its version.
 
     The ordered scan runs in two levels so that no task has to walk one
-    observation's whole history: windows run within (observation, landing
-    day), and a per-day summary (at most one row per calendar day) carries
-    each day's last value and version count into the next day. ``valid_to``
-    is then an equi-join of each version with the next version number.
+    observation's whole history. First, each landing day's rows shrink to runs
+    of one value. Only a day's first and last run can belong to a version that
+    reaches into other days; these are scanned in order for the whole
+    observation, at most two rows for each calendar day. The runs between them
+    are versions as they stand and stay apart by day.
     """
-    day = F.substring("data_ingestao", 1, 10)
-    order = [F.col("data_ingestao").asc(), F.col("valor").asc_nulls_first()]
-    in_day = Window.partitionBy(*OBS_KEY, "day").orderBy(*order)
-    rows = folded.withColumn("day", day).withColumn("rn", F.row_number().over(in_day)).withColumn(
-        "prev", F.lag("valor").over(in_day)
-    )
-    # Per observation and day: the day's last row (same order), the number of
-    # rows whose value differs from the previous row within the day.
-    last = F.max(F.struct("data_ingestao", F.col("valor").isNotNull().alias("has"), "valor"))
-    inner_starts = F.sum(((F.col("rn") > 1) & ~F.col("valor").eqNullSafe(F.col("prev"))).cast("int"))
-    days = rows.groupBy(*OBS_KEY, "day").agg(last["valor"].alias("last_valor"), inner_starts.alias("inner_starts"))
-    by_day = Window.partitionBy(*OBS_KEY).orderBy("day")
-    days = days.withColumn("prev_day_valor", F.lag("last_valor").over(by_day)).withColumn(
-        "is_first_day", F.row_number().over(by_day) == 1
-    )
-    rows = _join_null_safe(rows, days, [*OBS_KEY, "day"])
-    first_of_day = F.col("rn") == 1
-    is_start = F.when(
-        first_of_day, F.col("is_first_day") | ~F.col("valor").eqNullSafe(F.col("prev_day_valor"))
-    ).otherwise(~F.col("valor").eqNullSafe(F.col("prev")))
-    rows = rows.withColumn("is_start", is_start.cast("int"))
-    # Versions begun before each day: a running sum over the per-day summary.
-    day_starts = rows.where(first_of_day).select(*OBS_KEY, "day", (F.col("is_start") + F.col("inner_starts")).alias("starts"))
-    day_starts = day_starts.withColumn(
-        "before", F.coalesce(F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(*OBS_KEY, "day", "before")
-    # Order the running sum by the row numbers given above: rows that tie on
-    # (stamp, value) must keep the order in which their starts were decided.
-    numbered = Window.partitionBy(*OBS_KEY, "day").orderBy("rn").rowsBetween(Window.unboundedPreceding, 0)
-    rows = _join_null_safe(rows, day_starts, [*OBS_KEY, "day"]).withColumn(
-        "version", F.col("before") + F.sum("is_start").over(numbered)
-    )
-    versions = rows.groupBy(*OBS_KEY, "version").agg(
-        F.max("valor").alias("valor"),  # every row of a version holds the same value
-        F.min("data_ingestao").alias("valid_from"),
-        F.sum("n").alias("n_rows"),
-    )
-    following = versions.select(
-        *[F.col(k).alias(f"next_{k}") for k in OBS_KEY],
-        (F.col("version") - 1).alias("next_version"),
-        F.col("valid_from").alias("valid_to"),
+    day = F.substring("data_ingestao", 1, 10).alias("day")
+    by_day = _runs(folded.select(*OBS_KEY, "data_ingestao", "valor", "n", day), [*OBS_KEY, "day"], "data_ingestao")
+    ends_in_day = F.col("next_data_ingestao")  # null for a day's last run
+    runs = by_day.select(
+        *OBS_KEY, "data_ingestao", "valor", "n",
+        (~F.col("is_first")).alias("within_day"),
+        ends_in_day.alias("day_end"),
+        F.when(~F.col("is_first") & ends_in_day.isNotNull(), F.col("day")).alias("inner_day"),
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"next_{k}")) for k in OBS_KEY] + [F.col("version") == F.col("next_version")]
-    return versions.join(following, cond, "left").select(
-        *OBS_KEY, "valor", "valid_from", "valid_to", F.col("n_rows").cast("bigint").alias("n_rows")
+    across = [*OBS_KEY, "inner_day"]
+    # When the run before this one ended, should this one start a version.
+    ordered = Window.partitionBy(*across).orderBy(F.col("data_ingestao").asc(), F.col("valor").asc_nulls_first())
+    runs = runs.withColumn("ended", F.coalesce(F.lag("day_end").over(ordered), F.col("data_ingestao")))
+    return _runs(runs, across, "ended", breaks=F.col("within_day")).select(
+        *OBS_KEY,
+        "valor",
+        F.col("data_ingestao").alias("valid_from"),
+        F.coalesce("next_ended", "day_end").alias("valid_to"),
+        F.col("n").cast("bigint").alias("n_rows"),
     )
 
 

@@ -56,9 +56,7 @@ def explode_records(landings: DataFrame, on_invalid: str = "fail") -> DataFrame:
         records = F.col("records")
     else:
         raise ValueError(f"on_invalid must be 'fail' or 'skip', not {on_invalid!r}")
-    return (
-        p.select("snapshot_id", "folder", "file_name", "written_at", F.posexplode(records).alias("item_index", "record"))
-        .where(F.col("record").isNotNull())
-        .withColumn("record", dedup_last(F.col("record")))
-        .select(*RECORD_COLUMNS)
-    )
+    # Repeated keys are settled before the rows are made: Spark copies a later step into every filter that
+    # reads the record. Without "outer", it would look for empty arrays first and parse every file twice.
+    items = F.posexplode_outer(F.transform(records, dedup_last)).alias("item_index", "record")
+    return p.select("snapshot_id", "folder", "file_name", "written_at", items).where(F.col("record").isNotNull())

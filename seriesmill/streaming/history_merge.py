@@ -80,10 +80,7 @@ class ValueHistory:
         months = [r["mes"] for r in added.select("mes").distinct().collect()]
         if months:
             stored = self.folded().where(F.col("mes").isin(months))
-            versions = value_versions(lake.checkpointed(
-                _touched(stored, added.select(*OBS_KEY).distinct()).drop("mes", "batch_id"),
-                lake.new_run_folder(self.spark, "touched-observations"),
-            ))
+            versions = value_versions(_touched(stored, added.select(*OBS_KEY).distinct()))
             self._replace(versions.select(*VERSION_COLUMNS, number), "value_versions", "batch_id")
         self._replace(invalid_landings(fresh).select("*", number), "quarantine", "batch_id")
         self._replace(fresh.select("snapshot_id", number), "_merged_landings", "batch_id")

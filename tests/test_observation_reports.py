@@ -1,12 +1,18 @@
 from __future__ import annotations
 
 import math
+import random
+import re
+from datetime import date
 
 import pytest
 from conftest import data_dir
 
 import model
+from seriesmill.operators.observation_reports import fold_versions, value_versions
+from seriesmill.operators.records import explode_records
 from seriesmill.plans import observations as obs
+from seriesmill.specs import LANDINGS_SCHEMA
 
 SCALES = ["sf0.001", "odd"]
 
@@ -58,6 +64,35 @@ def test_value_history(spark, case):
     assert model.spark_rows(obs.observation_value_history(spark, folder)) == model.multiset(model.value_history(vers))
 
 
+def test_versions_within_and_across_days_take_two_shuffles(spark, scratch, capsys):
+    draw = random.Random(5)  # invented landings: few values, many of them on the same day or at the same time
+    stamp = lambda: f"2024-01-{draw.randint(1, 9):02d}T{draw.randint(0, 9)}"
+    names = [("eia", "oil"), ("eia", None), (None, None)]
+    rows = [
+        (*draw.choice(names), date(2024, 1, draw.randint(1, 4)), draw.choice([None, 1.0, 2.0]), stamp()) for _ in range(900)
+    ]
+    columns = "fonte string, indicador string, data_ref date, valor double, data_ingestao string"
+    # Folded in two batches, so that some (stamp, value) pairs are there twice.
+    halves = [fold_versions(spark.createDataFrame(half, columns)) for half in (rows[:450], rows[450:])]
+    halves[0].unionByName(halves[1]).write.parquet(f"{scratch}/folded")
+    found = value_versions(spark.read.parquet(f"{scratch}/folded"))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert model.spark_rows(found) == model.multiset(model.value_history(rows))
+
+
+def test_raw_files_are_parsed_once_and_before_rows_are_filtered(spark, scratch, capsys):
+    content = '[{"valor": 1, "valor": 2, "data_ref": "2024-01-05"}, 7, null, {}]'
+    files = [(1, "eia/petroleo", "a.json", None, content), (2, "eia/petroleo", "b.json", None, "[]")]
+    spark.createDataFrame(files, LANDINGS_SCHEMA).write.parquet(f"{scratch}/raw")
+    records = explode_records(spark.read.parquet(f"{scratch}/raw")).where("record['valor'] > 1 or size(record) = 0")
+    assert [(r["item_index"], r["record"]) for r in records.collect()] == [(0, {"valor": "2", "data_ref": "2024-01-05"}), (3, {})]
+    capsys.readouterr()
+    records.explain()
+    assert not re.search(r"Filter .*(from_json|map_from_entries)", capsys.readouterr().out)
+
+
 def test_quantiles_within_rank_tolerance(spark, case):
     folder, u, _, _ = case
     groups = model.defaultdict(list)
